@@ -22,7 +22,7 @@ def parse_start_time(text: Column) -> Column:
     Anything that is not a real date and time gives NULL.
     """
     def part(i: int) -> Column:
-        return F.regexp_extract(text, START_TIME_PATTERN, i).cast("int")
+        return F.regexp_extract(text, START_TIME_PATTERN, i).try_cast("int")
 
     stamp = F.try_make_timestamp_ntz(
         part(3) + 2000, part(1), part(2), part(4), part(5), part(6)
