@@ -14,13 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_root
+
 _CHUNK = "_chunk"
 
 
 def _chunked(df: DataFrame, cols: Sequence[str], chunks: int) -> DataFrame:
-    return df.repartitionByRange(chunks, *[F.col(c).asc() for c in cols]).withColumn(
+    """Rows range-partitioned on ``cols`` and tagged with their chunk.
+
+    Range bounds come from a sample, so two evaluations could cut the data
+    differently; a reliable checkpoint (in the shared checkpoint folder)
+    fixes one cut for every branch that reads the chunks.
+    """
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(chunks, *[F.col(c).asc() for c in cols]).withColumn(
         _CHUNK, F.spark_partition_id()
     )
+    return ranged.checkpoint(eager=True)
 
 
 def previous_in_key(
