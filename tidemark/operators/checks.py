@@ -103,7 +103,7 @@ def check_foreign_keys(child: DataFrame, parent: DataFrame, child_cols: Sequence
         cond = cond & F.col(c).isNotNull()
     kids = child.filter(cond).select(*keep).distinct()
     parents = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)])
-    return kids.join(parents, list(child_cols), "left_anti")
+    return kids.join(parents, list(child_cols), "left_anti").select(*keep)
 
 
 def check_conditions(df: DataFrame, id_cols: Sequence[str], checks: Mapping[str, str]) -> DataFrame:
