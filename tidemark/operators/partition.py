@@ -61,7 +61,8 @@ def _bounds(cols: DataFrame, group: list[str], scope: list[str]) -> DataFrame:
     lists = keyed.filter((t == "LIST") & (F.col("_ncols") == 1)).select(
         *group, "type", "key", F.coalesce(v == "DEFAULT", F.lit(False)).alias("is_default"),
         pieces.alias("values"))
-    previous = F.lag("values", 1, "MINVALUE").over(Window.partitionBy(*scope).orderBy("position"))
+    previous = F.lag("values", 1, "MINVALUE").over(
+        Window.partitionBy(*scope).orderBy("position", F.col("values").asc_nulls_first()))
     ranges = keyed.filter((t == "RANGE") & (F.col("_ncols") == 1)).select(
         *group, "type", "key", F.lit(False).alias("is_default"), F.array(previous, v).alias("values"))
     hashes = keyed.filter(t == "HASH").select(

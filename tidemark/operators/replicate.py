@@ -85,11 +85,14 @@ def settle_changes(changes: DataFrame, keys: Sequence[str], payload: Sequence[st
     valid = order_columns(changes.filter(is_valid(keys)))
     ok = order_key()
     row = F.struct(*[F.col(c) for c in payload])
+    # Rows that tie on time, sequence and operation are told apart by their
+    # payload, so a rerun always picks the same one.
+    row_at = F.struct(*[F.col(c) for c in ORDER], row.alias("_payload"))
     return valid.groupBy(*keys).agg(
         F.max_by(F.col("op"), F.when(F.col("op") != "U", ok)).alias("_last_id"),
         F.max(F.when(F.col("op") != "U", ok)).alias("_id_at"),
-        F.max_by(row, F.when(F.col("op") != "D", ok)).alias("_last_row"),
-        F.max(F.when(F.col("op") != "D", ok)).alias("_row_at"),
+        F.max_by(row, F.when(F.col("op") != "D", row_at)).alias("_last_row"),
+        F.max(F.when(F.col("op") != "D", row_at)).alias("_row_at"),
     )
 
 

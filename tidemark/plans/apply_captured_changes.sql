@@ -25,7 +25,8 @@ w AS (
         row_number() OVER (PARTITION BY payment_id, op = 'U'
                            ORDER BY change_time DESC, change_seq DESC NULLS LAST, op_rank DESC) AS rn_id,
         row_number() OVER (PARTITION BY payment_id, op = 'D'
-                           ORDER BY change_time DESC, change_seq DESC NULLS LAST, op_rank DESC) AS rn_row
+                           ORDER BY change_time DESC, change_seq DESC NULLS LAST, op_rank DESC,
+                                    booking_id DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST, state DESC NULLS LAST) AS rn_row
     FROM w
 ), last_id AS (
     SELECT payment_id, op FROM ranked WHERE op <> 'U' AND rn_id = 1

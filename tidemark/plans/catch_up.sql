@@ -16,7 +16,8 @@ w AS (
         row_number() OVER (PARTITION BY booking_id, op = 'U'
                            ORDER BY change_time DESC, change_seq DESC NULLS LAST, op_rank DESC) AS rn_id,
         row_number() OVER (PARTITION BY booking_id, op = 'D'
-                           ORDER BY change_time DESC, change_seq DESC NULLS LAST, op_rank DESC) AS rn_row
+                           ORDER BY change_time DESC, change_seq DESC NULLS LAST, op_rank DESC,
+                                    guest_ref DESC NULLS LAST, status DESC NULLS LAST, room_code DESC NULLS LAST, amount DESC NULLS LAST, nightly_rate DESC NULLS LAST, check_in DESC NULLS LAST, nights DESC NULLS LAST, note DESC NULLS LAST, updated_at DESC NULLS LAST) AS rn_row
     FROM w
 ), last_id AS (
     SELECT booking_id, op FROM ranked WHERE op <> 'U' AND rn_id = 1

@@ -12,7 +12,7 @@ SELECT source_id, schema, table_name, partition_name, type, key, coalesce(values
     CASE WHEN values = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(values, ',') END AS values
 FROM cat WHERE type = 'LIST' AND ncols = 1
 UNION ALL
-SELECT source_id, schema, table_name, partition_name, type, key, false, [lag(values, 1, 'MINVALUE') OVER (PARTITION BY source_id, schema, table_name ORDER BY position), values]
+SELECT source_id, schema, table_name, partition_name, type, key, false, [lag(values, 1, 'MINVALUE') OVER (PARTITION BY source_id, schema, table_name ORDER BY position, values NULLS FIRST), values]
 FROM cat WHERE type = 'RANGE' AND ncols = 1
 UNION ALL
 SELECT source_id, schema, table_name, partition_name, type, key, false, [CAST(position - 1 AS VARCHAR)] FROM cat WHERE type = 'HASH'
