@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 # Transaction start times as the source reports them: MM/DD/YY HH24:MI:SS.
 START_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
-ONE_SECOND = F.expr("INTERVAL 1 SECOND")
+
+def one_second() -> Column:
+    return F.expr("INTERVAL 1 SECOND")
 
 
 def parse_start_time(text: Column) -> Column:
@@ -36,7 +38,7 @@ def whole_seconds(ts: Column) -> Column:
 
 def _watermark(oldest: Column, now: Column) -> Column:
     cut = whole_seconds(now)
-    return F.least(F.coalesce(oldest, cut), cut) - ONE_SECOND
+    return F.least(F.coalesce(oldest, cut), cut) - one_second()
 
 
 def safe_watermark(open_txns: DataFrame, now) -> DataFrame:
