@@ -181,3 +181,17 @@ def test_late_changes_use_strictly_smaller_sequences(spark):
     got = sorted((r.change_seq, r.ahead_time, r.lag_seconds)
                  for r in R.late_changes(log, "id", chunks=2).collect())
     assert got == [(3, t(30), 10), (4, t(30), 5)]
+
+
+def test_range_matching_without_broadcast_gives_the_same_counts(spark, monkeypatch):
+    from conftest import data_dir
+    from tidemark.plans import replication as RP
+    from tidemark.sources.files import read_table
+
+    tables = data_dir("sf0.001")
+    txns, log = read_table(spark, tables, "open_txns"), read_table(spark, tables, "booking_log")
+    lag = sorted(map(tuple, RP.replication_lag_job(spark, tables).collect()))
+    rounds = sorted(map(tuple, RP.cut_over_rounds(spark, txns, log, ["booking_id"]).collect()))
+    monkeypatch.setattr(RP, "MAX_BROADCAST_ROWS", 0)
+    assert sorted(map(tuple, RP.replication_lag_job(spark, tables).collect())) == lag
+    assert sorted(map(tuple, RP.cut_over_rounds(spark, txns, log, ["booking_id"]).collect())) == rounds

@@ -85,3 +85,40 @@ def max_before(df: DataFrame, order: str, value: str, out: str, chunks: int) ->
         .withColumn(out, F.greatest("_local", "_before"))
         .drop("_local", "_before", _CHUNK)
     )
+
+
+def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str, chunks: int) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows up to and including this
+    one in ``order`` (ties in ``order`` share a chunk; NOT NULL columns)."""
+    ranged = _chunked(df, order, chunks)
+    frame = Window.partitionBy(_CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(value).over(frame))
+    summary = ranged.groupBy(_CHUNK).agg(F.sum(value).alias("_ctotal"))
+    before = summary.withColumn(
+        "_before",
+        F.sum("_ctotal").over(Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
+    ).select(_CHUNK, "_before")
+    return (
+        local.join(F.broadcast(before), _CHUNK, "left")
+        .withColumn(out, F.col("_local") + F.coalesce(F.col("_before"), F.lit(0)))
+        .drop("_local", "_before", _CHUNK)
+    )
+
+
+def count_at_or_before(values: DataFrame, at: str, points: DataFrame, point_keys: Sequence[str],
+                       point_at: str, out: str, chunks: int) -> DataFrame:
+    """``points`` (unique on ``point_keys``) with ``out`` = how many ``values``
+    rows have ``at`` <= the point's ``point_at``.
+
+    Values are counted per instant first, so many rows at one instant cost
+    one row; the count is then a running sum over values and points in one
+    order, points after values at the same instant.
+    """
+    key = F.struct(*[F.col(k) for k in point_keys])
+    weights = values.groupBy(F.col(at).alias("_at")).agg(F.count(F.lit(1)).alias("_w")) \
+        .withColumn("_kind", F.lit(0)).withColumn("_pk", F.lit(None).cast(points.select(key).schema[0].dataType))
+    probes = points.select(F.col(point_at).alias("_at"), F.lit(0).cast("long").alias("_w"),
+                           F.lit(1).alias("_kind"), key.alias("_pk"))
+    summed = running_sum(weights.unionByName(probes), ["_at", "_kind"], "_w", out, chunks)
+    counts = summed.filter(F.col("_kind") == 1).select(*[F.col("_pk")[k].alias(k) for k in point_keys], out)
+    return points.join(counts, list(point_keys))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import replicate as R
+from tidemark.operators.scan import count_at_or_before
 from tidemark.operators.watermark import safe_watermark, watermarks
 from tidemark.plans.store import Manifest, ReplicaStore
 from tidemark.session import new_run_dir, shuffle_partitions
@@ -28,6 +29,8 @@ DEFAULT_WINDOW = (datetime(2026, 3, 7), datetime(2026, 3, 15))
 DEFAULT_REPLAY_END = datetime(2026, 3, 15)
 
 BOOKING_KEYS = ("booking_id",)
+# Largest side broadcast to match log rows with windows by range.
+MAX_BROADCAST_ROWS = 100_000
 
 
 @dataclass
@@ -166,14 +169,9 @@ def cut_over_rounds(spark: SparkSession, open_txns: DataFrame, log: DataFrame, k
         "window_end",
     )
     distinct_changes = log.filter(R.is_valid(keys)).distinct().select("change_time")
-    counted = distinct_changes.join(
-        F.broadcast(rounds),
-        (F.col("change_time") > F.col("window_start")) & (F.col("change_time") <= F.col("window_end")),
-    ).groupBy("round").agg(F.count(F.lit(1)).alias("changes"))
-    return rounds.join(counted, "round", "left").select(
-        "round", "window_start", "window_end",
-        F.coalesce(F.col("changes"), F.lit(0)).cast("long").alias("changes"),
-    )
+    counted = pending_changes(distinct_changes, rounds, ["round"], "window_start", "window_end", "changes",
+                              shuffle_partitions(spark))
+    return counted.select("round", "window_start", "window_end", F.col("changes").cast("long").alias("changes"))
 
 
 def cut_over(spark: SparkSession, store: ReplicaStore, table: ReplicatedTable,
@@ -183,7 +181,7 @@ def cut_over(spark: SparkSession, store: ReplicaStore, table: ReplicatedTable,
     plan = rounds.orderBy("round").collect()  # one row per observation instant
     last = 0
     for r in plan:
-        catch_up(spark, store, [table], r["window_end"])
+        catch_up(spark, store, [table], r["window_end"], report_conflicts=False)
         last = r["round"]
         if r["changes"] == 0:
             break
@@ -196,18 +194,36 @@ def cut_over_job(spark: SparkSession, tables_dir: str, root: str | None = None)
     return cut_over(spark, store, _bookings(spark, tables_dir), read_table(spark, tables_dir, "open_txns"))
 
 
+def pending_changes(log_times: DataFrame, windows: DataFrame, keys, lo: str, hi: str, out: str,
+                    chunks: int) -> DataFrame:
+    """``windows`` with ``out`` = log rows with ``lo < change_time <= hi``.
+
+    Few windows (observations are few by nature) are broadcast and matched
+    by range; past ``MAX_BROADCAST_ROWS`` the count is taken from running
+    totals instead, which never pairs rows with windows.
+    """
+    if windows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        matched = log_times.join(
+            F.broadcast(windows.select(*keys, lo, hi)),
+            (F.col("change_time") > F.col(lo)) & (F.col("change_time") <= F.col(hi)),
+        ).groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+        return windows.join(matched, list(keys), "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+    upper = count_at_or_before(log_times, "change_time", windows, keys, hi, "_upto_hi", chunks)
+    both = count_at_or_before(log_times, "change_time", upper, keys, lo, "_upto_lo", chunks)
+    return both.withColumn(out, F.greatest(F.col("_upto_hi") - F.col("_upto_lo"), F.lit(0))) \
+        .drop("_upto_hi", "_upto_lo")
+
+
 def replication_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per observation: the safe watermark, how far it trails and the changes waiting behind it."""
     marks = watermarks(read_table(spark, tables_dir, "open_txns"))
     log = read_table(spark, tables_dir, "booking_log").filter(R.is_valid(BOOKING_KEYS))
-    pending = log.select("change_time").join(
-        F.broadcast(marks.select("now", "watermark")),
-        (F.col("change_time") > F.col("watermark")) & (F.col("change_time") <= F.col("now")),
-    ).groupBy("now").agg(F.count(F.lit(1)).alias("pending"))
-    return marks.join(pending, "now", "left").select(
+    counted = pending_changes(log.select("change_time"), marks.select("now", "watermark"), ["now"],
+                              "watermark", "now", "pending", shuffle_partitions(spark))
+    return counted.select(
         "now", "watermark",
         F.timestamp_diff("SECOND", F.col("watermark"), F.col("now")).cast("long").alias("lag_seconds"),
-        F.coalesce(F.col("pending"), F.lit(0)).cast("long").alias("pending"),
+        F.col("pending").cast("long").alias("pending"),
     )
 
 

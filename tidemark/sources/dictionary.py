@@ -6,6 +6,7 @@ One snapshot covers an estate of databases: every relation carries
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +70,18 @@ def land_relation(df: DataFrame, name: str, snapshot_dir: str) -> None:
      .partitionBy("source_id").parquet(f"{snapshot_dir}/{name}"))
 
 
-def land_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: str) -> DataFrame:
-    """Land every dictionary relation; returns (relation, source_id, rows) read back."""
+def land_snapshot(spark: SparkSession, tables_dir: str, snapshot_dir: str, parallel: int = 4) -> DataFrame:
+    """Land every dictionary relation; returns (relation, source_id, rows) read back.
+
+    The relations are independent, so they are written by concurrent jobs.
+    """
+    def land(name: str) -> None:
+        land_relation(read_table(spark, tables_dir, name), name, snapshot_dir)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(land, RELATIONS))
     counts = None
     for name in RELATIONS:
-        land_relation(read_table(spark, tables_dir, name), name, snapshot_dir)
         landed = spark.read.parquet(f"{snapshot_dir}/{name}")
         c = landed.groupBy("source_id").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("relation"), F.col("source_id").cast("long"), F.col("rows").cast("long")
