@@ -195,3 +195,15 @@ def test_range_matching_without_broadcast_gives_the_same_counts(spark, monkeypat
     monkeypatch.setattr(RP, "MAX_BROADCAST_ROWS", 0)
     assert sorted(map(tuple, RP.replication_lag_job(spark, tables).collect())) == lag
     assert sorted(map(tuple, RP.cut_over_rounds(spark, txns, log, ["booking_id"]).collect())) == rounds
+
+
+def test_broadcast_and_shuffle_application_agree(spark):
+    base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], BASE_SCHEMA)
+    log = spark.createDataFrame([
+        ("U", t(1), 1, 1, "a1"), ("D", t(2), 2, 2, None), ("I", t(3), 3, 4, "d"), ("U", t(4), 4, 5, "none"),
+        ("D", t(5), 5, 6, None), ("I", t(6), 6, 2, "b2"), ("I", t(7), 7, 7, None), ("D", t(8), 8, 7, None),
+    ], LOG_SCHEMA)
+    settled = R.settle_changes(log, ["id"], ["v"])
+    a = sorted(tuple(r) for r in R.apply_settled(base, settled, ["id"], ["id", "v"]).collect())
+    b = sorted(tuple(r) for r in R.apply_settled(base, settled, ["id"], ["id", "v"], broadcast_changes=True).collect())
+    assert a == b == [(1, "a1"), (2, "b2"), (3, "c"), (4, "d")]

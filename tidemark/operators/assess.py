@@ -81,9 +81,19 @@ def cost_report(estimate: DataFrame, exclude_tasks: Sequence[str] = ()) -> DataF
         "source_id", "schema", F.col("task_type").asc_nulls_last())
 
 
-def largest_tables(table_bytes_df: DataFrame, top: int = 5) -> DataFrame:
-    """The ``top`` tables per source by bytes (ties by schema, then name)."""
+def largest_tables(table_bytes_df: DataFrame, top: int = 5, spread: int = 64) -> DataFrame:
+    """The ``top`` tables per source by bytes (ties by schema, then name).
+
+    A source may hold a large share of all tables, so the ranking runs in
+    two steps: first within ``spread`` hash slices of each source, keeping
+    ``top`` per slice, then over those few candidates per source.
+    """
     sized = table_bytes_df.groupBy("source_id", "schema", "table_name").agg(F.sum("bytes").alias("bytes"))
-    w = Window.partitionBy("source_id").orderBy(F.desc("bytes"), "schema", "table_name")
-    return sized.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top) \
+    order = [F.desc("bytes"), F.col("schema").asc(), F.col("table_name").asc()]
+    slice_ = F.pmod(F.xxhash64("schema", "table_name"), F.lit(spread))
+    candidates = sized.withColumn("_slice", slice_).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("source_id", "_slice").orderBy(*order))
+    ).filter(F.col("_r") <= top)
+    w = Window.partitionBy("source_id").orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top) \
         .select("source_id", "rank", "schema", "table_name", F.col("bytes").cast("long").alias("bytes"))

@@ -108,18 +108,35 @@ def merge_settled(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def apply_settled(base: DataFrame | None, settled: DataFrame, keys: Sequence[str],
-                  columns: Sequence[str]) -> DataFrame:
-    """The table after applying settled changes to ``base`` (or to an empty table)."""
+                  columns: Sequence[str], broadcast_changes: bool = False) -> DataFrame:
+    """The table after applying settled changes to ``base`` (or to an empty table).
+
+    By default one full outer join by key.  With ``broadcast_changes`` (for
+    a settled set whose size the caller has checked) the changes are
+    broadcast instead: the base is read twice (all columns, then only the
+    key) but never shuffled, and only keys new to the base are added.
+    """
     payload = [c for c in columns if c not in keys]
     if base is None:
         live = settled.filter(F.col("_last_id") == "I")
         return live.select(*[F.col(k) for k in keys], *[F.col("_last_row")[c].alias(c) for c in payload]) \
             .select(*columns)
+    changed = F.col("_last_row").isNotNull()
+    if broadcast_changes:
+        small = F.broadcast(settled)
+        kept = base.select(*columns).join(small, list(keys), "left").filter(
+            F.coalesce(F.col("_last_id") == "I", F.col("_last_id").isNull()))
+        updated = kept.select(*[F.col(k) for k in keys],
+                              *[F.when(changed, F.col("_last_row")[c]).otherwise(F.col(c)).alias(c)
+                                for c in payload])
+        in_base = base.select(*keys).join(F.broadcast(settled.select(*keys)), list(keys), "left_semi")
+        new = settled.filter(F.col("_last_id") == "I").join(F.broadcast(in_base), list(keys), "left_anti") \
+            .select(*[F.col(k) for k in keys], *[F.col("_last_row")[c].alias(c) for c in payload])
+        return updated.unionByName(new).select(*columns)
     joined = base.select(*columns).withColumn("_in_base", F.lit(True)).join(settled, list(keys), "full")
     alive = F.when(F.col("_last_id").isNotNull(), F.col("_last_id") == "I").otherwise(
         F.col("_in_base").isNotNull()
     )
-    changed = F.col("_last_row").isNotNull()
     return joined.filter(alive).select(
         *[F.col(k) for k in keys],
         *[F.when(changed, F.col("_last_row")[c]).otherwise(F.col(c)).alias(c) for c in payload],
@@ -181,8 +198,12 @@ def replay_conflicts(base: DataFrame, log: DataFrame, keys: Sequence[str],
     # Inserts on live keys: only I and D change liveness.
     ids = order_columns(groups.filter(is_valid(keys) & F.col("op").isin("I", "D")))
     with_prev = previous_in_key(ids, keys, list(ORDER), "op", "_prev", chunks)
-    in_base = base.select(*keys).distinct().withColumn("_in_base", F.lit(True))
-    inserts = with_prev.filter(F.col("op") == "I").join(in_base, list(keys), "left")
+    inserts = with_prev.filter(F.col("op") == "I")
+    # Base keys that receive an insert: a semi join that adaptive execution
+    # turns into a broadcast when the inserts are few, so the base is not shuffled.
+    in_base = base.select(*keys).join(inserts.select(*keys).distinct(), list(keys), "left_semi") \
+        .withColumn("_in_base", F.lit(True))
+    inserts = inserts.join(in_base, list(keys), "left")
     first_live = F.when(F.col("_prev").isNotNull(), F.col("_prev") == "I").otherwise(
         F.col("_in_base").isNotNull()
     )

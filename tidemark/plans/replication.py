@@ -31,6 +31,9 @@ DEFAULT_REPLAY_END = datetime(2026, 3, 15)
 BOOKING_KEYS = ("booking_id",)
 # Largest side broadcast to match log rows with windows by range.
 MAX_BROADCAST_ROWS = 100_000
+# Most changed keys of one window that a catch-up broadcasts, so that the
+# target table is rewritten without being shuffled.
+MAX_BROADCAST_CHANGES = 200_000
 
 
 @dataclass
@@ -84,8 +87,13 @@ def catch_up(spark: SparkSession, store: ReplicaStore, tables: list[ReplicatedTa
         if has_version and not _window_has_changes(t.log, t.keys, from_ts, to_ts):
             return t.name, current.tables[t.name]
         window = R.change_window(t.log, from_ts, to_ts)
+        payload = [c for c in base.columns if c not in t.keys]
+        state_path = store.new_path("state", t.name, version)
+        R.settle_changes(window, t.keys, payload).write.parquet(state_path)
+        settled = spark.read.parquet(state_path)
+        few = settled.count() <= MAX_BROADCAST_CHANGES
         path = store.new_path("tables", t.name, version)
-        R.replay_changes(base, window, t.keys).write.parquet(path)
+        R.apply_settled(base, settled, t.keys, base.columns, broadcast_changes=few).write.parquet(path)
         if report_conflicts:
             (R.replay_conflicts(base, window, t.keys, chunks=chunks)
              .write.parquet(store.new_path("conflicts", t.name, version)))

@@ -31,8 +31,9 @@ class CatchUpBatch:
     """The ``foreachBatch`` function of a continuous catch-up of one table."""
 
     def __init__(self, store: ReplicaStore, name: str, base: DataFrame, keys: Sequence[str],
-                 watermark: Callable[[], datetime], first_start: datetime):
+                 watermark: Callable[[], datetime], first_start: datetime, broadcast_limit: int = 200_000):
         self.store = store
+        self.broadcast_limit = broadcast_limit
         self.name = name
         self.base = base
         self.keys = list(keys)
@@ -66,7 +67,9 @@ class CatchUpBatch:
         held_path = self.store.new_path("held", self.name, version)
         later.write.parquet(held_path)
         target_path = self.store.new_path("tables", self.name, version)
-        R.apply_settled(self.base, spark.read.parquet(settled_path), self.keys, self.columns) \
+        state = spark.read.parquet(settled_path)
+        few = state.count() <= self.broadcast_limit
+        R.apply_settled(self.base, state, self.keys, self.columns, broadcast_changes=few) \
             .write.parquet(target_path)
         tables = dict(current.tables) if current else {}
         tables[self.name] = target_path
