@@ -239,7 +239,7 @@ def triggers(trigger_rows_df: DataFrame) -> DataFrame:
     t = F.col("trigger_type")
     return trigger_rows_df.select(
         "source_id", "schema", "table_name", "trigger_name",
-        F.when(t.startswith("BEFORE"), F.lit("BEFORE")).when(t.startswith("AFTER"), F.lit("AFTER"))
+        F.when(t.startswith("BEFORE "), F.lit("BEFORE")).when(t.startswith("AFTER "), F.lit("AFTER"))
         .otherwise(t).alias("trigger_type"),
         "triggering_event", t.endswith("EACH ROW").alias("for_each_row"),
         "when_clause", "referencing_names", "trigger_body",
@@ -273,10 +273,10 @@ def index_entries(s: Snapshot) -> DataFrame:
     cons = s.constraints.filter(_enabled(F.col("constraint_type").isin("P", "U")) & F.col("index_name").isNotNull())
     return cons.join(owners, OBJ, "left_semi").select(
         "source_id", F.coalesce(F.col("index_owner"), F.col("owner")).alias("schema"), "table_name",
-        "index_name", F.lit("UNIQUE").alias("uniqueness"),
+        "index_name", F.lit(True).alias("uniqueness"),
         F.posexplode("column_names").alias("pos", "col_name"),
     ).select("source_id", "schema", "table_name", "index_name", "uniqueness",
-             (F.col("pos") + 1).cast("int").alias("position"), F.lit("ASC").alias("descend"), "col_name",
+             (F.col("pos") + 1).cast("int").alias("position"), F.lit(False).alias("descend"), "col_name",
              F.lit(None).cast("string").alias("col_expression"))
 
 
@@ -284,7 +284,7 @@ def index_columns(entries: DataFrame) -> DataFrame:
     """Entries as plain columns or expressions; a descending entry that is a
     single quoted name is a plain column, unquoted."""
     single_quoted = F.col("col_expression").rlike(r'^"[^"]*"\z')
-    desc = F.col("descend") == "DESC"
+    desc = F.col("descend")
     is_expr = F.col("col_expression").isNotNull() & ~(desc & single_quoted)
     name = F.when(F.col("col_expression").isNull(), F.col("col_name")) \
         .when(desc & single_quoted, F.regexp_replace("col_expression", '"', "")) \
@@ -296,3 +296,78 @@ def index_columns(entries: DataFrame) -> DataFrame:
 def indexes(entries: DataFrame) -> DataFrame:
     return entries.select("source_id", "schema", "table_name", "index_name", "uniqueness").distinct() \
         .withColumn("where_clause", F.lit(None).cast("string"))
+
+
+# ---- relations over further dictionary views ------------------------------------------
+# These take the source's grant, index and trigger views (each with
+# ``source_id``), for snapshots that carry them.
+
+
+def _real_or_undropped(t: DataFrame, null_dropped_passes: bool) -> Column:
+    dropped = F.coalesce(F.col("dropped"), F.lit("NO")) if null_dropped_passes else F.col("dropped")
+    return (F.col("temporary") == "N") & (F.col("secondary") == "N") & (F.col("nested") == "NO") \
+        & (dropped == "NO")
+
+
+def _grants(s: Snapshot, privs: DataFrame, null_dropped_passes: bool, extra: list[str]) -> DataFrame:
+    t = s.tables
+    owners = t.filter(_real_or_undropped(t, null_dropped_passes) & not_mview(t) & not_mview_log(t)) \
+        .select(*OBJ)
+    keep = not_system(F.col("owner")) & not_system(F.col("grantor")) & not_system(F.col("grantee"))
+    return privs.filter(keep).join(owners, OBJ, "left_semi").select(
+        "source_id", F.col("owner").alias("schema"), "table_name", *extra, "privilege", "grantor", "grantee",
+        (F.col("grantable") == "YES").alias("grantable"))
+
+
+def table_privs(s: Snapshot, tab_privs: DataFrame) -> DataFrame:
+    """Table grants between user schemas on migrated tables (a NULL ``dropped`` passes)."""
+    return _grants(s, tab_privs, True, [])
+
+
+def column_privs(s: Snapshot, col_privs: DataFrame) -> DataFrame:
+    """Column grants between user schemas on migrated tables (a NULL ``dropped`` does not pass)."""
+    return _grants(s, col_privs, False, ["column_name"])
+
+
+def index_expressions(s: Snapshot, indexes: DataFrame, ind_columns: DataFrame,
+                      ind_expressions: DataFrame) -> DataFrame:
+    """Columns and expressions of user indexes on real tables, leaving out LOB,
+    domain and dropped indexes, indexes backing a constraint (a constraint
+    without an index owner matches any owner), and materialized views and
+    their logs."""
+    t = s.tables
+    real_tables = t.filter(real(t)).select("source_id", F.col("owner").alias("table_owner"), "table_name")
+    mv = t.filter(F.col("mview_kind").isin("MVIEW", "MVIEW LOG")) \
+        .select("source_id", F.col("owner").alias("table_owner"), "table_name")
+    i = indexes.filter(~F.col("index_type").isin("LOB", "DOMAIN")
+                       & (F.coalesce(F.col("dropped"), F.lit("NO")) == "NO"))
+    i = i.join(real_tables, ["source_id", "table_owner", "table_name"], "left_semi") \
+        .join(mv, ["source_id", "table_owner", "table_name"], "left_anti")
+    c = s.constraints.filter(F.col("index_name").isNotNull()).select(
+        "source_id", F.col("owner").alias("table_owner"), "table_name",
+        F.col("index_owner").alias("_c_index_owner"), "index_name")
+    backing = (i["source_id"] == c["source_id"]) & (i["table_owner"] == c["table_owner"]) \
+        & (i["table_name"] == c["table_name"]) & (i["index_name"] == c["index_name"]) \
+        & (F.coalesce(c["_c_index_owner"], i["owner"]) == i["owner"])
+    i = i.join(c, backing, "left_anti")
+    cols = ind_columns.filter(not_system(F.col("table_owner")))
+    keys = ["source_id", "index_owner", "index_name", "table_owner", "table_name"]
+    joined = cols.join(i.select("source_id", F.col("owner").alias("index_owner"), "index_name", "table_owner",
+                                "table_name", "uniqueness"), keys) \
+        .join(ind_expressions.select(*keys, "column_position", "column_expression"),
+              [*keys, "column_position"], "left")
+    return joined.select(
+        "source_id", F.col("table_owner").alias("schema"), "table_name", "index_name",
+        (F.col("uniqueness") == "UNIQUE").alias("uniqueness"), F.col("column_position").cast("int").alias("position"),
+        (F.col("descend") == "DESC").alias("descend"), F.col("column_name").alias("col_name"),
+        F.col("column_expression").alias("col_expression"))
+
+
+def trigger_rows_of(dba_triggers: DataFrame) -> DataFrame:
+    """Enabled row and statement triggers on user tables and views, neither
+    cross-edition nor compound."""
+    keep = not_system(F.col("table_owner")) & F.col("base_object_type").isin("TABLE", "VIEW") \
+        & (F.col("status") == "ENABLED") & (F.col("crossedition") == "NO") & (F.col("trigger_type") != "COMPOUND")
+    return dba_triggers.filter(keep).select(
+        "source_id", F.col("table_owner").alias("schema"), "table_name", "trigger_name", "trigger_type",
+        "triggering_event", "when_clause", "referencing_names", "trigger_body")
