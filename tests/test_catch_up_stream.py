@@ -108,3 +108,40 @@ def test_stream_capture_equals_batch_capture_and_restarts_append_nothing_twice(s
         start_capture(stream, "pid", f"{scratch_dir}/log", f"{scratch_dir}/_stream").awaitTermination()
     batch = R.capture_changes(spark.createDataFrame(events, schema), "pid")
     assert table(spark.read.parquet(f"{scratch_dir}/log")) == table(batch)
+
+
+def test_bucketed_target_rewrites_only_touched_buckets(spark, scratch_dir):
+    base, log = frames(spark)
+    store = ReplicaStore(spark, scratch_dir)
+    table = ReplicatedTable("t", base, log, ("id",), buckets=4)
+    m1 = catch_up(spark, store, [table], t(3))
+    assert table_rows(store, "t") == expected(spark, t(3))
+    first_parts = m1.buckets_of("t")
+    m2 = catch_up(spark, store, [table], t(4))          # one insert: one bucket rewritten
+    changed = {b for b, p in m2.buckets_of("t").items() if first_parts.get(b) != p}
+    assert len(changed) == 1
+    assert table_rows(store, "t") == expected(spark, t(4))
+    catch_up(spark, store, [table], t(7))
+    catch_up(spark, store, [table], t(20))
+    assert table_rows(store, "t") == expected(spark, t(20))
+    gone = spark.createDataFrame([("D", t(30), 30, k, None) for k in (1, 99)], LOG)
+    catch_up(spark, store, [ReplicatedTable("t", base, log.unionByName(gone), ("id",), buckets=4)], t(40))
+    assert table_rows(store, "t") == []
+
+
+def table_rows(store, name):
+    return table(store.read(name))
+
+
+def test_cut_over_final_table_equals_one_replay_to_its_last_window_end(spark, scratch_dir):
+    from conftest import data_dir
+    from tidemark.plans.replication import cut_over_job
+    from tidemark.sources.files import read_table
+
+    tables = data_dir("sf0.001")
+    rounds = cut_over_job(spark, tables, root=scratch_dir).collect()
+    last_end = max(r.window_end for r in rounds)
+    published = ReplicaStore(spark, scratch_dir).read("bookings")
+    once = R.replay_changes(read_table(spark, tables, "bookings"), read_table(spark, tables, "booking_log"),
+                            ["booking_id"], START, last_end)
+    assert table(published) == table(once)

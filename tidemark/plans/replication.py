@@ -13,11 +13,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.operators import replicate as R
 from tidemark.operators.scan import count_at_or_before
 from tidemark.operators.watermark import safe_watermark, watermarks
-from tidemark.plans.store import Manifest, ReplicaStore
+from tidemark.plans.store import PART_SEP, Manifest, ReplicaStore
 from tidemark.session import new_run_dir, shuffle_partitions
 from tidemark.sources.files import read_table
 
@@ -29,6 +30,8 @@ DEFAULT_WINDOW = (datetime(2026, 3, 7), datetime(2026, 3, 15))
 DEFAULT_REPLAY_END = datetime(2026, 3, 15)
 
 BOOKING_KEYS = ("booking_id",)
+# Key-hash buckets of the published bookings table.
+BOOKING_BUCKETS = 8
 # Largest side broadcast to match log rows with windows by range.
 MAX_BROADCAST_ROWS = 100_000
 # Most changed keys of one window that a catch-up broadcasts, so that the
@@ -45,6 +48,10 @@ class ReplicatedTable:
     log: DataFrame
     keys: tuple[str, ...]
     migrate: bool = True
+    # Key-hash buckets of the published table (0: one folder per version).
+    # A catch-up rewrites only the buckets its window touches, so choose
+    # about one bucket per GiB of table.
+    buckets: int = 0
 
 
 def _bookings(spark: SparkSession, tables_dir: str) -> ReplicatedTable:
@@ -53,6 +60,7 @@ def _bookings(spark: SparkSession, tables_dir: str) -> ReplicatedTable:
         read_table(spark, tables_dir, "bookings"),
         read_table(spark, tables_dir, "booking_log"),
         BOOKING_KEYS,
+        buckets=BOOKING_BUCKETS,
     )
 
 
@@ -81,31 +89,73 @@ def catch_up(spark: SparkSession, store: ReplicaStore, tables: list[ReplicatedTa
     version = (current.version + 1) if current else 1
     chunks = shuffle_partitions(spark)
 
-    def one(t: ReplicatedTable) -> tuple[str, str | None]:
+    def one(t: ReplicatedTable) -> tuple[str, str | None, dict, str | None]:
+        if t.buckets:
+            return bucketed(t)
         has_version = current is not None and t.name in current.tables
         base = spark.read.parquet(current.tables[t.name]) if has_version else t.base
         if has_version and not _window_has_changes(t.log, t.keys, from_ts, to_ts):
-            return t.name, current.tables[t.name]
+            return t.name, current.tables[t.name], {}, None
         window = R.change_window(t.log, from_ts, to_ts)
-        payload = [c for c in base.columns if c not in t.keys]
+        settled, few = settle(t, window, base.columns)
+        path = store.new_path("tables", t.name, version)
+        R.apply_settled(base, settled, t.keys, base.columns, broadcast_changes=few).write.parquet(path)
+        report(t, base, window)
+        return t.name, path, {}, None
+
+    def settle(t: ReplicatedTable, window: DataFrame, columns) -> tuple[DataFrame, bool]:
+        payload = [c for c in columns if c not in t.keys]
         state_path = store.new_path("state", t.name, version)
         R.settle_changes(window, t.keys, payload).write.parquet(state_path)
         settled = spark.read.parquet(state_path)
-        few = settled.count() <= MAX_BROADCAST_CHANGES
-        path = store.new_path("tables", t.name, version)
-        R.apply_settled(base, settled, t.keys, base.columns, broadcast_changes=few).write.parquet(path)
+        return settled, settled.count() <= MAX_BROADCAST_CHANGES
+
+    def report(t: ReplicatedTable, base: DataFrame, window: DataFrame) -> None:
         if report_conflicts:
             (R.replay_conflicts(base, window, t.keys, chunks=chunks)
              .write.parquet(store.new_path("conflicts", t.name, version)))
-        return t.name, path
+
+    def bucketed(t: ReplicatedTable) -> tuple[str, None, dict, str]:
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in t.keys]), F.lit(t.buckets)).cast("int")
+        columns = t.base.columns
+        schema = t.base.schema.json()
+        first = current is None or t.name not in current.schemas
+        window = R.change_window(t.log, from_ts, to_ts)
+        settled, few = settle(t, window, columns)
+        if first:
+            touched = set(range(t.buckets))
+            base = t.base
+        else:
+            touched = {r[0] for r in settled.select(bucket.alias("b")).distinct().collect()}
+            if not touched:
+                return t.name, None, current.buckets_of(t.name), schema
+            base = store.read(t.name, current, touched)
+        path = store.new_path("tables", t.name, version)
+        (R.apply_settled(base, settled, t.keys, columns, broadcast_changes=few)
+         .withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(path))
+        with_bucket = StructType([*t.base.schema.fields, StructField("_bucket", IntegerType())])
+        written = {int(f.split("_bucket=")[1].split("/")[0])
+                   for f in spark.read.schema(with_bucket).parquet(path).inputFiles() if "_bucket=" in f}
+        folders = {} if first else {b: p for b, p in current.buckets_of(t.name).items() if b not in touched}
+        folders.update({b: f"{path}/_bucket={b}" for b in written})
+        report(t, base, window)
+        return t.name, None, folders, schema
 
     flagged = [t for t in tables if t.migrate]
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(flagged)))) as pool:
-        written = dict(pool.map(one, flagged))
+        results = list(pool.map(one, flagged))
     tables_now = dict(current.tables) if current else {}
-    tables_now.update(written)
+    parts_now = dict(current.parts) if current else {}
+    schemas_now = dict(current.schemas) if current else {}
+    for name, path, folders, schema in results:
+        if path is not None:
+            tables_now[name] = path
+            continue
+        parts_now = {k: v for k, v in parts_now.items() if not k.startswith(name + PART_SEP)}
+        parts_now.update({f"{name}{PART_SEP}{b}": p for b, p in folders.items()})
+        schemas_now[name] = schema
     return store.publish(Manifest(version, from_ts, to_ts, tables_now,
-                                  dict(current.state) if current else {}))
+                                  dict(current.state) if current else {}, parts=parts_now, schemas=schemas_now))
 
 
 def watermark_value(spark: SparkSession, tables_dir: str, now: datetime) -> datetime:

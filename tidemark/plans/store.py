@@ -10,6 +10,7 @@ same window.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -17,11 +18,15 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MANIFEST_SCHEMA = (
     "version long, batch_id long, window_start timestamp_ntz, window_end timestamp_ntz, "
-    "tables map<string,string>, state map<string,string>"
+    "tables map<string,string>, state map<string,string>, parts map<string,string>, "
+    "schemas map<string,string>"
 )
+# Separates a table name from a bucket number in the ``parts`` map.
+PART_SEP = "#"
 
 
 @dataclass
@@ -32,6 +37,14 @@ class Manifest:
     tables: dict[str, str] = field(default_factory=dict)
     state: dict[str, str] = field(default_factory=dict)
     batch_id: int = -1
+    # Bucketed tables: "<table>#<bucket>" -> folder holding that bucket's rows,
+    # and the table's schema (DDL) for when every bucket is empty.
+    parts: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
+
+    def buckets_of(self, name: str) -> dict[int, str]:
+        prefix = name + PART_SEP
+        return {int(k[len(prefix):]): v for k, v in self.parts.items() if k.startswith(prefix)}
 
 
 class ReplicaStore:
@@ -57,6 +70,8 @@ class ReplicaStore:
             tables=dict(r.tables or {}),
             state=dict(r.state or {}),
             batch_id=r.batch_id,
+            parts=dict(r.parts or {}),
+            schemas=dict(r.schemas or {}),
         )
 
     def new_path(self, kind: str, name: str, version: int) -> str:
@@ -64,7 +79,7 @@ class ReplicaStore:
         return f"{self.root}/{kind}/{name}/v{version:09d}-{uuid.uuid4().hex[:8]}"
 
     def publish(self, m: Manifest) -> Manifest:
-        row = [(m.version, m.batch_id, m.window_start, m.window_end, m.tables, m.state)]
+        row = [(m.version, m.batch_id, m.window_start, m.window_end, m.tables, m.state, m.parts, m.schemas)]
         (
             self.spark.createDataFrame(row, MANIFEST_SCHEMA)
             .coalesce(1)
@@ -73,8 +88,16 @@ class ReplicaStore:
         )
         return m
 
-    def read(self, name: str, manifest: Manifest | None = None) -> DataFrame:
+    def read(self, name: str, manifest: Manifest | None = None, buckets=None) -> DataFrame:
+        """The published table (or, for a bucketed table, some of its buckets)."""
         m = manifest or self.latest()
-        if m is None or name not in m.tables:
+        if m is not None and name in m.tables:
+            return self.spark.read.parquet(m.tables[name])
+        if m is None or name not in m.schemas:
             raise KeyError(f"table {name} has no published version")
-        return self.spark.read.parquet(m.tables[name])
+        schema = StructType.fromJson(json.loads(m.schemas[name]))
+        folders = m.buckets_of(name)
+        paths = [p for b, p in sorted(folders.items()) if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
