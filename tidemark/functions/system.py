@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Owners that belong to the database itself (matched exactly, case counts).
 SYSTEM_SCHEMAS = (

@@ -161,6 +161,27 @@ def replay_changes(base: DataFrame | None, log: DataFrame, keys: Sequence[str],
     return apply_settled(base, settled, keys, columns)
 
 
+def replay_outcomes(base: DataFrame, log: DataFrame, keys: Sequence[str], from_ts=None, to_ts=None) -> DataFrame:
+    """How many keys a window inserts, updates, deletes or leaves without effect.
+
+    ``inserted``: absent from the base and alive after; ``updated``: in the
+    base and alive with a new row; ``deleted``: in the base and gone;
+    ``no_effect``: absent before and after (an update of a missing key, or
+    an insert deleted again).  Keys without valid changes are not counted.
+    """
+    window = log if from_ts is None else change_window(log, from_ts, to_ts)
+    payload = [c for c in base.columns if c not in keys]
+    settled = settle_changes(window, keys, payload).select(*keys, "_last_id")
+    in_base = base.select(*keys).join(settled.select(*keys), list(keys), "left_semi") \
+        .withColumn("_in_base", F.lit(True))
+    flagged = settled.join(in_base, list(keys), "left")
+    was = F.col("_in_base").isNotNull()
+    alive = F.when(F.col("_last_id").isNotNull(), F.col("_last_id") == "I").otherwise(was)
+    outcome = (F.when(was & alive, "updated").when(was, "deleted")
+               .when(alive, "inserted").otherwise("no_effect"))
+    return flagged.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).cast("long").alias("keys"))
+
+
 def replay_conflicts(base: DataFrame, log: DataFrame, keys: Sequence[str],
                      from_ts=None, to_ts=None, chunks: int = 200) -> DataFrame:
     """Log rows of the window that a strict row-by-row replay would abort on.

@@ -7,7 +7,6 @@ Every job reads the dictionary snapshot of an estate of source databases
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

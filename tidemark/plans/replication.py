@@ -191,6 +191,13 @@ def replay_conflicts_job(spark: SparkSession, tables_dir: str,
     return R.replay_conflicts(t.base, t.log, t.keys, from_ts, to_ts, chunks=shuffle_partitions(spark))
 
 
+def replay_outcomes_job(spark: SparkSession, tables_dir: str,
+                        from_ts: datetime = FIRST_START, to_ts: datetime = DEFAULT_REPLAY_END) -> DataFrame:
+    """What replaying (from_ts, to_ts] does to bookings: keys inserted, updated, deleted, without effect."""
+    t = _bookings(spark, tables_dir)
+    return R.replay_outcomes(t.base, t.log, t.keys, from_ts, to_ts)
+
+
 def late_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows stamped earlier than changes logged before them."""
     log = read_table(spark, tables_dir, "booking_log")
