@@ -68,6 +68,30 @@ def cost_views(views: DataFrame) -> DataFrame:
     return _code(views, "definition", "views")
 
 
+# Source object types whose stored code is ported, by estimate task.
+CODE_TASKS = {"FUNCTION": "functions", "PROCEDURE": "functions", "TRIGGER": "triggers",
+              "PACKAGE BODY": "packages", "VIEW": "views"}
+
+
+def code_costs(source_lines: DataFrame) -> DataFrame:
+    """All stored-code estimates in one aggregation over source lines.
+
+    Objects are their lines joined with nothing between them, so an
+    object's size in bytes is the sum of its lines' sizes: no text is
+    assembled.  ``source_lines`` holds ``source_id``, ``schema``, ``type``
+    and ``text`` of user schemas.
+    """
+    task = F.element_at(F.create_map(*[F.lit(x) for kv in CODE_TASKS.items() for x in kv]), F.col("type"))
+    g = source_lines.select("source_id", "schema", task.alias("task_type"), F.octet_length("text").alias("_b")) \
+        .filter(F.col("task_type").isNotNull()) \
+        .groupBy("source_id", "schema", "task_type").agg(F.coalesce(F.sum("_b"), F.lit(0)).alias("_content"))
+    return g.select(
+        "source_id", "schema", "task_type", F.col("_content").cast("long").alias("task_content"),
+        F.lit("characters").alias("task_unit"),
+        F.ceil(F.col("_content") / F.lit(CODE_BYTES_PER_HOUR)).cast("int").alias("migration_hours"),
+    )
+
+
 def cost_report(estimate: DataFrame, exclude_tasks: Sequence[str] = ()) -> DataFrame:
     """Detail rows plus one subtotal of hours per schema, ordered with the subtotal last."""
     detail = estimate.filter(~F.col("task_type").isin(*exclude_tasks)) if exclude_tasks else estimate

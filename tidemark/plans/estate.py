@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.rewrite import rewrite
+from tidemark.functions.system import not_system
 from tidemark.operators import assess as E
 from tidemark.operators import catalog as C
 from tidemark.operators import partition as P
@@ -182,21 +183,20 @@ def write_partitioned_job(spark, tables_dir, path: str | None = None):
 
 # ---- assessment -------------------------------------------------------------------------
 
+def _code_lines(s: Snapshot) -> DataFrame:
+    return s.source.filter(not_system(F.col("owner"))).select(
+        "source_id", F.col("owner").alias("schema"), "type", "text")
+
+
 def _estimate(s: Snapshot) -> DataFrame:
     tables = C.tables(s)
-    trig = C.trigger_rows(s)
-    parts = [
-        E.cost_tables(tables),
-        E.cost_data(C.segments(s), tables),
-        E.cost_functions(C.functions(C.function_lines(s))),
-        E.cost_triggers(trig),
-        E.cost_packages(C.packages(C.package_lines(s))),
-        E.cost_views(C.views(s)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (E.cost_tables(tables)
+            .unionByName(E.cost_data(C.segments(s), tables))
+            .unionByName(E.code_costs(_code_lines(s))))
+
+
+def _code_task(spark, tables_dir, task: str) -> DataFrame:
+    return E.code_costs(_code_lines(_snap(spark, tables_dir))).filter(F.col("task_type") == task)
 
 
 def cost_tables_job(spark, tables_dir):
@@ -209,19 +209,20 @@ def cost_data_job(spark, tables_dir):
 
 
 def cost_functions_job(spark, tables_dir):
-    return E.cost_functions(C.functions(C.function_lines(_snap(spark, tables_dir))))
+    """Effort of porting functions and procedures, by their source size."""
+    return _code_task(spark, tables_dir, "functions")
 
 
 def cost_triggers_job(spark, tables_dir):
-    return E.cost_triggers(C.trigger_rows(_snap(spark, tables_dir)))
+    return _code_task(spark, tables_dir, "triggers")
 
 
 def cost_packages_job(spark, tables_dir):
-    return E.cost_packages(C.packages(C.package_lines(_snap(spark, tables_dir))))
+    return _code_task(spark, tables_dir, "packages")
 
 
 def cost_views_job(spark, tables_dir):
-    return E.cost_views(C.views(_snap(spark, tables_dir)))
+    return _code_task(spark, tables_dir, "views")
 
 
 def cost_estimate_job(spark, tables_dir):
