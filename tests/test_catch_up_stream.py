@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from tidemark.operators import replicate as R
 from tidemark.plans.replication import ReplicatedTable, catch_up
 from tidemark.plans.store import ReplicaStore
@@ -79,20 +81,22 @@ def split_into_files(spark, rows, schema, folder, parts):
         spark.createDataFrame(rows[i::parts], schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_stream_equals_batch_however_it_is_cut_and_a_restart_applies_nothing_twice(spark, scratch_dir):
+@pytest.mark.parametrize("buckets", [0, 4])
+def test_stream_equals_batch_however_it_is_cut_and_a_restart_applies_nothing_twice(spark, scratch_dir, buckets):
     base, _ = frames(spark)
     split_into_files(spark, LOG_ROWS, LOG, f"{scratch_dir}/log", 4)
     store = ReplicaStore(spark, f"{scratch_dir}/replica")
     for _ in range(2):  # the second run restarts from the stream checkpoint
         stream = spark.readStream.schema(LOG).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/log")
-        q = start_catch_up(stream, store, "t", base, ["id"], lambda: t(8), START, f"{scratch_dir}/_stream")
+        q = start_catch_up(stream, store, "t", base, ["id"], lambda: t(8), START, f"{scratch_dir}/_stream",
+                           buckets=buckets)
         q.awaitTermination()
         assert table(store.read("t")) == expected(spark, t(8))
     # a new observation moves the watermark: held-back changes are applied
     spark.createDataFrame([("U", t(11), 11, 1, "a4")], LOG).write.mode("append").parquet(f"{scratch_dir}/log")
     stream = spark.readStream.schema(LOG).parquet(f"{scratch_dir}/log")
-    start_catch_up(stream, store, "t", base, ["id"], lambda: t(30), START, f"{scratch_dir}/_stream") \
-        .awaitTermination()
+    start_catch_up(stream, store, "t", base, ["id"], lambda: t(30), START, f"{scratch_dir}/_stream",
+                   buckets=buckets).awaitTermination()
     base2, log2 = frames(spark)
     full = log2.unionByName(spark.createDataFrame([("U", t(11), 11, 1, "a4")], LOG))
     assert table(store.read("t")) == table(R.replay_changes(base2, full, ["id"], START, t(30)))

@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.scan import max_before, previous_in_key
 
 OPS = ("I", "U", "D")
-# Order of operations that share change_time and change_seq: deletes first,
-# so a key moved by one statement is freed before it is taken again.
-_OP_RANK = {"D": 0, "I": 1, "U": 2}
 
 LOG_META = ("op", "change_time", "change_seq")
 
@@ -40,6 +37,8 @@ def _ts(value) -> Column:
 
 
 def op_rank(op: Column) -> Column:
+    """Order of operations that share change_time and change_seq: deletes
+    first, so a key moved by one statement is freed before it is taken again."""
     return F.when(op == "D", 0).when(op == "I", 1).when(op == "U", 2)
 
 

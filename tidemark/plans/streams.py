@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.watermark import safe_watermark
-from tidemark.plans.replication import BOOKING_KEYS, FIRST_START
+from tidemark.plans.replication import BOOKING_BUCKETS, BOOKING_KEYS, FIRST_START
 from tidemark.plans.store import ReplicaStore
 from tidemark.session import new_run_dir
 from tidemark.sources.files import read_table, table_path
@@ -41,7 +41,8 @@ def stream_catch_up_job(spark: SparkSession, tables_dir: str, root: str | None =
     store = ReplicaStore(spark, f"{run}/replica")
     base = read_table(spark, tables_dir, "bookings")
     q = start_catch_up(table_stream(spark, tables_dir, "booking_log"), store, "bookings", base, BOOKING_KEYS,
-                       lambda: latest_watermark(spark, tables_dir), FIRST_START, f"{run}/_stream")
+                       lambda: latest_watermark(spark, tables_dir), FIRST_START, f"{run}/_stream",
+                       buckets=BOOKING_BUCKETS)
     q.awaitTermination()
     m = store.latest()
     return store.read("bookings", m) if m else base
