@@ -123,3 +123,17 @@ def test_routing_and_partitioned_write(spark, scratch_dir):
     written = P.write_partitioned(d, ranges, hashes, f"{scratch_dir}/t")
     assert sorted((r.id, r.status, r.check_in) for r in written.collect()) == sorted(rows)
     assert {(r.id, r.partition_name) for r in written.collect()} == {(1, "old"), (2, "late"), (3, "new"), (4, "old")}
+
+
+def test_migrate_views_logs_untranslated_constructs_and_unknown_relations(spark):
+    tables = spark.createDataFrame([(1, "APP", "T1")], "source_id long, schema string, table_name string")
+    views = spark.createDataFrame([
+        (1, "APP", "V_OK", 'SELECT a."ID", SYSDATE FROM T1 a JOIN "APP"."V_OTHER" b ON a.id = b.id\n'),
+        (1, "APP", "V_OTHER", "SELECT id FROM app.t1"),
+        (1, "APP", "V_BAD", "SELECT nvl(x, 0) FROM T2, T1 WHERE a.id = b.id(+)"),
+    ], "source_id long, schema string, view_name string, definition string")
+    got = {r.view_name: r for r in X.migrate_views(views, tables).collect()}
+    assert not got["V_OK"].failed and got["V_OK"].rules_fired == ["fold_names", "sysdate"]
+    assert not got["V_OTHER"].failed
+    assert got["V_BAD"].failed
+    assert got["V_BAD"].error_message == "outer join operator (+); NVL; unknown relation T2"

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.rewrite import rewrite
 from tidemark.functions.system import not_system
 from tidemark.operators import assess as E
 from tidemark.operators import catalog as C
@@ -277,51 +276,7 @@ def sync_sequences_job(spark, tables_dir):
     return X.sync_sequences(C.sequences(s), s.sequences)
 
 
-# Constructs of source SQL that the textual rules do not translate.
-UNTRANSLATED = {
-    "outer join operator (+)": r"\(\+\)",
-    "CONNECT BY": r"(?i)\bconnect\s+by\b",
-    "ROWNUM": r"(?i)\brownum\b",
-    "DECODE": r"(?i)\bdecode\s*\(",
-    "NVL": r"(?i)\bnvl2?\s*\(",
-    "sequence call": r"(?i)\bnextval\s*\(",
-    "to_date format options": r"(?i)to_date\s*\([^)]*,[^)]*,",
-    "dual": r"(?i)\bfrom\s+dual\b",
-}
-
-
 def migrate_views_job(spark, tables_dir):
-    """Translate every user view and check that it can run over the migrated tables.
-
-    A view fails if its text keeps a construct the rules do not translate,
-    or names a relation (``FROM``/``JOIN``) that is neither a catalog table
-    nor a view of the same source.  One log row per view.
-    """
+    """Translate every user view and check that it can run over the migrated tables."""
     s = _snap(spark, tables_dir)
-    views = C.views(s)
-    translated, fired = rewrite(F.col("definition"))
-    v = views.select("source_id", "schema", "view_name", translated.alias("translated"),
-                     fired.alias("rules_fired"))
-    problems = F.array(*[F.when(F.col("translated").rlike(rx), F.lit(name)) for name, rx in UNTRANSLATED.items()])
-    refs = v.select("source_id", "schema", "view_name", F.explode(
-        F.regexp_extract_all("translated", F.lit(r'(?i)\b(?:from|join)\s+((?:"[^"]+"|[\w$#]+)(?:\.(?:"[^"]+"|[\w$#]+))?)'), 1)
-    ).alias("ref"))
-    parts = F.split(F.regexp_replace("ref", '"', ""), r"\.")
-    refs = refs.select("source_id", "schema", "view_name", "ref",
-                       F.when(F.size(parts) == 2, parts[0]).otherwise(F.col("schema")).alias("_owner"),
-                       F.element_at(parts, -1).alias("_name"))
-    known = C.tables(s).select("source_id", F.col("schema").alias("_owner"), F.col("table_name").alias("_name")) \
-        .unionByName(views.select("source_id", F.col("schema").alias("_owner"), F.col("view_name").alias("_name")))
-    known_folded = known.select("source_id", F.upper("_owner").alias("_owner"), F.upper("_name").alias("_name")).distinct()
-    missing = refs.withColumn("_owner", F.upper("_owner")).withColumn("_name", F.upper("_name")) \
-        .join(known_folded, ["source_id", "_owner", "_name"], "left_anti") \
-        .groupBy("source_id", "schema", "view_name").agg(F.array_sort(F.collect_set("ref")).alias("missing"))
-    out = v.join(missing, ["source_id", "schema", "view_name"], "left")
-    issues = F.concat(F.filter(problems, lambda x: x.isNotNull()),
-                      F.transform(F.coalesce(F.col("missing"), F.array().cast("array<string>")),
-                                  lambda r: F.concat(F.lit("unknown relation "), r)))
-    return out.select(
-        "source_id", "schema", "view_name", "translated", "rules_fired",
-        (F.size(issues) > 0).alias("failed"),
-        F.when(F.size(issues) > 0, F.array_join(issues, "; ")).alias("error_message"),
-    )
+    return X.migrate_views(C.views(s), C.tables(s))
