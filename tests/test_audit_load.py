@@ -140,3 +140,18 @@ def test_keys_foreign_keys_and_checks(spark):
                                  "id long, amount int, s string")
     got = found(C.check_conditions(rows, ["id"], {"pos": "amount >= 0", "s_in": "s IN ('A')"}))
     assert got == [(2, "pos"), (3, "s_in")]
+
+
+def test_number_without_precision_keeps_every_digit(spark):
+    col = [SourceColumn("N", "n", "NUMBER")]
+    d = spark.createDataFrame([("a", "12.5"), ("b", "-3"), ("c", "0.12345678901"), ("d", "1e3")], "rid string, n string")
+    got = {r.rid: (r.n, r.reject_reason) for r in L.conform_types(d, "rid", col).collect()}
+    assert got["a"] == (Decimal("12.5"), None) and got["b"] == (Decimal("-3"), None)
+    assert got["c"] == (None, "N") and got["d"] == (None, "N")
+
+
+def test_number_with_negative_scale_takes_whole_multiples_only(spark):
+    col = [SourceColumn("N", "n", "NUMBER", precision=3, scale=-2)]
+    d = spark.createDataFrame([("a", "12300"), ("b", "12345"), ("c", "123400")], "rid string, n string")
+    got = {r.rid: (r.n, r.reject_reason) for r in L.conform_types(d, "rid", col).collect()}
+    assert got == {"a": (Decimal("12300"), None), "b": (None, "N"), "c": (None, "N")}

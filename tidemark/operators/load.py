@@ -51,11 +51,12 @@ def _number(text: Column, precision: int | None, scale: int | None) -> tuple[Col
     """(fits, value) for a NUMBER(p, s) given as text: optional sign, digits,
     at most ``s`` fraction digits, below 10^(p - s); never rounded."""
     t = F.trim(text)
-    s = scale or 0
-    pattern = r"^[+-]?\d+$" if s <= 0 else rf"^[+-]?\d+(\.\d{{0,{s}}})?$"
     if precision is None:
+        # NUMBER without precision: up to 28 integer and 10 fraction digits fit exactly.
         value = t.try_cast("decimal(38,10)")
-        return t.rlike(pattern.replace(rf"{{0,{s}}}", "*")) & value.isNotNull(), value
+        return t.rlike(r"^[+-]?\d+(\.\d{0,10})?$") & value.isNotNull(), value
+    s = scale or 0
+    pattern = r"^[+-]?\d+$" if s <= 0 else rf"^[+-]?\d+(\.\d{{0,{s}}})?$"
     wide = t.try_cast(f"decimal(38,{max(s, 0)})")
     fits = t.rlike(pattern) & wide.isNotNull() & (F.abs(wide) < F.lit(Decimal(10) ** (precision - s)))
     return fits, wide
@@ -100,8 +101,12 @@ def convert(c: SourceColumn, value: Column) -> tuple[Column, Column, str]:
             return fits, wide, "decimal(38,10)"
         if s == 0:
             spark_t = "smallint" if p < 5 else "int" if p < 10 else "bigint" if p < 19 else f"decimal({p},0)"
+        elif s < 0:
+            # negative scale: whole multiples of 10^-s only, so nothing is rounded
+            fits = fits & (F.pmod(wide, F.lit(Decimal(10) ** -s)) == 0)
+            spark_t = f"decimal({p - s},0)"
         else:
-            spark_t = f"decimal({p},{s})"
+            spark_t = f"decimal({max(p, s)},{s})"
         return fits, wide.cast(spark_t), spark_t
     if t == "DATE":
         fits, v = _date(value)
