@@ -47,3 +47,10 @@ def test_plan_overrides_replace_a_field_whole(spark):
     assert (plan["ID"].schema, plan["ID"].column_name, plan["ID"].target_type, plan["ID"].primary_key) == \
         ("app", "id", "bigint", True)
     assert (plan["NOTE"].target_type, plan["NOTE"].migrate, plan["NOTE"].primary_key) == ("varchar(100)", False, False)
+
+
+def test_jdbc_hash_predicates_split_a_table_into_disjoint_parts():
+    from tidemark.sources.jdbc import hash_predicates
+
+    assert hash_predicates("ID", 3) == ["ORA_HASH(ID, 2) = 0", "ORA_HASH(ID, 2) = 1", "ORA_HASH(ID, 2) = 2"]
+    assert hash_predicates("ID", 2, "mod(abs(hash({c})), {n} + 1)")[1] == "mod(abs(hash(ID)), 1 + 1) = 1"

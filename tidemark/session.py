@@ -33,15 +33,17 @@ def shared_root(spark: SparkSession) -> str:
     survive the loss of any executor.  Only a local session without the
     setting gets a private folder of its own; a cluster must name one.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # reliable checkpoints of the ordered scans go to the same shared folder
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
