@@ -151,6 +151,25 @@ def foreign_keys(s: Snapshot) -> DataFrame:
     )
 
 
+def unresolved_foreign_keys(s: Snapshot) -> DataFrame:
+    """Enabled, validated foreign keys that ``foreign_keys`` cannot pair in full.
+
+    ``missing referenced key``: no constraint of the same source with the
+    referenced owner and name; ``column count differs``: the two keys list a
+    different number of columns, so some positions have no partner.
+    """
+    fk = s.constraints.filter(_enabled(F.col("constraint_type") == "R"))
+    ref = s.constraints.select("source_id", F.col("owner").alias("r_owner"),
+                               F.col("constraint_name").alias("r_constraint_name"),
+                               F.size("column_names").alias("_ref_cols")).dropDuplicates(
+        ["source_id", "r_owner", "r_constraint_name"])
+    joined = fk.join(ref, ["source_id", "r_owner", "r_constraint_name"], "left")
+    reason = F.when(F.col("_ref_cols").isNull(), F.lit("missing referenced key")) \
+        .when(F.col("_ref_cols") != F.size("column_names"), F.lit("column count differs"))
+    return joined.select("source_id", F.col("owner").alias("schema"), "table_name", "constraint_name",
+                         "r_owner", "r_constraint_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def keys(s: Snapshot) -> DataFrame:
     """Enabled, validated primary and unique keys of real tables, one row per column."""
     t = s.tables

@@ -63,6 +63,11 @@ def catalog_foreign_keys_job(spark, tables_dir):
     return C.foreign_keys(_snap(spark, tables_dir))
 
 
+def unresolved_foreign_keys_job(spark, tables_dir):
+    """Foreign keys the catalog cannot recreate in full, with the reason."""
+    return C.unresolved_foreign_keys(_snap(spark, tables_dir))
+
+
 def catalog_keys_job(spark, tables_dir):
     return C.keys(_snap(spark, tables_dir))
 
