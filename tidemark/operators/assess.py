@@ -121,3 +121,32 @@ def largest_tables(table_bytes_df: DataFrame, top: int = 5, spread: int = 64) ->
     w = Window.partitionBy("source_id").orderBy(*order)
     return candidates.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top) \
         .select("source_id", "rank", "schema", "table_name", F.col("bytes").cast("long").alias("bytes"))
+
+
+def estate_overview(tables: DataFrame, types: DataFrame, code_lines: DataFrame, table_bytes_df: DataFrame,
+                    estimate: DataFrame) -> DataFrame:
+    """Per source: schemas and tables to migrate, catalog columns, views, stored-code
+    objects, columns falling back to text, table bytes and estimated hours.
+
+    Each input is aggregated once by source (combined map-side), and the
+    measures are joined on the source.
+    """
+    obj = F.struct("schema", "type", "name")
+    code_types = [t for t in CODE_TASKS if t != "VIEW"]
+    parts = [
+        tables.groupBy("source_id").agg(F.countDistinct("schema").alias("schemas"),
+                                        F.count(F.lit(1)).alias("tables")),
+        types.groupBy("source_id").agg(F.count(F.lit(1)).alias("columns"),
+                                       F.count(F.when(F.col("fallback"), F.lit(1))).alias("fallback_columns")),
+        code_lines.groupBy("source_id").agg(
+            F.count_distinct(F.when(F.col("type") == "VIEW", obj)).alias("views"),
+            F.count_distinct(F.when(F.col("type").isin(*code_types), obj)).alias("code_objects")),
+        table_bytes_df.groupBy("source_id").agg(F.sum("bytes").alias("table_bytes")),
+        estimate.groupBy("source_id").agg(F.sum("migration_hours").alias("migration_hours")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.join(p, "source_id", "full")
+    counts = ["schemas", "tables", "columns", "views", "code_objects", "fallback_columns", "table_bytes",
+              "migration_hours"]
+    return out.select("source_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

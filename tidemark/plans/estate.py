@@ -189,7 +189,7 @@ def write_partitioned_job(spark, tables_dir, path: str | None = None):
 
 def _code_lines(s: Snapshot) -> DataFrame:
     return s.source.filter(not_system(F.col("owner"))).select(
-        "source_id", F.col("owner").alias("schema"), "type", "text")
+        "source_id", F.col("owner").alias("schema"), "name", "type", "text")
 
 
 def _estimate(s: Snapshot) -> DataFrame:
@@ -241,6 +241,14 @@ def cost_report_job(spark, tables_dir, exclude_tasks: Sequence[str] = (), snapsh
     return E.cost_report(_estimate(Snapshot.landed(spark, landed)), exclude_tasks)
 
 
+def estate_overview_job(spark, tables_dir):
+    """One row per source database: its size and estimated effort, to choose what to migrate first."""
+    s = _snap(spark, tables_dir)
+    tables = C.tables(s)
+    return E.estate_overview(tables, X.map_types(C.columns(s)), _code_lines(s),
+                             E.table_bytes(C.segments(s), tables), _estimate(s))
+
+
 def largest_tables_job(spark, tables_dir):
     """The five largest tables of each source by the bytes of their own segments."""
     s = _snap(spark, tables_dir)
