@@ -1,5 +1,7 @@
 """Steps of the estate jobs: snapshot landing per source, plan overrides, null-name guard."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -54,3 +56,17 @@ def test_jdbc_hash_predicates_split_a_table_into_disjoint_parts():
 
     assert hash_predicates("ID", 3) == ["ORA_HASH(ID, 2) = 0", "ORA_HASH(ID, 2) = 1", "ORA_HASH(ID, 2) = 2"]
     assert hash_predicates("ID", 2, "mod(abs(hash({c})), {n} + 1)")[1] == "mod(abs(hash(ID)), 1 + 1) = 1"
+
+
+def test_audit_run_filters_schemas_by_folded_name_and_totals_null_when_clean(spark, scratch_dir):
+    from tidemark.plans.audit import DEFAULT_RUN_TS, audit_tables
+    from tidemark.plans.layouts import GUESTS
+
+    tables = data_dir("sf0.001")
+    clean = audit_tables(spark, tables, [GUESTS], DEFAULT_RUN_TS, ["nope"], f"{scratch_dir}/a")
+    assert clean.detail.count() == 0 and clean.total is None
+    found = audit_tables(spark, tables, [GUESTS], DEFAULT_RUN_TS, ["CRM"], f"{scratch_dir}/b")
+    assert found.total == found.detail.count() > 0
+    again = audit_tables(spark, tables, [GUESTS], datetime(2026, 3, 21), None, f"{scratch_dir}/b")
+    history = {r.log_time: r.errcount for r in again.history.collect()}
+    assert history == {DEFAULT_RUN_TS: found.total, datetime(2026, 3, 21): found.total}

@@ -7,7 +7,9 @@ cannot be converted is not written at all and is logged; the others go on.
 from __future__ import annotations
 
 import dataclasses
+import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from tidemark.session import new_run_dir
 from tidemark.sources.files import read_table
 from tidemark.sources.layout import SourceTable
 
+LOG = logging.getLogger(__name__)
+
 LOG_SCHEMA = ("operation string, schema_name string, object_name string, failed boolean, "
               "rows_loaded bigint, error_message string")
 
@@ -53,30 +57,35 @@ def prepared(spark: SparkSession, tables_dir: str, t: SourceTable) -> DataFrame:
     return L.conform_types(cleaned, t.rowid, t.columns).drop(t.rowid)
 
 
-def load_tables(spark: SparkSession, tables_dir: str, plan: Sequence[SourceTable], target_dir: str) -> DataFrame:
+def load_tables(spark: SparkSession, tables_dir: str, plan: Sequence[SourceTable], target_dir: str,
+                parallel: int = 4) -> DataFrame:
     """Copy each flagged table to ``target_dir/<schema>/<table>``; returns the load log.
 
     Each table is validated in one aggregation first; only a table without
     rejected rows is written, so a failed table is absent, never half-written.
-    Failures are also appended to the error log below ``target_dir``.
+    Tables are copied by concurrent jobs.  Failures are also appended to the
+    error log below ``target_dir``, and their number is logged.
     """
-    log = []
-    for t in [t for t in plan if t.migrate]:
+    def copy(t: SourceTable) -> tuple:
         rows = prepared(spark, tables_dir, t)
         rejects = rows.filter(F.col("reject_reason").isNotNull()).agg(
             F.count(F.lit(1)).alias("n"), F.min("reject_reason").alias("first")
         ).collect()[0]
         if rejects["n"]:
             msg = f"{rejects['n']} rows cannot be converted, first failing column {rejects['first']}"
-            log.append(("copy", t.target_schema, t.target_name, True, None, msg))
-            continue
+            return ("copy", t.target_schema, t.target_name, True, None, msg)
         counted = Observation(f"load_{t.target_schema}_{t.target_name}")
         (rows.drop("reject_reason").observe(counted, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(f"{target_dir}/{t.target_schema}/{t.target_name}"))
-        log.append(("copy", t.target_schema, t.target_name, False, counted.get["rows"], None))
+        return ("copy", t.target_schema, t.target_name, False, counted.get["rows"], None)
+
+    flagged = [t for t in plan if t.migrate]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(flagged)))) as pool:
+        log = list(pool.map(copy, flagged))
+    failures = sum(1 for r in log if r[3])
+    LOG.warning("%d of %d tables failed to load", failures, len(log))
     result = spark.createDataFrame(log, LOG_SCHEMA)
-    failed = result.filter("failed")
-    failed.write.mode("append").parquet(f"{target_dir}/_migrate_log")
+    result.filter("failed").write.mode("append").parquet(f"{target_dir}/_migrate_log")
     return result
 
 
