@@ -198,6 +198,17 @@ def replay_outcomes_job(spark: SparkSession, tables_dir: str,
     return R.replay_outcomes(t.base, t.log, t.keys, from_ts, to_ts)
 
 
+def payment_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the change log captured from payment events that a strict replay
+    onto an empty payments table would abort on, one row per occurrence and kind."""
+    events = read_table(spark, tables_dir, "payment_events")
+    log = R.capture_changes(events, "payment_id")
+    fields = events.schema["after"].dataType
+    empty = spark.createDataFrame([], fields)
+    return R.replay_conflicts(empty, log, ["payment_id"], chunks=shuffle_partitions(spark)) \
+        .select("kind", "op", "payment_id", "change_time", "change_seq")
+
+
 def late_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows stamped earlier than changes logged before them."""
     log = read_table(spark, tables_dir, "booking_log")
