@@ -137,3 +137,30 @@ def test_migrate_views_logs_untranslated_constructs_and_unknown_relations(spark)
     assert not got["V_OTHER"].failed
     assert got["V_BAD"].failed
     assert got["V_BAD"].error_message == "outer join operator (+); NVL; unknown relation T2"
+
+
+def test_schemes_from_dictionary_bounds_route_like_the_source(spark):
+    schema = "source_id long, schema string, table_name string, partition_name string, type string, key string, " \
+             "is_default boolean, values array<string>"
+    parts = spark.createDataFrame([
+        (1, "S", "PART1", "PART1_A", "LIST", "C1", False, ["1", " 2", " 3"]),
+        (1, "S", "PART1", "PART1_B", "LIST", "C1", False, ["4", " 5"]),
+        (1, "S", "PART1", "PART1_DEFAULT", "LIST", "C1", True, ["DEFAULT"]),
+        (1, "S", "PART2", "PART2_C", "RANGE", "R1", False, ["100", "MAXVALUE"]),
+        (1, "S", "PART2", "PART2_A", "RANGE", "R1", False, ["MINVALUE", "10"]),
+        (1, "S", "PART2", "PART2_B", "RANGE", "R1", False, ["10", "100"]),
+        (1, "S", "Q", "Q1", "LIST", "C", False, ["'a", "b'", " 'c'"]),
+        (1, "S", "BAD", "B1", "RANGE", "D", False, ["MINVALUE", "SYSDATE"]),
+    ], schema)
+    rows = spark.createDataFrame([(1,), (5,), (10,), (50,), (500,)], "v int")
+    p1 = P.table_scheme(parts, 1, "S", "PART1")
+    p1 = P.ListScheme("v", p1.partitions, p1.default)
+    assert [r.partition_name for r in P.route_list(rows, p1).orderBy("v").collect()] == \
+        ["PART1_A", "PART1_B", "PART1_DEFAULT", "PART1_DEFAULT", "PART1_DEFAULT"]
+    p2 = P.table_scheme(parts, 1, "S", "PART2")
+    p2 = P.RangeScheme("v", p2.partitions)
+    assert [r.partition_name for r in P.route_range(rows, p2).orderBy("v").collect()] == \
+        ["PART2_A", "PART2_A", "PART2_B", "PART2_B", "PART2_C"]
+    assert P.table_scheme(parts, 1, "S", "Q").partitions == (("Q1", ("a,b", "c")),)
+    assert P.table_scheme(parts, 1, "S", "BAD") is None
+    assert P.table_scheme(parts, 1, "S", "NONE") is None

@@ -9,8 +9,10 @@ for hash partitions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -173,3 +175,101 @@ def write_partitioned(df: DataFrame, level1: RangeScheme | ListScheme, level2: H
     (good.hint("rebalance", "partition_name", "remainder")
      .write.mode("overwrite").partitionBy("partition_name", "remainder").parquet(path))
     return df.sparkSession.read.parquet(path)
+
+
+# ---- schemes from the dictionary's partition bounds -----------------------------------
+
+_QUOTED = r"'(?:[^']|'')*'"
+_NUMBER = r"[+-]?\d+(?:\.\d+)?"
+_TO_DATE = (r"(?i)TO_DATE\(\s*'\s*(-?\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})'\s*,\s*'S?YYYY-MM-DD HH24:MI:SS'"
+            r"(?:\s*,\s*'[^']*')?\s*\)")
+
+
+class UnsupportedBound(ValueError):
+    """A bound that routing cannot evaluate; the table is then written unpartitioned."""
+
+
+def parse_bound(text: str):
+    """A bound's source SQL text as a value: a quoted string, a number, a
+    ``TO_DATE`` timestamp text, or ``MINVALUE``/``MAXVALUE``/``DEFAULT``."""
+    t = text.strip()
+    if t.upper() in ("MINVALUE", "MAXVALUE", "DEFAULT"):
+        return t.upper()
+    if re.fullmatch(_QUOTED, t):
+        return t[1:-1].replace("''", "'")
+    if re.fullmatch(_NUMBER, t):
+        return Decimal(t)
+    m = re.fullmatch(_TO_DATE, t)
+    if m:
+        return m.group(1)
+    raise UnsupportedBound(text)
+
+
+def list_values(pieces: Sequence[str]) -> list:
+    """List bounds split at every comma, joined again and split between
+    literals, so that commas inside quotes stay."""
+    text = ",".join(pieces)
+    literals = re.findall(rf"\s*({_QUOTED}|[^,']+)\s*(?:,|$)", text)
+    if ",".join(literals).replace(" ", "") != text.replace(" ", ""):
+        raise UnsupportedBound(text)
+    return [parse_bound(x) for x in literals]
+
+
+def scheme_of(rows: Sequence, key_column: str) -> ListScheme | RangeScheme | HashScheme:
+    """The routing scheme of one table's partitions (rows of ``partitions``,
+    or of ``subpartitions`` for one parent), in position order."""
+    kinds = {r["type"] for r in rows}
+    if len(kinds) != 1:
+        raise UnsupportedBound(f"mixed partitioning types {sorted(kinds)}")
+    kind = kinds.pop()
+    if kind == "HASH":
+        columns = tuple(c.strip() for c in rows[0]["key"].split(","))
+        return HashScheme(columns, len(rows))
+    if kind == "LIST":
+        default = None
+        parts = []
+        for r in rows:
+            if r["is_default"]:
+                default = r["partition_name"]
+            else:
+                parts.append((r["partition_name"], tuple(list_values(r["values"]))))
+        return ListScheme(key_column, tuple(parts), default)
+    if kind == "RANGE":
+        parts = []
+        for r in rows:
+            upper = parse_bound(r["values"][1])
+            parts.append((r["partition_name"], MAXVALUE if upper == "MAXVALUE" else
+                          (str(upper) if isinstance(upper, Decimal) else upper)))
+        return RangeScheme(key_column, tuple(parts))
+    raise UnsupportedBound(kind)
+
+
+def _range_order(rows: Sequence) -> list:
+    """Range partitions in bound order: each one's lower bound is the previous one's upper."""
+    by_lower = {r["values"][0]: r for r in rows}
+    ordered, lower = [], "MINVALUE"
+    while lower in by_lower and len(ordered) < len(rows):
+        r = by_lower[lower]
+        ordered.append(r)
+        lower = r["values"][1]
+    if len(ordered) != len(rows):
+        raise UnsupportedBound("range bounds do not chain from MINVALUE")
+    return ordered
+
+
+def table_scheme(partitions_df: DataFrame, source_id: int, schema: str, table_name: str):
+    """The first-level scheme of one source table, or None when it cannot be
+    routed (the table is then written without partitions).
+
+    Only that table's partition rows reach the driver, at most one per partition.
+    """
+    rows = partitions_df.filter((F.col("source_id") == source_id) & (F.col("schema") == schema)
+                                & (F.col("table_name") == table_name)).collect()
+    if not rows:
+        return None
+    try:
+        if rows[0]["type"] == "RANGE":
+            rows = _range_order(rows)
+        return scheme_of(rows, rows[0]["key"])
+    except UnsupportedBound:
+        return None
