@@ -1,6 +1,7 @@
 """Catch-up checkpoints and the streaming jobs, on small tables written for the test."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -149,3 +150,18 @@ def test_cut_over_final_table_equals_one_replay_to_its_last_window_end(spark, sc
     once = R.replay_changes(read_table(spark, tables, "bookings"), read_table(spark, tables, "booking_log"),
                             ["booking_id"], START, last_end)
     assert table(published) == table(once)
+
+
+def test_catch_up_syncs_sequences_with_the_window(spark, scratch_dir):
+    from tidemark.operators.translate import sync_sequences
+
+    base, log = frames(spark)
+    target = spark.createDataFrame([(1, "APP", "SEQ1", Decimal(10)), (1, "APP", "Mixed", Decimal(5))],
+                                   "source_id long, schema string, sequence_name string, last_value decimal(28,0)")
+    source = spark.createDataFrame([(1, "APP", "SEQ1", Decimal(42))],
+                                   "source_id long, sequence_owner string, sequence_name string, last_number decimal(28,0)")
+    store = ReplicaStore(spark, scratch_dir)
+    m = catch_up(spark, store, [ReplicatedTable("t", base, log, ("id",))], t(8), sequences=(target, source))
+    synced = sorted(tuple(r) for r in spark.read.parquet(m.state["sequences"]).collect())
+    assert synced == sorted(tuple(r) for r in sync_sequences(target, source).collect())
+    assert [(r[2], int(r[3])) for r in synced] == [("Mixed", 5), ("seq1", 42)]

@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.operators import replicate as R
 from tidemark.operators.scan import count_at_or_before
+from tidemark.operators.translate import sync_sequences
 from tidemark.operators.watermark import safe_watermark, watermarks
 from tidemark.plans.store import PART_SEP, Manifest, ReplicaStore
 from tidemark.session import new_run_dir, shuffle_partitions
@@ -71,15 +72,18 @@ def _window_has_changes(log: DataFrame, keys, from_ts, to_ts) -> bool:
 
 def catch_up(spark: SparkSession, store: ReplicaStore, tables: list[ReplicatedTable],
              watermark: datetime, first_start: datetime = FIRST_START,
-             report_conflicts: bool = True, parallel: int = 4) -> Manifest | None:
+             report_conflicts: bool = True, parallel: int = 4,
+             sequences: tuple[DataFrame, DataFrame] | None = None) -> Manifest | None:
     """Replay every flagged table over one shared window and publish.
 
     The window runs from the saved end of the last published manifest (or
     ``first_start``) to ``watermark``; it never moves backwards.  Tables are
     replayed concurrently, each into a new version folder; a table without
-    changes in the window keeps its version.  The manifest, and with it the
-    new start, is written only after every table is written, so a stop
-    before that repeats the same window.
+    changes in the window keeps its version.  With ``sequences`` (the target
+    sequences and the source's sequence snapshot) the sequences are synced
+    to the source's last values too.  The manifest, and with it the new
+    start, is written only after all of that is written, so a stop before
+    it repeats the same window.
     """
     current = store.latest()
     from_ts = current.window_end if current else first_start
@@ -154,8 +158,13 @@ def catch_up(spark: SparkSession, store: ReplicaStore, tables: list[ReplicatedTa
         parts_now = {k: v for k, v in parts_now.items() if not k.startswith(name + PART_SEP)}
         parts_now.update({f"{name}{PART_SEP}{b}": p for b, p in folders.items()})
         schemas_now[name] = schema
-    return store.publish(Manifest(version, from_ts, to_ts, tables_now,
-                                  dict(current.state) if current else {}, parts=parts_now, schemas=schemas_now))
+    state = dict(current.state) if current else {}
+    if sequences is not None:
+        path = store.new_path("sequences", "all", version)
+        sync_sequences(*sequences).write.parquet(path)
+        state["sequences"] = path
+    return store.publish(Manifest(version, from_ts, to_ts, tables_now, state, parts=parts_now,
+                                  schemas=schemas_now))
 
 
 def watermark_value(spark: SparkSession, tables_dir: str, now: datetime) -> datetime:
