@@ -53,8 +53,16 @@ class ReplicaStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: Manifest | None = None
 
     def latest(self) -> Manifest | None:
+        """The newest published manifest.
+
+        A store has one writer; after it has published, its own last manifest
+        is the latest, so only the first call after a start reads them all.
+        """
+        if self._published is not None:
+            return self._published
         try:
             df = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/_manifests/*")
         except AnalysisException:
@@ -86,6 +94,7 @@ class ReplicaStore:
             .write.mode("errorifexists")
             .parquet(f"{self.root}/_manifests/{m.version:09d}")
         )
+        self._published = m
         return m
 
     def read(self, name: str, manifest: Manifest | None = None, buckets=None) -> DataFrame:
