@@ -16,10 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import previous_in_key
 from tidemark.session import shuffle_partitions
 from tidemark.sources.files import read_table
 
@@ -34,8 +33,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _search(length: Column, holds: Callable[[Column], Column]) -> Column:
     """The greatest n up to ``length`` for which ``holds`` is true of 1..n, by halving steps."""
-    steps = F.transform(F.sequence(F.ceil(F.log2(length + F.lit(1))).cast("int"), F.lit(0)), lambda s: F.expr("1L") * F.pow(F.lit(2), s).cast("int"))
-    return F.aggregate(steps, F.lit(0), lambda n, s: F.when((n + s.cast("int") <= length) & holds(n + s.cast("int")), n + s.cast("int")).otherwise(n))
+    steps = F.transform(F.sequence(F.ceil(F.log2(length + 1)).cast("int"), F.lit(0)), lambda s: F.pow(F.lit(2), s).cast("int"))
+    return F.aggregate(steps, F.lit(0), lambda n, s: F.when((n + s <= length) & holds(n + s), n + s).otherwise(n))
 
 
 def order_minhash(text: Column, k: int = 2, chosen: int = 2, size: int = 64) -> Column:
@@ -83,31 +82,44 @@ def as_text(fingerprint: Column) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 4, "0")), ""))
 
 
+def _with_next(docs: DataFrame, columns: list[str], chunks: int) -> DataFrame:
+    """``docs`` with ``next_<column>`` from the row of the next smaller ``doc_id``.
+
+    Bounds from the ids' own quantiles cut the table into ranges, so rows are
+    shuffled once and no window spans the table.  The row on a bound is also
+    lent to the range above it, whose last row it follows.
+    """
+    shares = [i / chunks for i in range(1, chunks)]
+    last, cuts = docs.agg(F.max("doc_id"), F.percentile_approx("doc_id", shares or [0.5], max(10_000, 20 * chunks))).first()
+    bounds = F.array(*[F.lit(x).cast("long") for x in sorted(set(cuts or []))])
+    chunk = _let(bounds, lambda b: _search(F.size(b), lambda n: F.get(b, n - 1) < F.col("doc_id")))
+    spot = lambda number, lent: F.struct(number.alias("_chunk"), F.lit(lent).alias("_lent"))
+    spots = F.array(spot(F.col("_own"), False), F.when(F.array_contains(bounds, F.col("doc_id")), spot(F.col("_own") + 1, True)),
+                    F.when(F.col("doc_id") == F.lit(last), spot(F.lit(0), True)))
+    dealt = docs.withColumn("_own", chunk).select("*", F.explode(F.filter(spots, lambda x: x.isNotNull())).alias("_spot"))
+    w = Window.partitionBy("_spot._chunk").orderBy("_spot._lent", F.col("doc_id").desc_nulls_last())
+    return dealt.select("*", *[F.lead(c).over(w).alias(f"next_{c}") for c in columns]).filter("not _spot._lent").drop("_own", "_spot")
+
+
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text, an edited version of it and the next text, and compare them.
 
     The next document has the next smaller ``doc_id``; the greatest follows
     the smallest.  The edit replaces the last half of the text by the
-    beginning of the next one.  ``doc_id`` is expected to be unique; a repeated one is
-    taken with each row of its successor.  A NULL text is empty.
+    beginning of the next one.  Rows that repeat a ``doc_id`` follow each other,
+    and those without one come last.  A NULL text is empty.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = docs.select("doc_id")
-    last = ids.agg(F.max("doc_id")).first()[0]
-    following = previous_in_key(ids, [], ["doc_id"], "doc_id", "next_id", shuffle_partitions(docs.sparkSession))
-    following = following.select("doc_id", F.coalesce("next_id", F.lit(last)).alias("next_id"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("f", order_minhash(F.col("text")))
     half = F.floor(F.length("text") / 2).cast("int")
-    kept = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), half.alias("cut"),
-                       F.substring(F.col("text"), F.lit(1), F.length("text") - half).alias("kept")).join(following, "doc_id")
-    other = docs.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
-    edited = kept.join(other, "next_id").withColumn(
-        "edited", F.concat("kept", F.substring(F.col("next_text"), F.lit(1), F.col("cut"))))
-    both = edited.select("doc_id", "next_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-                         order_minhash(F.col("edited")).alias("f_edited"), order_minhash(F.col("next_text")).alias("f_next")).checkpoint()
-    own = both.select(F.col("next_id").alias("doc_id"), F.col("f_next").alias("f"))
-    return both.join(own, "doc_id").select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("f")).alias("fingerprint"), as_text(F.col("f_edited")).alias("edited_fingerprint"),
-        likeness(F.col("f"), F.col("f_edited")).alias("near_edited"), likeness(F.col("f"), F.col("f_next")).alias("near_next"))
+    edited = _with_next(docs, ["text", "f"], 4 * shuffle_partitions(docs.sparkSession)).select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), "f", "next_f",
+        F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half),
+                 F.substring(F.coalesce("next_text", "text"), F.lit(1), half)).alias("edited"))
+    both = edited.withColumn("g", order_minhash(F.col("edited")))
+    return both.select(
+        "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+        as_text(F.col("f")).alias("fingerprint"), as_text(F.col("g")).alias("edited_fingerprint"),
+        likeness(F.col("f"), F.col("g")).alias("near_edited"), likeness(F.col("f"), F.coalesce("next_f", "f")).alias("near_next"))
 
 
 def fingerprint_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tidemark.sources.files import read_table
 
 
 def interleave(docs: DataFrame, shards: int = 8, seed: int = 17, key: str = "doc_id", source: str = "source",
-               slice_rows: int = 4096) -> DataFrame:
+               slice_rows: int = 1024) -> DataFrame:
     """``key, source, shard, slot`` for every row of ``docs``.
 
     Shard sizes differ by one row at most, and slots count from 0 in each
