@@ -105,27 +105,36 @@ def words_of(column: pa.Array, word: np.ndarray, lower: bool = False) -> Iterato
     ``word`` flags the bytes that words consist of.  With ``lower``, hashes
     take A-Z as a-z.
     """
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
+    for rows, data, bounds in blocks(column, BLOCK_BYTES):
+        yield _block(rows, data, bounds, word, lower)
+
+
+def blocks(column: pa.Array, size: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Runs of texts with about ``size`` bytes together: their rows, their bytes and each text's bounds there."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     i = 0
     while i < len(column):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + BLOCK_BYTES, "right")) - 1)
-        yield _block(slice(i, j), data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], word, lower)
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
+        yield slice(i, j), data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         i = j
 
 
-def _block(rows: slice, data: np.ndarray, bounds: np.ndarray, word: np.ndarray, lower: bool) -> Words:
+def word_bounds(data: np.ndarray, bounds: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts in ``data`` start and end."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = word[data]
     cut = np.zeros(len(data) + 1, bool)  # a text begins here
     cut[bounds] = True
     before = np.concatenate([[False], inside[:-1]])
     start = np.flatnonzero(inside & (~before | cut))
-    end = np.flatnonzero(before & (~inside | cut))
+    return start, np.flatnonzero(before & (~inside | cut))
+
+
+def _block(rows: slice, data: np.ndarray, bounds: np.ndarray, word: np.ndarray, lower: bool) -> Words:
+    start, end = word_bounds(data, bounds, word)
     power, inverse = _power_tables(len(data) + 1)
     total = _sums((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * power[:-1])
     hashes = _mixed((total[end] - total[start]) * inverse[start])
