@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.words import PRINTED, blocks, word_bounds
 from tidemark.sources.files import read_table
@@ -149,7 +150,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, open_sequences: int = 4096, ta
     pieces = pieces.drop("sequence_id", "offset")
     at = pieces.columns.index("length")
     order = [F.col("length").desc(), "doc_id", "piece"]
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = T.StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     return pieces.repartition(tasks, F.xxhash64("doc_id", "piece")).sortWithinPartitions(*order).mapInArrow(packed, schema)
 
 
