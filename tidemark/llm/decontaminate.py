@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.filters import HashFilter
+from tidemark.llm.rows import with_row
 from tidemark.llm.words import ALNUM, words_of
 from tidemark.sources.files import read_table
 
@@ -121,11 +122,6 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
         "_row", "doc_id", "n_words", covered(F.col("spans")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def with_row(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a hash of id and text that also names rows without an id."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-
-
 def covered(spans: F.Column) -> F.Column:
     """Number of places inside any of the sorted spans ``a..b``; 0 for NULL."""
     step = lambda s, x: F.struct(F.greatest(s["end"], x["b"]).alias("end"),
