@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.llm.filters import HashFilter
 from tidemark.llm.rows import with_row
 from tidemark.llm.words import PRINTED, Words, words_of
 from tidemark.sources.files import read_table
@@ -49,12 +50,15 @@ def _stretches(w: Words, window: int) -> tuple[np.ndarray, ...]:
     return w.owner()[starts[first]], edges[picked[first]], starts[first], starts[last] + 1
 
 
-def _edges(docs: DataFrame, window: int) -> DataFrame:
-    """``edge, around, _row, a, b``: the stretch of windows ``a..b`` that picked the edge, and the hash of its words."""
+def _edges(docs: DataFrame, window: int, wanted: HashFilter | None = None) -> DataFrame:
+    """``edge, around, _row, a, b``: the stretch of windows ``a..b`` that picked the edge, and the hash of its words.
+    With ``wanted``, only edges that pass this filter."""
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words_of(batch.column(1), PRINTED):
                 text, edge, a, b = _stretches(w, window)
+                if wanted:
+                    text, edge, a, b = (x[wanted.holds(edge)] for x in (text, edge, a, b))
                 around = w.spans(a, b - 1 + window) if len(a) else np.zeros(0, np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(edge.view(np.int64)), pa.array(around.view(np.int64)), batch.column(0).take(pa.array(w.rows.start + text)),
@@ -133,13 +137,12 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     text lose it all if it has a window.
     """
     docs = with_row(docs.drop("n_words", "n_removed"))
-    edges = _edges(docs, window)
-    repeated = edges.groupBy("edge").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("least"), F.max("around").alias("most")).filter("n > 1")
-    branches = repeated.select("edge", (F.col("least") != F.col("most")).alias("branches"))
-    met = edges.join(branches, "edge").select("_row", "edge", "a", "b", "branches").checkpoint()
+    repeated = _edges(docs, window).groupBy("edge").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("branches"))
+    repeated = repeated.filter("n > 1").select("edge", "branches").checkpoint()
+    met = _edges(docs, window, HashFilter.of(repeated, "edge")).join(repeated, "edge").select("_row", "edge", "a", "b", "branches").checkpoint()
 
     branching = met.filter("branches").groupBy("_row").agg(F.collect_list(F.struct("edge", "a", "b")).alias("branching"))
-    windows = _windows(docs.select("_row", "text").join(branching, "_row"), window)
+    windows = _windows(docs.join(branching, "_row"), window)  # all columns, so that both joins share one shuffle of the texts
     several = windows.groupBy("edge", "hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("edge", "hash")
     verified = windows.join(several, ["edge", "hash"]).select("_row", "a", (F.col("a") + 1).alias("b"))
     spans = met.filter("not branches").select("_row", "a", "b").union(verified).groupBy("_row").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
