@@ -2,7 +2,8 @@
 
 Two sets with a Jaccard index of 75% share a token (shingle) within their first
 quarter, if all sets are sorted by one order.  Rare tokens come first, so few sets
-meet.  In short sets a common passage can fill even that part.  There, frequent
+meet: counts by token class show the commonest tokens, and a first pass over the index
+itself finds tokens that recur at all.  In short sets a common passage can fill even that part.  There, frequent
 tokens count only in pairs: the part is extended by one token, and the index gets
 each pair of its frequent tokens instead of the tokens.
 
@@ -84,12 +85,15 @@ def _token_classes(docs: DataFrame, k: int) -> np.ndarray:
     return total
 
 
-def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The set and hash of every index key: two sets as alike as ``percent`` share one."""
+def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, percent: int, recurring: HashFilter | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The set and hash of every index key: two sets as alike as ``percent`` share one.
+    Tokens in ``recurring`` come last in the order."""
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     count = classes[(hashes >> np.uint64(64 - _CLASS_BITS)).astype(np.int64)]
-    order = np.lexsort((hashes, count, owner))
-    tokens, frequent = hashes[order], count[order] > 2 * classes.mean() + 50
+    late = recurring.holds(hashes) if recurring else np.zeros(len(hashes), bool)
+    often = count > 2 * classes.mean() + 50
+    order = np.lexsort((hashes, count, late, often, owner))
+    tokens, frequent = hashes[order], often[order]
     size = np.diff(first)
     slack = size - -(-size * percent // 100)  # tokens that a partner may lack
     place = np.arange(len(tokens)) - first[owner]
@@ -107,13 +111,13 @@ def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, perce
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _postings(docs: DataFrame, k: int, percent: int, classes, wanted: HashFilter | None = None) -> DataFrame:
+def _postings(docs: DataFrame, k: int, percent: int, classes, recurring: HashFilter | None = None, wanted: HashFilter | None = None) -> DataFrame:
     """``key, set_id`` of the index, or of those keys that pass the filter ``wanted``."""
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words_of(batch.column(0), PRINTED, lower=True):
                 hashes, first = shingle_sets(w, k)
-                owner, key = index_keys(hashes, first, classes.value, percent)
+                owner, key = index_keys(hashes, first, classes.value, percent, recurring)
                 if wanted:
                     kept = wanted.holds(key)
                     owner, key = owner[kept], key[kept]
@@ -182,9 +186,11 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
     spark = docs.sparkSession
     sets = _sets(docs, k).checkpoint()
     classes = spark.sparkContext.broadcast(_token_classes(docs, k))
-    shared = _postings(docs, k, percent, classes).groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).filter("least <> most")
+    recurring = HashFilter.of(_postings(docs, k, percent, classes).groupBy("key").count().filter("count > 1"), "key")
+    shared = _postings(docs, k, percent, classes, recurring).groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).filter("least <> most")
     shared = shared.select("key", "least").checkpoint()
-    met = _postings(docs, k, percent, classes, HashFilter.of(shared, "key")).join(shared, "key").select(F.col("set_id").alias("a"), F.col("least").alias("b")).filter("a <> b")
+    met = _postings(docs, k, percent, classes, recurring, HashFilter.of(shared, "key")).join(shared, "key").select(
+        F.col("set_id").alias("a"), F.col("least").alias("b")).filter("a <> b")
     group = components(met).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
 
     one = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("_row").alias("_row"), F.first("n_shingles").alias("n_shingles"))
