@@ -183,27 +183,25 @@ def test_late_changes_use_strictly_smaller_sequences(spark):
     assert got == [(3, t(30), 10), (4, t(30), 5)]
 
 
-def test_range_matching_without_broadcast_gives_the_same_counts(spark, monkeypatch):
+def test_pending_changes_are_counted_without_pairing_rows_and_windows(spark):
     from conftest import data_dir
     from tidemark.plans import replication as RP
     from tidemark.sources.files import read_table
 
     tables = data_dir("sf0.001")
-    txns, log = read_table(spark, tables, "open_txns"), read_table(spark, tables, "booking_log")
-    lag = sorted(map(tuple, RP.replication_lag_job(spark, tables).collect()))
-    rounds = sorted(map(tuple, RP.cut_over_rounds(spark, txns, log, ["booking_id"]).collect()))
-    monkeypatch.setattr(RP, "MAX_BROADCAST_ROWS", 0)
-    assert sorted(map(tuple, RP.replication_lag_job(spark, tables).collect())) == lag
-    assert sorted(map(tuple, RP.cut_over_rounds(spark, txns, log, ["booking_id"]).collect())) == rounds
+    times = [r[0] for r in read_table(spark, tables, "booking_log").filter(R.is_valid(["booking_id"])).select("change_time").collect()]
+    lag = RP.replication_lag_job(spark, tables)
+    assert "NestedLoop" not in lag._jdf.queryExecution().executedPlan().toString()
+    rows = lag.collect()
+    assert rows and all(r.pending == sum(r.watermark < x <= r.now for x in times) for r in rows)
 
 
-def test_broadcast_and_shuffle_application_agree(spark):
+def test_settled_changes_are_applied(spark):
     base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], BASE_SCHEMA)
     log = spark.createDataFrame([
         ("U", t(1), 1, 1, "a1"), ("D", t(2), 2, 2, None), ("I", t(3), 3, 4, "d"), ("U", t(4), 4, 5, "none"),
         ("D", t(5), 5, 6, None), ("I", t(6), 6, 2, "b2"), ("I", t(7), 7, 7, None), ("D", t(8), 8, 7, None),
     ], LOG_SCHEMA)
     settled = R.settle_changes(log, ["id"], ["v"])
-    a = sorted(tuple(r) for r in R.apply_settled(base, settled, ["id"], ["id", "v"]).collect())
-    b = sorted(tuple(r) for r in R.apply_settled(base, settled, ["id"], ["id", "v"], broadcast_changes=True).collect())
-    assert a == b == [(1, "a1"), (2, "b2"), (3, "c"), (4, "d")]
+    got = sorted(tuple(r) for r in R.apply_settled(base, settled, ["id"], ["id", "v"]).collect())
+    assert got == [(1, "a1"), (2, "b2"), (3, "c"), (4, "d")]

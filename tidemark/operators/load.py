@@ -22,7 +22,7 @@ from tidemark.sources.layout import SourceColumn
 # Longest LONG, LONG RAW or XMLTYPE value the load carries, in bytes.
 MAX_LONG = 32767
 
-_DATE_PATTERN = r"^(-?\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_DATE_PATTERN = r"^(-?\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def scan_table(df: DataFrame, columns: Sequence[SourceColumn]) -> DataFrame:

@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.instants import instant
 from tidemark.operators.scan import max_before, previous_in_key
 
 OPS = ("I", "U", "D")
@@ -32,10 +33,6 @@ OPS = ("I", "U", "D")
 LOG_META = ("op", "change_time", "change_seq")
 
 
-def _ts(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
-
-
 def op_rank(op: Column) -> Column:
     """Order of operations that share change_time and change_seq: deletes
     first, so a key moved by one statement is freed before it is taken again."""
@@ -72,7 +69,7 @@ def change_window(log: DataFrame, from_ts, to_ts, time_col: str = "change_time")
     The bounds are literals, so the filter reaches the Parquet scan.
     """
     t = F.col(time_col)
-    return log.filter((t > _ts(from_ts)) & (t <= _ts(to_ts)))
+    return log.filter((t > instant(from_ts)) & (t <= instant(to_ts)))
 
 
 def settle_changes(changes: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
@@ -107,13 +104,10 @@ def merge_settled(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def apply_settled(base: DataFrame | None, settled: DataFrame, keys: Sequence[str],
-                  columns: Sequence[str], broadcast_changes: bool = False) -> DataFrame:
+                  columns: Sequence[str]) -> DataFrame:
     """The table after applying settled changes to ``base`` (or to an empty table).
 
-    By default one full outer join by key.  With ``broadcast_changes`` (for
-    a settled set whose size the caller has checked) the changes are
-    broadcast instead: the base is read twice (all columns, then only the
-    key) but never shuffled, and only keys new to the base are added.
+    One full outer join by key.
     """
     payload = [c for c in columns if c not in keys]
     if base is None:
@@ -121,17 +115,6 @@ def apply_settled(base: DataFrame | None, settled: DataFrame, keys: Sequence[str
         return live.select(*[F.col(k) for k in keys], *[F.col("_last_row")[c].alias(c) for c in payload]) \
             .select(*columns)
     changed = F.col("_last_row").isNotNull()
-    if broadcast_changes:
-        small = F.broadcast(settled)
-        kept = base.select(*columns).join(small, list(keys), "left").filter(
-            F.coalesce(F.col("_last_id") == "I", F.col("_last_id").isNull()))
-        updated = kept.select(*[F.col(k) for k in keys],
-                              *[F.when(changed, F.col("_last_row")[c]).otherwise(F.col(c)).alias(c)
-                                for c in payload])
-        in_base = base.select(*keys).join(F.broadcast(settled.select(*keys)), list(keys), "left_semi")
-        new = settled.filter(F.col("_last_id") == "I").join(F.broadcast(in_base), list(keys), "left_anti") \
-            .select(*[F.col(k) for k in keys], *[F.col("_last_row")[c].alias(c) for c in payload])
-        return updated.unionByName(new).select(*columns)
     joined = base.select(*columns).withColumn("_in_base", F.lit(True)).join(settled, list(keys), "full")
     alive = F.when(F.col("_last_id").isNotNull(), F.col("_last_id") == "I").otherwise(
         F.col("_in_base").isNotNull()

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.instants import instant
+
 # Transaction start times as the source reports them: MM/DD/YY HH24:MI:SS.
-START_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+START_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def one_second() -> Column:
@@ -43,7 +45,7 @@ def _watermark(oldest: Column, now: Column) -> Column:
 
 def safe_watermark(open_txns: DataFrame, now) -> DataFrame:
     """One row (now, open_count, watermark) for the observation at ``now``."""
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = instant(now)
     parsed = open_txns.filter(F.col("observed_at") == now_col).select(
         parse_start_time(F.col("start_time")).alias("start")
     )

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tidemark.functions.instants import instant
 from tidemark.operators import replicate as R
 from tidemark.operators.scan import count_at_or_before
 from tidemark.operators.translate import sync_sequences
 from tidemark.operators.watermark import safe_watermark, watermarks
-from tidemark.plans.store import PART_SEP, Manifest, ReplicaStore
+from tidemark.plans.store import BUCKETS, CONFLICTS, PART_SEP, Manifest, ReplicaStore
 from tidemark.session import new_run_dir, shuffle_partitions
 from tidemark.sources.files import read_table
 
@@ -33,11 +34,6 @@ DEFAULT_REPLAY_END = datetime(2026, 3, 15)
 BOOKING_KEYS = ("booking_id",)
 # Key-hash buckets of the published bookings table.
 BOOKING_BUCKETS = 8
-# Largest side broadcast to match log rows with windows by range.
-MAX_BROADCAST_ROWS = 100_000
-# Most changed keys of one window that a catch-up broadcasts, so that the
-# target table is rewritten without being shuffled.
-MAX_BROADCAST_CHANGES = 200_000
 
 
 @dataclass
@@ -51,7 +47,8 @@ class ReplicatedTable:
     migrate: bool = True
     # Key-hash buckets of the published table (0: one folder per version).
     # A catch-up rewrites only the buckets its window touches, so choose
-    # about one bucket per GiB of table.
+    # about one bucket per GiB of table.  The first catch-up records the number,
+    # and later ones keep to it.
     buckets: int = 0
 
 
@@ -93,50 +90,56 @@ def catch_up(spark: SparkSession, store: ReplicaStore, tables: list[ReplicatedTa
     version = (current.version + 1) if current else 1
     chunks = shuffle_partitions(spark)
 
+    noted: dict[str, str] = {}  # what this run adds to the manifest's state
+
     def one(t: ReplicatedTable) -> tuple[str, str | None, dict, str | None]:
         if t.buckets:
             return bucketed(t)
         has_version = current is not None and t.name in current.tables
         base = spark.read.parquet(current.tables[t.name]) if has_version else t.base
+        window = R.change_window(t.log, from_ts, to_ts)
         if has_version and not _window_has_changes(t.log, t.keys, from_ts, to_ts):
+            report(t, base, window)
             return t.name, current.tables[t.name], {}, None
-        window = R.change_window(t.log, from_ts, to_ts)
-        settled, few = settle(t, window, base.columns)
+        settled = settle(t, window, base.columns)
         path = store.new_path("tables", t.name, version)
-        R.apply_settled(base, settled, t.keys, base.columns, broadcast_changes=few).write.parquet(path)
+        R.apply_settled(base, settled, t.keys, base.columns).write.parquet(path)
         report(t, base, window)
         return t.name, path, {}, None
 
-    def settle(t: ReplicatedTable, window: DataFrame, columns) -> tuple[DataFrame, bool]:
+    def settle(t: ReplicatedTable, window: DataFrame, columns) -> DataFrame:
         payload = [c for c in columns if c not in t.keys]
         state_path = store.new_path("state", t.name, version)
         R.settle_changes(window, t.keys, payload).write.parquet(state_path)
-        settled = spark.read.parquet(state_path)
-        return settled, settled.count() <= MAX_BROADCAST_CHANGES
+        return spark.read.parquet(state_path)
 
     def report(t: ReplicatedTable, base: DataFrame, window: DataFrame) -> None:
         if report_conflicts:
-            (R.replay_conflicts(base, window, t.keys, chunks=chunks)
-             .write.parquet(store.new_path("conflicts", t.name, version)))
+            path = store.new_path("conflicts", t.name, version)
+            R.replay_conflicts(base, window, t.keys, chunks=chunks).write.parquet(path)
+            noted[CONFLICTS + t.name] = path
 
     def bucketed(t: ReplicatedTable) -> tuple[str, None, dict, str]:
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in t.keys]), F.lit(t.buckets)).cast("int")
+        buckets = current.bucket_count(t.name, t.buckets) if current else t.buckets
+        noted[BUCKETS + t.name] = str(buckets)
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in t.keys]), F.lit(buckets)).cast("int")
         columns = t.base.columns
         schema = t.base.schema.json()
         first = current is None or t.name not in current.schemas
         window = R.change_window(t.log, from_ts, to_ts)
-        settled, few = settle(t, window, columns)
+        settled = settle(t, window, columns)
         if first:
-            touched = set(range(t.buckets))
+            touched = set(range(buckets))
             base = t.base
         else:
             touched = {r[0] for r in settled.select(bucket.alias("b")).distinct().collect()}
             if not touched:
+                report(t, store.read(t.name, current, touched), window)
                 return t.name, None, current.buckets_of(t.name), schema
             base = store.read(t.name, current, touched)
         path = store.new_path("tables", t.name, version)
-        (R.apply_settled(base, settled, t.keys, columns, broadcast_changes=few)
-         .withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(path))
+        (R.apply_settled(base, settled, t.keys, columns)
+         .withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path))
         with_bucket = StructType([*t.base.schema.fields, StructField("_bucket", IntegerType())])
         written = {int(f.split("_bucket=")[1].split("/")[0])
                    for f in spark.read.schema(with_bucket).parquet(path).inputFiles() if "_bucket=" in f}
@@ -158,7 +161,7 @@ def catch_up(spark: SparkSession, store: ReplicaStore, tables: list[ReplicatedTa
         parts_now = {k: v for k, v in parts_now.items() if not k.startswith(name + PART_SEP)}
         parts_now.update({f"{name}{PART_SEP}{b}": p for b, p in folders.items()})
         schemas_now[name] = schema
-    state = dict(current.state) if current else {}
+    state = (dict(current.state) if current else {}) | noted
     if sequences is not None:
         path = store.new_path("sequences", "all", version)
         sync_sequences(*sequences).write.parquet(path)
@@ -245,12 +248,12 @@ def cut_over_rounds(spark: SparkSession, open_txns: DataFrame, log: DataFrame, k
     w = Window.orderBy("now").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = marks.select(
         F.row_number().over(Window.orderBy("now")).cast("int").alias("round"),
-        F.greatest(F.max("watermark").over(w), F.lit(first_start).cast("timestamp_ntz")).alias("window_end"),
+        F.greatest(F.max("watermark").over(w), instant(first_start)).alias("window_end"),
     )
     rounds = ends.select(
         "round",
         F.coalesce(F.lag("window_end").over(Window.orderBy("round")),
-                   F.lit(first_start).cast("timestamp_ntz")).alias("window_start"),
+                   instant(first_start)).alias("window_start"),
         "window_end",
     )
     distinct_changes = log.filter(R.is_valid(keys)).distinct().select("change_time")
@@ -283,16 +286,8 @@ def pending_changes(log_times: DataFrame, windows: DataFrame, keys, lo: str, hi:
                     chunks: int) -> DataFrame:
     """``windows`` with ``out`` = log rows with ``lo < change_time <= hi``.
 
-    Few windows (observations are few by nature) are broadcast and matched
-    by range; past ``MAX_BROADCAST_ROWS`` the count is taken from running
-    totals instead, which never pairs rows with windows.
+    Counted from running totals, which never pair rows with windows.
     """
-    if windows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
-        matched = log_times.join(
-            F.broadcast(windows.select(*keys, lo, hi)),
-            (F.col("change_time") > F.col(lo)) & (F.col("change_time") <= F.col(hi)),
-        ).groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-        return windows.join(matched, list(keys), "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
     upper = count_at_or_before(log_times, "change_time", windows, keys, hi, "_upto_hi", chunks)
     both = count_at_or_before(log_times, "change_time", upper, keys, lo, "_upto_lo", chunks)
     return both.withColumn(out, F.greatest(F.col("_upto_hi") - F.col("_upto_lo"), F.lit(0))) \

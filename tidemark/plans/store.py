@@ -27,6 +27,8 @@ MANIFEST_SCHEMA = (
 )
 # Separates a table name from a bucket number in the ``parts`` map.
 PART_SEP = "#"
+# Before a table name in ``state``: the number of its buckets, or its conflict report.
+BUCKETS, CONFLICTS = "buckets:", "conflicts:"
 
 
 @dataclass
@@ -42,6 +44,10 @@ class Manifest:
     parts: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
 
+    def bucket_count(self, name: str, default: int) -> int:
+        """The number of buckets that ``name`` was first published with."""
+        return int(self.state.get(BUCKETS + name, default))
+
     def buckets_of(self, name: str) -> dict[int, str]:
         prefix = name + PART_SEP
         return {int(k[len(prefix):]): v for k, v in self.parts.items() if k.startswith(prefix)}
@@ -87,12 +93,16 @@ class ReplicaStore:
         return f"{self.root}/{kind}/{name}/v{version:09d}-{uuid.uuid4().hex[:8]}"
 
     def publish(self, m: Manifest) -> Manifest:
+        """Make ``m`` the latest state.
+
+        Every attempt has a folder of its own, and one that stopped half-way
+        holds no rows, so it neither counts nor stands in the way of the next.
+        """
         row = [(m.version, m.batch_id, m.window_start, m.window_end, m.tables, m.state, m.parts, m.schemas)]
         (
             self.spark.createDataFrame(row, MANIFEST_SCHEMA)
             .coalesce(1)
-            .write.mode("errorifexists")
-            .parquet(f"{self.root}/_manifests/{m.version:09d}")
+            .write.parquet(f"{self.root}/_manifests/{m.version:09d}-{uuid.uuid4().hex[:8]}")
         )
         self._published = m
         return m

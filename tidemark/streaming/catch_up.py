@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tidemark.functions.instants import instant
 from tidemark.operators import replicate as R
-from tidemark.plans.store import PART_SEP, Manifest, ReplicaStore
+from tidemark.plans.store import BUCKETS, PART_SEP, Manifest, ReplicaStore
 
 
 class CatchUpBatch:
@@ -40,10 +41,9 @@ class CatchUpBatch:
     """
 
     def __init__(self, store: ReplicaStore, name: str, base: DataFrame, keys: Sequence[str],
-                 watermark: Callable[[], datetime], first_start: datetime, broadcast_limit: int = 200_000,
+                 watermark: Callable[[], datetime], first_start: datetime,
                  buckets: int = 0):
         self.store = store
-        self.broadcast_limit = broadcast_limit
         self.name = name
         self.base = base
         self.keys = list(keys)
@@ -56,7 +56,9 @@ class CatchUpBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = self.store.latest()
-        if current is not None and current.batch_id >= batch_id:
+        # Batch ids count within one stream; one with a new checkpoint starts again from 0.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        if current is not None and current.batch_id >= batch_id and current.state.get("stream", stream) == stream:
             return
         start = current.window_end if current else self.first_start
         end = max(self.watermark(), start)
@@ -64,9 +66,9 @@ class CatchUpBatch:
         if current is not None and "held" in current.state:
             candidates = candidates.unionByName(spark.read.parquet(current.state["held"]))
         t = F.col("change_time")
-        ready = candidates.filter((t > F.lit(self.first_start).cast("timestamp_ntz"))
-                                  & (t <= F.lit(end).cast("timestamp_ntz")))
-        later = candidates.filter(t > F.lit(end).cast("timestamp_ntz"))
+        ready = candidates.filter((t > instant(self.first_start))
+                                  & (t <= instant(end)))
+        later = candidates.filter(t > instant(end))
 
         payload = [c for c in self.columns if c not in self.keys]
         version = (current.version + 1) if current else 1
@@ -77,6 +79,7 @@ class CatchUpBatch:
             manifest = self._bucketed(spark, current, settled, version, start, end, held_path, batch_id)
         else:
             manifest = self._whole(spark, current, settled, version, start, end, held_path, batch_id)
+        manifest.state["stream"] = stream
         self.store.publish(manifest)
 
     def _whole(self, spark, current, settled, version, start, end, held_path, batch_id) -> Manifest:
@@ -86,33 +89,32 @@ class CatchUpBatch:
         settled.write.parquet(settled_path)
         target_path = self.store.new_path("tables", self.name, version)
         state = spark.read.parquet(settled_path)
-        few = state.count() <= self.broadcast_limit
-        R.apply_settled(self.base, state, self.keys, self.columns, broadcast_changes=few) \
+        R.apply_settled(self.base, state, self.keys, self.columns) \
             .write.parquet(target_path)
         tables = dict(current.tables) if current else {}
         tables[self.name] = target_path
         return Manifest(version, start, end, tables, {"settled": settled_path, "held": held_path}, batch_id)
 
     def _bucketed(self, spark, current, settled, version, start, end, held_path, batch_id) -> Manifest:
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        buckets = current.bucket_count(self.name, self.buckets) if current else self.buckets
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(buckets)).cast("int")
         state_name = f"{self.name}{STATE_SUFFIX}"
         new_path = self.store.new_path("batch", self.name, version)
         settled.write.parquet(new_path)
         fresh = spark.read.parquet(new_path)
         first = current is None or self.name not in current.schemas
-        touched = set(range(self.buckets)) if first else \
+        touched = set(range(buckets)) if first else \
             {r[0] for r in fresh.select(bucket.alias("b")).distinct().collect()}
         merged = fresh
         if not first and touched:
             merged = R.merge_settled(self.store.read(state_name, current, touched), fresh, self.keys)
         state_path = self.store.new_path("state", self.name, version)
-        merged.withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(state_path)
+        merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(state_path)
         state = spark.read.parquet(state_path).drop("_bucket")
         target = self.base if first else self.store.read(self.name, current, touched)
-        few = state.count() <= self.broadcast_limit
         target_path = self.store.new_path("tables", self.name, version)
-        (R.apply_settled(target, state, self.keys, self.columns, broadcast_changes=few)
-         .withColumn("_bucket", bucket).write.partitionBy("_bucket").parquet(target_path))
+        (R.apply_settled(target, state, self.keys, self.columns)
+         .withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(target_path))
 
         parts = dict(current.parts) if current else {}
         schemas = dict(current.schemas) if current else {}
@@ -124,7 +126,7 @@ class CatchUpBatch:
             parts.update({f"{name}{PART_SEP}{b}": f"{path}/_bucket={b}" for b in written})
             schemas[name] = schema.json()
         tables = dict(current.tables) if current else {}
-        return Manifest(version, start, end, tables, {"held": held_path}, batch_id, parts=parts, schemas=schemas)
+        return Manifest(version, start, end, tables, {"held": held_path, BUCKETS + self.name: str(buckets)}, batch_id, parts=parts, schemas=schemas)
 
 
 # Name suffix of the settled state kept beside a bucketed table in the manifest.
