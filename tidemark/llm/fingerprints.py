@@ -37,12 +37,13 @@ def _search(length: Column, holds: Callable[[Column], Column]) -> Column:
     return F.aggregate(steps, F.lit(0), lambda n, s: F.when((n + s <= length) & holds(n + s), n + s).otherwise(n))
 
 
-def order_minhash(text: Column, k: int = 2, chosen: int = 2, size: int = 64) -> Column:
+def order_minhash(text: Column | str, k: int = 2, chosen: int = 2, size: int = 64) -> Column:
     """The fingerprint of ``text``: ``size`` integers below 65,536.
 
     ``chosen`` k-mers make up each component.  Equal texts have equal
     fingerprints.  NULL counts as the empty text; texts without words share one fingerprint.
     """
+    text = F.col(text) if isinstance(text, str) else text
     words = F.filter(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), lambda w: w != "")
     place = (1 << _PLACE) - 1
 
