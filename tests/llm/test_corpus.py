@@ -110,8 +110,16 @@ def test_index_keys_meet_for_all_alike_sets():
         sets = [np.unique(base), np.unique(other)]
         if 100 * len(np.intersect1d(*sets)) < 75 * len(np.union1d(*sets)) or len(sets[0]) < 2:
             continue
-        owner, key = near_duplicates.index_keys(np.concatenate(sets), np.array([0, len(sets[0]), len(sets[0]) + len(sets[1])]), classes, 75)
-        assert set(key[owner == 0]) & set(key[owner == 1]) or not lost
+        sets.sort(key=len)
+        owner, key, early = near_duplicates.index_keys(np.concatenate(sets), np.array([0, len(sets[0]), len(sets[0]) + len(sets[1])]), classes, 75)
+        assert set(key[(owner == 0) & early]) & set(key[owner == 1]) or not lost
+
+
+def test_alike_sets_are_of_neighbouring_size_classes():
+    sizes = np.arange(1, 5000)
+    found = near_duplicates.size_classes(sizes, 75)
+    largest = found[np.minimum(sizes * 100 // 75, len(sizes)) - 1]
+    assert (largest - found <= 1).all() and (np.diff(found) >= 0).all()
 
 
 def test_line_quality_learns_and_takes_odd_rows(spark, docs, empty):

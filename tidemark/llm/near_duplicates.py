@@ -8,8 +8,12 @@ tokens count only in pairs: the part is extended by one token, and the index get
 each pair of its frequent tokens instead of the tokens.
 
 Copies are one set.  Sets that meet form candidate groups through connected
-components, never as listed pairs.  Each group is verified in tiles of bounded size,
-and a tile passes on only as many links as connect its sets.
+components, never as listed pairs.  Two filters keep unlike sets from chaining into
+large groups: the smaller of two alike sets has their first common token especially
+early, and alike sets are of one size class or of neighbouring ones.  So each size
+class has groups of its own, with the sets of the class below as guests.  Each group is
+verified in tiles of bounded size, and a tile passes on only as many links as connect
+its sets.
 """
 
 from __future__ import annotations
@@ -25,12 +29,13 @@ from tidemark.llm.components import components
 from tidemark.llm.filters import HashFilter
 from tidemark.llm.rows import with_row
 from tidemark.llm.words import PRINTED, Words, words_of
+from tidemark.session import shared_root
 from tidemark.sources.files import read_table
 
 _CLASS_BITS = 17
 #: Sets up to this size index pairs of frequent tokens.
 _SHORT = 64
-_TILE_SETS, _TILE_TOKENS = 512, 1 << 21
+_TILE_SETS, _TILE_TOKENS = 4096, 1 << 21
 
 
 def shingle_sets(w: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,18 +60,27 @@ def _set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return (total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
-def _sets(docs: DataFrame, k: int) -> DataFrame:
-    """``_row, doc_id, n_shingles, set_id`` of every document."""
+def size_classes(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Classes of set sizes; sets as alike as ``percent`` are at most one class apart."""
+    starts = [1]
+    while starts[-1] <= sizes.max(initial=0):
+        starts.append(starts[-1] * 100 // percent + 1)
+    return np.searchsorted(starts, sizes, "right").astype(np.int32)
+
+
+def _sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``_row, doc_id, n_shingles, set_id, size_class`` of every document."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, ids = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             for w in words_of(batch.column(2), PRINTED, lower=True):
                 hashes, first = shingle_sets(w, k)
                 n[w.rows], ids[w.rows] = np.diff(first), _set_ids(hashes, first)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n), pa.array(ids)], names=["_row", "doc_id", "n_shingles", "set_id"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(n), pa.array(ids), pa.array(size_classes(n, percent))],
+                                             names=["_row", "doc_id", "n_shingles", "set_id", "size_class"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("_row", "doc_id", "text").mapInArrow(sets, f"_row long, doc_id {kind}, n_shingles long, set_id long")
+    return docs.select("_row", "doc_id", "text").mapInArrow(sets, f"_row long, doc_id {kind}, n_shingles long, set_id long, size_class int")
 
 
 def _token_classes(docs: DataFrame, k: int) -> np.ndarray:
@@ -85,8 +99,10 @@ def _token_classes(docs: DataFrame, k: int) -> np.ndarray:
     return total
 
 
-def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, percent: int, recurring: HashFilter | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The set and hash of every index key: two sets as alike as ``percent`` share one.
+def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, percent: int, recurring: HashFilter | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The set and hash of every index key, and whether it is early in its set.
+
+    Two sets as alike as ``percent`` share a key that is early in the smaller one.
     Tokens in ``recurring`` come last in the order."""
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     count = classes[(hashes >> np.uint64(64 - _CLASS_BITS)).astype(np.int64)]
@@ -96,10 +112,11 @@ def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, perce
     tokens, frequent = hashes[order], often[order]
     size = np.diff(first)
     slack = size - -(-size * percent // 100)  # tokens that a partner may lack
+    lead = size - -(-2 * size * percent // (100 + percent))  # tokens that a partner of the same size or more may lack
     place = np.arange(len(tokens)) - first[owner]
     # a set of one token only matches its copies
     single = (place <= slack[owner]) & (size[owner] > 1) & ((size[owner] > _SHORT) | ~frequent)
-    owners, keys = [owner[single]], [tokens[single]]
+    owners, keys, early = [owner[single]], [tokens[single]], [(place <= lead[owner])[single]]
     for i in np.flatnonzero((size > 1) & (size * percent <= 100 * _SHORT)):
         part = slice(first[i], first[i + 1])
         rare = int((~frequent[part]).sum())
@@ -108,26 +125,48 @@ def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, perce
             a, b = np.triu_indices(len(pairable), 1)
             keys.append((pairable[a] * np.uint64(3) + pairable[b]) * np.uint64(0x9E3779B97F4A7C15))
             owners.append(np.full(len(a), i))
-    return np.concatenate(owners), np.concatenate(keys)
+            early.append(np.ones(len(a), bool))
+    return np.concatenate(owners), np.concatenate(keys), np.concatenate(early)
 
 
 def _postings(docs: DataFrame, k: int, percent: int, classes, recurring: HashFilter | None = None, wanted: HashFilter | None = None) -> DataFrame:
-    """``key, set_id`` of the index, or of those keys that pass the filter ``wanted``."""
+    """``key, set_id, size_class, early`` of the index, or of those keys that pass the filter ``wanted``."""
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words_of(batch.column(0), PRINTED, lower=True):
                 hashes, first = shingle_sets(w, k)
-                owner, key = index_keys(hashes, first, classes.value, percent, recurring)
+                owner, key, early = index_keys(hashes, first, classes.value, percent, recurring)
                 if wanted:
                     kept = wanted.holds(key)
-                    owner, key = owner[kept], key[kept]
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(_set_ids(hashes, first)[owner])], names=["key", "set_id"])
+                    owner, key, early = owner[kept], key[kept], early[kept]
+                columns = key.view(np.int64), _set_ids(hashes, first)[owner], size_classes(np.diff(first), percent)[owner], early
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "set_id", "size_class", "early"])
+
+    return docs.select("text").mapInArrow(postings, "key long, set_id long, size_class int, early boolean")
 
-    return docs.select("text").mapInArrow(postings, "key long, set_id long")
+
+def _by_class(sets: DataFrame) -> DataFrame:
+    """Each set once as ``native`` of its size class and once as a guest of the next, as ``node``."""
+    both = sets.select("*", F.explode(F.array("size_class", F.col("size_class") + 1)).alias("layer"))
+    return both.withColumn("native", F.expr("size_class = layer")).withColumn("node", F.xxhash64("set_id", "layer"))
+
+
+def _candidates(docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """``node, group``: sets that may be alike share a group in the size class of the larger one."""
+    spark = docs.sparkSession
+    classes = spark.sparkContext.broadcast(_token_classes(docs, k))
+    recurring = HashFilter.of(_postings(docs, k, percent, classes).groupBy("key").count().filter("count > 1"), "key")
+    shared = _postings(docs, k, percent, classes, recurring).groupBy("key").agg(
+        F.min("set_id").alias("least"), F.max("set_id").alias("most"), F.bool_or("early").alias("early")).filter("early and least <> most")
+    postings = _by_class(_postings(docs, k, percent, classes, recurring, HashFilter.of(shared, "key")).checkpoint())
+    hubs = postings.groupBy("key", "layer").agg(F.min(F.when(F.col("early"), F.col("node"))).alias("hub"), F.bool_or("native").alias("any_native"))
+    met = postings.join(hubs.filter("any_native and hub is not null"), ["key", "layer"]).filter("node <> hub")
+    return components(met, "node", "hub").withColumnRenamed("component", "group")
 
 
-def _connected(a: np.ndarray, tokens: np.ndarray, first: np.ndarray, side: np.ndarray | None, percent: int) -> Iterator[tuple[int, int]]:
-    """Links between alike sets, as many as connect them.  With ``side``, only sets of unlike sides are compared."""
+def _connected(a: np.ndarray, tokens: np.ndarray, first: np.ndarray, native: np.ndarray, side: np.ndarray | None, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between alike sets, as many as connect them; guests meet in a group of their own class.
+    With ``side``, only sets of unlike sides are compared."""
     _, token = np.unique(tokens, return_inverse=True)
     owner = np.repeat(np.arange(len(a)), np.diff(first))
     order = np.argsort(token, kind="stable")
@@ -140,6 +179,7 @@ def _connected(a: np.ndarray, tokens: np.ndarray, first: np.ndarray, side: np.nd
             continue
         common = np.bincount(np.concatenate([held[start[t] : start[t + 1]] for t in own]), minlength=len(a))[:i]
         alike = 100 * common >= percent * (size[:i] + size[i] - common)
+        alike &= native[:i] | native[i]
         if side is not None:
             alike &= side[:i] != side[i]
         for j in np.flatnonzero(alike & (root[:i] != root[i])):
@@ -149,7 +189,13 @@ def _connected(a: np.ndarray, tokens: np.ndarray, first: np.ndarray, side: np.nd
 
 
 def _links(docs: DataFrame, members: DataFrame, k: int, percent: int) -> DataFrame:
-    """``a, b``: alike sets within candidate groups; ``members`` has one row for each set."""
+    """``a, b``: alike sets within candidate groups; ``members`` has one row for each set and group."""
+    listed = HashFilter.of(members, "_row")
+
+    def of_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(listed.holds(batch.column(0).to_numpy().view(np.uint64))))
+
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words_of(batch.column("text"), PRINTED, lower=True):
@@ -163,15 +209,15 @@ def _links(docs: DataFrame, members: DataFrame, k: int, percent: int) -> DataFra
         column = tile["tokens"].combine_chunks()
         first = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
         parts = tile["part"].to_numpy()
-        pairs = list(_connected(tile["set_id"].to_numpy(), column.flatten().to_numpy(), first, parts if parts.min() != parts.max() else None, percent))
+        pairs = list(_connected(tile["set_id"].to_numpy(), column.flatten().to_numpy(), first, tile["native"].to_numpy(), parts if parts.min() != parts.max() else None, percent))
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
-    carried = ["set_id", "group", "part", "parts"]
-    sets = docs.select("_row", "text").join(members, "_row").select("text", *carried).mapInArrow(
-        tokens, "set_id long, group long, part long, parts long, tokens array<long>")
+    carried = ["set_id", "native", "group", "part", "parts"]
+    sets = docs.select("_row", "text").mapInArrow(of_members, "_row long, text string").join(members, "_row").select("text", *carried).mapInArrow(
+        tokens, "set_id long, native boolean, group long, part long, parts long, tokens array<long>")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     tiles = sets.select("*", other.alias("other")).select(
-        "set_id", "part", "tokens", F.struct("group", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).alias("tile"))
+        "set_id", "native", "part", "tokens", F.struct("group", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).alias("tile"))
     return tiles.groupBy("tile").applyInArrow(verified, "a long, b long")
 
 
@@ -183,21 +229,15 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
     to.  A NULL text, or one without words, is linked with nothing.
     """
     docs = with_row(docs)
-    spark = docs.sparkSession
-    sets = _sets(docs, k).checkpoint()
-    classes = spark.sparkContext.broadcast(_token_classes(docs, k))
-    recurring = HashFilter.of(_postings(docs, k, percent, classes).groupBy("key").count().filter("count > 1"), "key")
-    shared = _postings(docs, k, percent, classes, recurring).groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).filter("least <> most")
-    shared = shared.select("key", "least").checkpoint()
-    met = _postings(docs, k, percent, classes, recurring, HashFilter.of(shared, "key")).join(shared, "key").select(
-        F.col("set_id").alias("a"), F.col("least").alias("b")).filter("a <> b")
-    group = components(met).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
-
-    one = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("_row").alias("_row"), F.first("n_shingles").alias("n_shingles"))
-    members = group.join(one, "set_id")
+    shared_root(docs.sparkSession)
+    sets = _sets(docs, k, percent).checkpoint()
+    one = sets.filter("n_shingles > 0").groupBy("set_id").agg(
+        F.min("_row").alias("_row"), F.first("n_shingles").alias("n_shingles"), F.first("size_class").alias("size_class"))
+    members = _by_class(one).join(_candidates(docs, k, percent), "node")
     parts = members.groupBy("group").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / _TILE_SETS), F.ceil(F.sum("n_shingles") / _TILE_TOKENS)).cast("long").alias("parts"))
-    members = members.join(parts, "group").select("_row", "set_id", "group", "parts", F.pmod(F.xxhash64("set_id"), "parts").alias("part"))
+    members = members.join(parts, "group").select(
+        "_row", "set_id", "native", "group", "parts", F.pmod(F.xxhash64("set_id"), "parts").alias("part")).checkpoint()
     linked = components(_links(docs, members, k, percent)).select(F.col("node").alias("set_id"), "component")
 
     named = sets.join(linked, "set_id", "left").withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
