@@ -41,13 +41,14 @@ _TILE_SETS, _TILE_TOKENS = 4096, 1 << 21
 def shingle_sets(w: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, by text and hash, and where each text's begin.
     A text of fewer than ``k`` words is one shingle."""
-    at, hashes = w.runs(k)
     size = np.diff(w.first)
-    short = np.flatnonzero((size > 0) & (size < k))
-    owner = np.concatenate([w.owner()[at], short])
-    hashes = np.concatenate([hashes, w.spans(w.first[short], w.first[short + 1])])
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
+    count = np.where(size < k, np.minimum(size, 1), size - k + 1)
+    first = np.concatenate([[0], np.cumsum(count)])
+    owner = np.repeat(np.arange(len(size)), count)
+    start = w.first[owner] + np.arange(len(owner)) - first[owner]
+    hashes = w.spans(start, np.minimum(start + k, w.first[owner + 1]))
+    for i in np.flatnonzero(count > 1):
+        hashes[first[i] : first[i + 1]].sort()
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
     return hashes[new], np.searchsorted(owner[new], np.arange(len(w.first)))
@@ -108,7 +109,12 @@ def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, perce
     count = classes[(hashes >> np.uint64(64 - _CLASS_BITS)).astype(np.int64)]
     late = recurring.holds(hashes) if recurring else np.zeros(len(hashes), bool)
     often = count > 2 * classes.mean() + 50
-    order = np.lexsort((hashes, count, late, often, owner))
+    rank = (often.astype(np.uint64) << np.uint64(63)) | (late.astype(np.uint64) << np.uint64(62))
+    rank |= np.minimum(count, (1 << 20) - 1).astype(np.uint64) << np.uint64(42) | hashes & np.uint64((1 << 42) - 1)
+    order = np.arange(len(hashes))
+    for i, j in zip(first[:-1], first[1:]):
+        if j - i > 1:
+            order[i:j] = i + np.argsort(rank[i:j])
     tokens, frequent = hashes[order], often[order]
     size = np.diff(first)
     slack = size - -(-size * percent // 100)  # tokens that a partner may lack
