@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tidemark.operators import audit as A
 from tidemark.operators import checks as C
 from tidemark.operators import load as L
@@ -155,3 +156,20 @@ def test_number_with_negative_scale_takes_whole_multiples_only(spark):
     d = spark.createDataFrame([("a", "12300"), ("b", "12345"), ("c", "123400")], "rid string, n string")
     got = {r.rid: (r.n, r.reject_reason) for r in L.conform_types(d, "rid", col).collect()}
     assert got == {"a": (Decimal("12300"), None), "b": (None, "N"), "c": (None, "N")}
+
+
+def test_a_missing_export_is_logged_and_the_others_load(spark, scratch_dir):
+    from tidemark.plans.load import load_tables
+    from tidemark.sources.layout import SourceTable
+
+    spark.range(3).write.parquet(f"{scratch_dir}/rooms.parquet")
+    plan = [SourceTable("CRM", "GONE", "gone", None), SourceTable("CRM", "ROOMS", "rooms", None)]
+    log = {r.object_name: (r.failed, r.rows_loaded) for r in load_tables(spark, scratch_dir, plan, f"{scratch_dir}/target").collect()}
+    assert log == {"gone": (True, None), "rooms": (False, 3)}
+    assert spark.read.parquet(f"{scratch_dir}/target/crm/rooms").count() == 3
+
+
+def test_cost_report_keeps_the_type_of_source_ids(spark):
+    from tidemark.plans.estate import cost_report_job
+
+    assert dict(cost_report_job(spark, data_dir("sf0.001")).dtypes)["source_id"] == "bigint"

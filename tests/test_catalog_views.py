@@ -52,27 +52,17 @@ def test_table_and_column_grants(spark):
 
 def test_index_expressions_leave_out_constraint_lob_and_view_indexes(spark):
     s = snapshot(spark)
-    idx = spark.createDataFrame([
-        (1, "APP", "T_PK_IDX", "APP", "T", "UNIQUE", "NORMAL", "NO"),
-        (1, "APP", "T_IDX", "APP", "T", "NONUNIQUE", "FUNCTION-BASED NORMAL", None),
-        (1, "APP", "T_LOB", "APP", "T", "UNIQUE", "LOB", "NO"),
-        (1, "APP", "MV_IDX", "APP", "MV", "NONUNIQUE", "NORMAL", "NO"),
-    ], "source_id long, owner string, index_name string, table_owner string, table_name string, "
-       "uniqueness string, index_type string, dropped string")
-    cols = spark.createDataFrame([
-        (1, "APP", "T_PK_IDX", "APP", "T", "ID", 1, "ASC"),
-        (1, "APP", "T_IDX", "APP", "T", "BF", 1, "ASC"),
-        (1, "APP", "T_IDX", "APP", "T", "SYS_NC1$", 2, "DESC"),
-        (1, "APP", "T_IDX", "APP", "T", "SYS_NC2$", 3, "ASC"),
-        (1, "APP", "MV_IDX", "APP", "MV", "X", 1, "ASC"),
-    ], "source_id long, index_owner string, index_name string, table_owner string, table_name string, "
-       "column_name string, column_position int, descend string")
-    exprs = spark.createDataFrame([
-        (1, "APP", "T_IDX", "APP", "T", 2, '"BD"'),
-        (1, "APP", "T_IDX", "APP", "T", 3, "EXTRACT(DAY FROM \"D\")"),
-    ], "source_id long, index_owner string, index_name string, table_owner string, table_name string, "
-       "column_position int, column_expression string")
-    entries = C.index_expressions(s, idx, cols, exprs)
+    entries = C.index_expressions(s, spark.createDataFrame([
+        (1, "APP", "T_PK_IDX", "APP", "T", "UNIQUE", "NORMAL", "NO", 1, "ID", "ASC", None),
+        (1, "APP", "T_IDX", "APP", "T", "NONUNIQUE", "FUNCTION-BASED NORMAL", None, 1, "BF", "ASC", None),
+        (1, "APP", "T_IDX", "APP", "T", "NONUNIQUE", "FUNCTION-BASED NORMAL", None, 2, "SYS_NC1$", "DESC", '"BD"'),
+        (1, "APP", "T_IDX", "APP", "T", "NONUNIQUE", "FUNCTION-BASED NORMAL", None, 3, "SYS_NC2$", "ASC", 'EXTRACT(DAY FROM "D")'),
+        (1, "APP", "T_LOB", "APP", "T", "UNIQUE", "LOB", "NO", 1, "L", "ASC", None),
+        (1, "APP", "T_GONE", "APP", "T", "UNIQUE", "NORMAL", "YES", 1, "G", "ASC", None),
+        (1, "APP", "MV_IDX", "APP", "MV", "NONUNIQUE", "NORMAL", "NO", 1, "X", "ASC", None),
+        (1, "APP", "S_IDX", "SYS", "S", "NONUNIQUE", "NORMAL", "NO", 1, "X", "ASC", None),
+    ], "source_id long, owner string, index_name string, table_owner string, table_name string, uniqueness string, "
+       "index_type string, dropped string, column_position int, column_name string, descend string, column_expression string"))
     assert rows(C.index_columns(entries)) == [
         (1, "APP", "T", "T_IDX", 1, False, False, "BF"),
         (1, "APP", "T", "T_IDX", 2, True, False, "BD"),
@@ -82,16 +72,20 @@ def test_index_expressions_leave_out_constraint_lob_and_view_indexes(spark):
 
 
 def test_trigger_rows_and_normalised_triggers(spark):
+    s = snapshot(spark)
+    s.source = spark.createDataFrame([
+        (1, "OPS", "TRG1", "TRIGGER", 2, "END;"), (1, "OPS", "TRG1", "TRIGGER", 1, "BEGIN NULL; "), (1, "APP", "TRG1", "FUNCTION", 1, "x"),
+    ], "source_id long, owner string, name string, type string, line int, text string")
     trig = spark.createDataFrame([
-        (1, "APP", "T", "TRG1", "BEFORE EACH ROW", "INSERT OR UPDATE", None, "REFERENCING NEW AS NEW OLD AS OLD",
-         "BEGIN NULL; END;", "TABLE", "ENABLED", "NO"),
-        (1, "APP", "V", "TRG2", "INSTEAD OF", "INSERT", None, "REFERENCING NEW AS NEW OLD AS OLD", "BEGIN NULL; END;",
-         "VIEW", "ENABLED", "NO"),
-        (1, "APP", "T", "TRG3", "AFTER STATEMENT", "DELETE", None, "x", "b", "TABLE", "DISABLED", "NO"),
-        (1, "APP", "T", "TRG4", "COMPOUND", "INSERT", None, "x", "b", "TABLE", "ENABLED", "NO"),
-        (1, "SYS", "T", "TRG5", "AFTER STATEMENT", "INSERT", None, "x", "b", "TABLE", "ENABLED", "NO"),
-    ], "source_id long, table_owner string, table_name string, trigger_name string, trigger_type string, "
-       "triggering_event string, when_clause string, referencing_names string, trigger_body string, "
-       "base_object_type string, status string, crossedition string")
-    got = {r.trigger_name: (r.trigger_type, r.for_each_row) for r in C.triggers(C.trigger_rows_of(trig)).collect()}
-    assert got == {"TRG1": ("BEFORE", True), "TRG2": ("INSTEAD OF", False)}
+        (1, "OPS", "APP", "T", "TRG1", "BEFORE EACH ROW", "TABLE", "ENABLED", "NO"),
+        (1, "APP", "APP", "V", "TRG2", "INSTEAD OF", "VIEW", "ENABLED", "NO"),
+        (1, "APP", "APP", "T", "TRG3", "AFTER STATEMENT", "TABLE", "DISABLED", "NO"),
+        (1, "APP", "APP", "T", "TRG4", "COMPOUND", "TABLE", "ENABLED", "NO"),
+        (1, "APP", "SYS", "T", "TRG5", "AFTER STATEMENT", "TABLE", "ENABLED", "NO"),
+        (1, "APP", "APP", "T", "TRG6", "AFTER STATEMENT", "TABLE", "ENABLED", "FORWARD"),
+        (1, "APP", None, None, "TRG7", "AFTER STATEMENT", "SCHEMA", "ENABLED", "NO"),
+    ], "source_id long, owner string, table_owner string, table_name string, trigger_name string, trigger_type string, "
+       "base_object_type string, status string, crossedition string").selectExpr(
+        "*", "'INSERT' AS triggering_event", "string(null) AS when_clause", "'REFERENCING NEW AS NEW' AS referencing_names")
+    got = {r.trigger_name: (r.trigger_type, r.for_each_row, r.trigger_body) for r in C.triggers(C.trigger_rows(s, trig)).collect()}
+    assert got == {"TRG1": ("BEFORE", True, "BEGIN NULL; END;"), "TRG2": ("INSTEAD OF", False, None)}

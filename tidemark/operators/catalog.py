@@ -223,34 +223,16 @@ def packages(package_lines_df: DataFrame) -> DataFrame:
              "source")
 
 
-TRIGGER_HEADER = (
-    r"(?is)^\s*(?:CREATE\s+(?:OR\s+REPLACE\s+)?)?TRIGGER\s+\S+\s+"
-    r"(BEFORE|AFTER|INSTEAD\s+OF)\s+(.+?)\s+ON\s+(\S+)(\s+FOR\s+EACH\s+ROW)?"
-)
-
-
-def trigger_rows(s: Snapshot) -> DataFrame:
-    """Triggers of user schemas with their body; timing, event and table come
-    from the trigger's header when the source text carries one."""
-    bodies = _source_of(s, "TRIGGER").groupBy("source_id", "owner", "name").agg(
-        joined_text("line", "text").alias("trigger_body")
-    )
-
-    def head(i: int) -> Column:
-        return F.nullif(F.regexp_extract("trigger_body", TRIGGER_HEADER, i), F.lit(""))
-
-    timing = F.upper(F.regexp_replace(head(1), r"\s+", " "))
-    row_level = head(4).isNotNull()
-    return bodies.select(
-        "source_id", F.col("owner").alias("schema"), head(3).alias("table_name"),
-        F.col("name").alias("trigger_name"),
-        F.when(timing.isNotNull(), F.concat(timing, F.when(row_level, F.lit(" EACH ROW"))
-                                            .otherwise(F.lit(" STATEMENT")))).alias("trigger_type"),
-        F.upper(head(2)).alias("triggering_event"),
-        F.lit(None).cast("string").alias("when_clause"),
-        F.lit(None).cast("string").alias("referencing_names"),
-        "trigger_body",
-    )
+def trigger_rows(s: Snapshot, triggers: DataFrame) -> DataFrame:
+    """Enabled row and statement triggers on user tables and views, neither cross-edition nor
+    compound, each with its source text (NULL if the dictionary has none)."""
+    keep = not_system(F.col("table_owner")) & F.col("base_object_type").isin("TABLE", "VIEW") \
+        & (F.col("status") == "ENABLED") & (F.col("crossedition") == "NO") & (F.col("trigger_type") != "COMPOUND")
+    bodies = s.source.filter(F.col("type") == "TRIGGER").groupBy(
+        "source_id", "owner", F.col("name").alias("trigger_name")).agg(joined_text("line", "text").alias("trigger_body"))
+    return triggers.filter(keep).join(bodies, ["source_id", "owner", "trigger_name"], "left").select(
+        "source_id", F.col("table_owner").alias("schema"), "table_name", "trigger_name", "trigger_type",
+        "triggering_event", "when_clause", "referencing_names", "trigger_body")
 
 
 def triggers(trigger_rows_df: DataFrame) -> DataFrame:
@@ -284,19 +266,25 @@ def segments(s: Snapshot) -> DataFrame:
     )
 
 
-def index_entries(s: Snapshot) -> DataFrame:
-    """Index entries known from the key constraints: the columns of each
-    enabled primary or unique key, under the name of the index backing it."""
-    t = s.tables
-    owners = t.filter(real(t) & not_mview(t) & not_mview_log(t)).select(*OBJ)
-    cons = s.constraints.filter(_enabled(F.col("constraint_type").isin("P", "U")) & F.col("index_name").isNotNull())
-    return cons.join(owners, OBJ, "left_semi").select(
-        "source_id", F.coalesce(F.col("index_owner"), F.col("owner")).alias("schema"), "table_name",
-        "index_name", F.lit(True).alias("uniqueness"),
-        F.posexplode("column_names").alias("pos", "col_name"),
-    ).select("source_id", "schema", "table_name", "index_name", "uniqueness",
-             (F.col("pos") + 1).cast("int").alias("position"), F.lit(False).alias("descend"), "col_name",
-             F.lit(None).cast("string").alias("col_expression"))
+def index_expressions(s: Snapshot, entries: DataFrame) -> DataFrame:
+    """Columns and expressions of user indexes on real tables, leaving out LOB,
+    domain and dropped indexes, indexes backing a constraint (a constraint
+    without an index owner matches any owner), and materialized views and
+    their logs.  ``entries`` has one row per index and position."""
+    t, on = s.tables, ["source_id", "table_owner", "table_name"]
+    tables = t.filter(real(t) & not_mview(t) & not_mview_log(t)).select("source_id", F.col("owner").alias("table_owner"), "table_name")
+    i = entries.filter(not_system(F.col("table_owner")) & ~F.col("index_type").isin("LOB", "DOMAIN")
+                       & (F.coalesce(F.col("dropped"), F.lit("NO")) == "NO")).join(tables, on, "left_semi")
+    c = s.constraints.filter(F.col("index_name").isNotNull()).select(
+        "source_id", F.col("owner").alias("table_owner"), "table_name", "index_owner", "index_name")
+    backing = (i["source_id"] == c["source_id"]) & (i["table_owner"] == c["table_owner"]) \
+        & (i["table_name"] == c["table_name"]) & (i["index_name"] == c["index_name"]) \
+        & (F.coalesce(c["index_owner"], i["owner"]) == i["owner"])
+    return i.join(c, backing, "left_anti").select(
+        "source_id", F.col("table_owner").alias("schema"), "table_name", "index_name",
+        (F.col("uniqueness") == "UNIQUE").alias("uniqueness"), F.col("column_position").cast("int").alias("position"),
+        (F.col("descend") == "DESC").alias("descend"), F.col("column_name").alias("col_name"),
+        F.col("column_expression").alias("col_expression"))
 
 
 def index_columns(entries: DataFrame) -> DataFrame:
@@ -317,10 +305,7 @@ def indexes(entries: DataFrame) -> DataFrame:
         .withColumn("where_clause", F.lit(None).cast("string"))
 
 
-# ---- relations over further dictionary views ------------------------------------------
-# These take the source's grant, index and trigger views (each with
-# ``source_id``), for snapshots that carry them.
-
+# ---- grants ------------------------------------------------------------------------------
 
 def _real_or_undropped(t: DataFrame, null_dropped_passes: bool) -> Column:
     dropped = F.coalesce(F.col("dropped"), F.lit("NO")) if null_dropped_passes else F.col("dropped")
@@ -346,47 +331,3 @@ def table_privs(s: Snapshot, tab_privs: DataFrame) -> DataFrame:
 def column_privs(s: Snapshot, col_privs: DataFrame) -> DataFrame:
     """Column grants between user schemas on migrated tables (a NULL ``dropped`` does not pass)."""
     return _grants(s, col_privs, False, ["column_name"])
-
-
-def index_expressions(s: Snapshot, indexes: DataFrame, ind_columns: DataFrame,
-                      ind_expressions: DataFrame) -> DataFrame:
-    """Columns and expressions of user indexes on real tables, leaving out LOB,
-    domain and dropped indexes, indexes backing a constraint (a constraint
-    without an index owner matches any owner), and materialized views and
-    their logs."""
-    t = s.tables
-    real_tables = t.filter(real(t)).select("source_id", F.col("owner").alias("table_owner"), "table_name")
-    mv = t.filter(F.col("mview_kind").isin("MVIEW", "MVIEW LOG")) \
-        .select("source_id", F.col("owner").alias("table_owner"), "table_name")
-    i = indexes.filter(~F.col("index_type").isin("LOB", "DOMAIN")
-                       & (F.coalesce(F.col("dropped"), F.lit("NO")) == "NO"))
-    i = i.join(real_tables, ["source_id", "table_owner", "table_name"], "left_semi") \
-        .join(mv, ["source_id", "table_owner", "table_name"], "left_anti")
-    c = s.constraints.filter(F.col("index_name").isNotNull()).select(
-        "source_id", F.col("owner").alias("table_owner"), "table_name",
-        F.col("index_owner").alias("_c_index_owner"), "index_name")
-    backing = (i["source_id"] == c["source_id"]) & (i["table_owner"] == c["table_owner"]) \
-        & (i["table_name"] == c["table_name"]) & (i["index_name"] == c["index_name"]) \
-        & (F.coalesce(c["_c_index_owner"], i["owner"]) == i["owner"])
-    i = i.join(c, backing, "left_anti")
-    cols = ind_columns.filter(not_system(F.col("table_owner")))
-    keys = ["source_id", "index_owner", "index_name", "table_owner", "table_name"]
-    joined = cols.join(i.select("source_id", F.col("owner").alias("index_owner"), "index_name", "table_owner",
-                                "table_name", "uniqueness"), keys) \
-        .join(ind_expressions.select(*keys, "column_position", "column_expression"),
-              [*keys, "column_position"], "left")
-    return joined.select(
-        "source_id", F.col("table_owner").alias("schema"), "table_name", "index_name",
-        (F.col("uniqueness") == "UNIQUE").alias("uniqueness"), F.col("column_position").cast("int").alias("position"),
-        (F.col("descend") == "DESC").alias("descend"), F.col("column_name").alias("col_name"),
-        F.col("column_expression").alias("col_expression"))
-
-
-def trigger_rows_of(dba_triggers: DataFrame) -> DataFrame:
-    """Enabled row and statement triggers on user tables and views, neither
-    cross-edition nor compound."""
-    keep = not_system(F.col("table_owner")) & F.col("base_object_type").isin("TABLE", "VIEW") \
-        & (F.col("status") == "ENABLED") & (F.col("crossedition") == "NO") & (F.col("trigger_type") != "COMPOUND")
-    return dba_triggers.filter(keep).select(
-        "source_id", F.col("table_owner").alias("schema"), "table_name", "trigger_name", "trigger_type",
-        "triggering_event", "when_clause", "referencing_names", "trigger_body")

@@ -100,24 +100,46 @@ def catalog_segments_job(spark, tables_dir):
     return C.segments(_snap(spark, tables_dir))
 
 
+def _trigger_rows(spark, tables_dir):
+    return C.trigger_rows(_snap(spark, tables_dir), read_table(spark, tables_dir, "dict_triggers"))
+
+
+def _index_expressions(spark, tables_dir):
+    return C.index_expressions(_snap(spark, tables_dir), read_table(spark, tables_dir, "dict_indexes"))
+
+
 def catalog_trigger_rows_job(spark, tables_dir):
-    return C.trigger_rows(_snap(spark, tables_dir))
+    """Enabled triggers on user tables and views, with event, condition and text."""
+    return _trigger_rows(spark, tables_dir)
 
 
 def catalog_triggers_job(spark, tables_dir):
-    return C.triggers(C.trigger_rows(_snap(spark, tables_dir)))
+    return C.triggers(_trigger_rows(spark, tables_dir))
 
 
 def catalog_index_expressions_job(spark, tables_dir):
-    return C.index_entries(_snap(spark, tables_dir))
+    """Columns and expressions of the indexes that no constraint brings along."""
+    return _index_expressions(spark, tables_dir)
 
 
 def catalog_index_columns_job(spark, tables_dir):
-    return C.index_columns(C.index_entries(_snap(spark, tables_dir)))
+    return C.index_columns(_index_expressions(spark, tables_dir))
 
 
 def catalog_indexes_job(spark, tables_dir):
-    return C.indexes(C.index_entries(_snap(spark, tables_dir)))
+    return C.indexes(_index_expressions(spark, tables_dir))
+
+
+def catalog_table_privs_job(spark, tables_dir):
+    """Grants on whole tables, to repeat on the target."""
+    privs = read_table(spark, tables_dir, "dict_privs")
+    return C.table_privs(_snap(spark, tables_dir), privs.filter("column_name = ''"))
+
+
+def catalog_column_privs_job(spark, tables_dir):
+    """Grants on single columns, to repeat on the target."""
+    privs = read_table(spark, tables_dir, "dict_privs")
+    return C.column_privs(_snap(spark, tables_dir), privs.filter("column_name <> ''"))
 
 
 def snapshot_dictionary_job(spark, tables_dir, snapshot_dir: str | None = None):

@@ -11,6 +11,8 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,12 +63,19 @@ def load_tables(spark: SparkSession, tables_dir: str, plan: Sequence[SourceTable
                 parallel: int = 4) -> DataFrame:
     """Copy each flagged table to ``target_dir/<schema>/<table>``; returns the load log.
 
-    Each table is validated in one aggregation first; only a table without
+    A table that cannot be read, such as one without an export, is logged and the others
+    go on.  Each table is validated in one aggregation first; only a table without
     rejected rows is written, so a failed table is absent, never half-written.
     Tables are copied by concurrent jobs.  Failures are also appended to the
     error log below ``target_dir``, and their number is logged.
     """
     def copy(t: SourceTable) -> tuple:
+        try:
+            return checked_copy(t)
+        except (PySparkException, Py4JJavaError) as error:  # e.g. a missing or unreadable export
+            return ("copy", t.target_schema, t.target_name, True, None, str(error).split("\n")[0])
+
+    def checked_copy(t: SourceTable) -> tuple:
         rows = prepared(spark, tables_dir, t)
         rejects = rows.filter(F.col("reject_reason").isNotNull()).agg(
             F.count(F.lit(1)).alias("n"), F.min("reject_reason").alias("first")

@@ -47,7 +47,9 @@ class Snapshot:
     @classmethod
     def landed(cls, spark: SparkSession, snapshot_dir: str) -> "Snapshot":
         """The relations as landed by ``land_snapshot`` (partitioned by source)."""
-        r = {name: spark.read.parquet(f"{snapshot_dir}/{name}") for name in RELATIONS}
+        # folder names carry no type, so the source id is read back as the exports have it
+        r = {name: spark.read.parquet(f"{snapshot_dir}/{name}").withColumn("source_id", F.col("source_id").cast("long"))
+             for name in RELATIONS}
         return cls(r["dict_tables"], r["dict_columns"], r["dict_constraints"], r["dict_source"],
                    r["dict_segments"], r["dict_partitions"], r["dict_sequences"])
 
