@@ -188,6 +188,12 @@ def test_packing(spark, docs, empty):
     assert sum(map(len, whole.values())) == sum(r.length for r in rows) and packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_fills_sequences_however_many_are_open(spark):
+    n = 20_000  # long pieces, each of which leaves room for just one of as many short ones
+    pieces = spark.range(2 * n).selectExpr("id as doc_id", "0 as piece", f"if(id < {n}, 1100, 948) as length")
+    assert packing.pack(pieces).select("sequence_id").distinct().count() == n
+
+
 def test_sharding(spark, docs, empty):
     df = spark.createDataFrame([(i, "big" if i % 3 else f"s{i % 7}") for i in range(1003)], "doc_id long, source string")
     rows = sharding.interleave(df, shards=4, slice_rows=50).collect()

@@ -1,10 +1,11 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Documents become pieces of at most one sequence.  Each task keeps a fixed
-number of open sequences and puts every piece where it leaves the least room.
+Documents become pieces of at most one sequence.  Each task takes its pieces
+longest first and puts every piece where it leaves the least room.
 A bitset holds a bit for each amount of free space that some open sequence has,
-so the best fit is the lowest set bit at or above the piece's length.  When too
-many sequences are open, the fullest closes.
+so the best fit is the lowest set bit at or above the piece's length.  A sequence
+stays open until it is full, as the short pieces that fill it come last.  That
+takes a number in memory for each part-filled sequence, at most one a document.
 
 Only lengths are shuffled for packing; token ids travel with the pieces if asked for.
 """
@@ -100,15 +101,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
 
 class OpenSequences:
-    """A bounded number of sequences that still take pieces."""
+    """The sequences that still take pieces."""
 
-    def __init__(self, capacity: int, most: int):
-        self.capacity, self.most, self.count, self.begun = capacity, most, 0, 0
+    def __init__(self, capacity: int):
+        self.capacity, self.begun = capacity, 0
         self.by_space: list[list[int]] = [[] for _ in range(capacity + 1)]
         self.spaces = 0  # bit n: some open sequence has room for n tokens
 
     def _take(self, space: int) -> int:
-        self.count -= 1
         sequence = self.by_space[space].pop()
         if not self.by_space[space]:
             self.spaces ^= 1 << space
@@ -127,20 +127,17 @@ class OpenSequences:
         if left:
             self.by_space[left].append(sequence)
             self.spaces |= 1 << left
-            self.count += 1
-            if self.count > self.most:
-                self._take((self.spaces & -self.spaces).bit_length() - 1)
         return sequence, self.capacity - space
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, open_sequences: int = 4096, tasks: int = 1) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, tasks: int = 1) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` that best fit gives them.
 
     ``pieces`` has ``length``, from 1 to ``capacity``.  Each of ``tasks`` packs
     its share, longest pieces first, and leaves a few sequences part-filled at its end.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins, base = OpenSequences(capacity, open_sequences), TaskContext.get().partitionId() << 40
+        bins, base = OpenSequences(capacity), TaskContext.get().partitionId() << 40
         for batch in batches:
             spots = [bins.place(n) for n in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
