@@ -162,6 +162,16 @@ def test_identifiers(spark):
     assert [tuple(s) for s in spans] == [("email", 3, 8, True)]
 
 
+def test_disguised_identifiers():
+    # made-up identifiers
+    cases = {"ask maria at posta dot it now": "ask <email> now", "anna dot smith at example dot com": "<email>", "jo.b at mail dot host [dot] nl": "<email>",
+             "+1 212 five 55 0199": "<phone>", "+49 eins sieben null 12 34 fünf6": "<phone>", "+33 six un deux trois quatre cinq zéro sept huit": "<phone>",
+             "+34 seis uno dos tres cuatro cinco nueve siete ocho": "<phone>", "4111 1111 1111 one111 one of": "<card> one of", "10[dot]0[dot]zero[dot]1": "<ip>",
+             "this one 4111 1111 1111 one one one one": "this one <card>", "shop at example.com": "shop at example.com", "look at the dot": "look at the dot",
+             "en 2014 un homme": "en 2014 un homme"}
+    assert {t: identifiers._redacted(t) for t in cases} == cases
+
+
 def test_url_verdicts(spark):
     pages = [(1, "http://Shop.Example.com/en/a", ""), (2, "http://www.example.com/en/a", None), (3, "http://x.net/es/1?q", ""), (4, "http://x.org/1", '<link rel="canonical" href="http://x.net/es/9">'),
              (5, "https://m.x.org/1#top", ""), (6, None, None), (7, "no address", ""), (8, "http://y.org", ""), (8, "http://y.org", "")]

@@ -11,7 +11,7 @@ plain ones and never replace them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,12 +33,39 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтнвАЕОРСУХІЈЅКМТНВ" "οναρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhkmthbAEOPCYXIJSKMTHB" "ovapABEZHIKMNOPTYX", strict=True))
 #: Full-width forms of the printed ASCII characters.
 _LOOKALIKES |= {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)}
-_DIGITS = {w: str(i % 10) for i, w in enumerate("zero one two three four five six seven eight nine oh".split())}
-_SPELLED = re.compile(r"(?i)\b(?:" + "|".join(_DIGITS) + r")(?:[ -]+(?:" + "|".join(_DIGITS) + r"))+\b")
-_SIGNS = re.compile(r"(?i)\s*[\[({<]\s*(at|dot|plus)\s*[\])}>]\s*")
-#: "name at host dot com": the bare words count only together and next to a top-level name.
-_BARE = re.compile(r"(?i)(?<=[a-z0-9])( at )(?=[a-z0-9-]+(?: dot [a-z0-9-]+){0,3} dot (?:com|org|net|edu|gov|io|de|fr|es|uk|eu)\b)|(?<=[a-z0-9])( dot )(?=(?:[a-z0-9-]+ dot ){0,3}(?:com|org|net|edu|gov|io|de|fr|es|uk|eu)\b)")
-_HINT = re.compile("[" + "".join(_LOOKALIKES) + "]|" + r"[\[({<]\s*(?i:at|dot|plus)\s*[\])}>]| (?i:dot) |\b(?i:" + "|".join(_DIGITS) + r")[ -]+(?i:" + "|".join(_DIGITS) + r")\b")
+_LATIN = str.maketrans(_LOOKALIKES)
+#: The words for 0 to 9 in English, German, French and Spanish.
+_DIGITS = [words.split() for words in (
+    "zero|oh one two three four five six seven eight nine",
+    "null eins zwei|zwo drei vier fünf|fuenf sechs sieben acht neun",
+    "zéro|zero un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)]
+
+
+def _word(words: list[str]) -> str:
+    """A pattern for any of ``words`` with no letter next to it."""
+    return r"(?<![^\W\d_])(?:" + "|".join(words) + r")(?![^\W\d_])"
+
+
+def _spelled(words: list[str]) -> tuple[re.Pattern, list[re.Pattern]]:
+    """A digit word, whose group tells the digit, and the runs of such words that may be digits: any
+    run, those of two words or more, and those between digits.  A number next to a mere "one" needs the last two."""
+    word = _word(words)
+    run = f"{word}(?:[ -]+{word})"
+    inside = r"(?:(?<=[0-9])|(?<=[0-9][ ().-])|(?<=[0-9][ ().-]{2}))" + run + r"*(?=[ ().-]{0,2}[0-9])"
+    return re.compile("(?i)" + "|".join(f"({w})" for w in map(_word, ([w] for w in words)))), [re.compile("(?i)" + r) for r in (run + "*", run + "+", inside)]
+
+
+_SPELLED = [_spelled(words) for words in _DIGITS]
+_SIGNS = re.compile(r"(?i)\s*[\[({<]\s*(?:(at)|(dot)|plus)\s*[\])}>]\s*")
+#: "first dot last at host dot name".  A match without ``host`` is no address.
+_BARE = re.compile(r"(?i)[a-z0-9._%+-]++(?: dot [a-z0-9._%+-]++)*+(?P<host>(?: at |@)[a-z0-9-]+(?:(?: dot |\.)[a-z0-9-]+)*(?: dot |\.)[a-z]{2,}\b)?+")
+_BARE_SIGN = re.compile(r"(?i) (?:(at)|dot) ")
+_ANY_DIGIT = "(?i:" + _word(sorted({w for words in _DIGITS for w in words})) + ")"
+_HINT = re.compile("[" + "".join(_LOOKALIKES) + "]|" + r"[\[({<]\s*(?i:at|dot|plus)\s*[\])}>]| (?i:dot) ")
+#: A digit word with another digit or digit word next to it.
+_DIGIT_HINT = re.compile(f"[0-9][ ().-]*{_ANY_DIGIT}|{_ANY_DIGIT}[ ().-]*(?:[0-9]|{_ANY_DIGIT})")
 
 Span = tuple[int, int, str]
 _SPAN = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer").add("plain", "boolean")
@@ -79,30 +106,49 @@ def plain_spans(text: str) -> list[Span]:
 class Rewritten:
     """A text under rewriting; ``source[i]`` is the span of the original that character ``i`` stands for."""
 
-    def __init__(self, text: str):
-        self.text, self.source = text, [(i, i + 1) for i in range(len(text))]
+    def __init__(self, text: str, source: list[tuple[int, int]] | None = None):
+        self.text, self.source = text, source or [(i, i + 1) for i in range(len(text))]
 
-    def replace(self, pattern: re.Pattern, by) -> None:
+    def replaced(self, matches: Iterable[re.Match], by: Callable[[re.Match], str]) -> Rewritten:
         parts, source, at = [], [], 0
-        for m in pattern.finditer(self.text):
+        for m in matches:
             new = by(m)
             origin = self.source[m.start()][0], self.source[m.end() - 1][1]
             parts += [self.text[at : m.start()], new]
             source += self.source[at : m.start()] + [origin] * len(new)
             at = m.end()
-        self.text, self.source = "".join([*parts, self.text[at:]]), source + self.source[at:]
+        return Rewritten("".join([*parts, self.text[at:]]), source + self.source[at:]) if at else self
+
+    def spans(self) -> Iterator[Span]:
+        return ((self.source[a][0], self.source[b - 1][1], kind) for a, b, kind in plain_spans(self.text))
+
+
+def _bare_signs(new: Rewritten) -> Iterator[re.Match]:
+    """Each bare "at" and "dot" of an address.  A bare "at" needs a disguised dot behind it: "shop at example.com" is none."""
+    for m in _BARE.finditer(new.text):
+        host = m["host"]
+        if host and (host[0] == "@" or " dot " in host.lower() or any(b - a > 1 for a, b in new.source[m.start("host") : m.end()])):
+            yield from _BARE_SIGN.finditer(new.text, *m.span())
 
 
 def disguised_spans(text: str) -> list[Span]:
     """``start, end, kind`` of the identifiers that only rewriting reveals."""
-    if not _HINT.search(text):
+    if not _HINT.search(text) and not _DIGIT_HINT.search(text):
         return []
-    new = Rewritten(text.translate(str.maketrans(_LOOKALIKES)))  # one character for one
-    sign = {"at": "@", "dot": ".", "plus": "+"}
-    new.replace(_SIGNS, lambda m: sign[m[1].lower()])
-    new.replace(_BARE, lambda m: "@" if m[1] else ".")
-    new.replace(_SPELLED, lambda m: "".join(_DIGITS[w] for w in re.split("[ -]+", m[0].lower())))
-    return [(new.source[a][0], new.source[b - 1][1], kind) for a, b, kind in plain_spans(new.text)]
+    new = Rewritten(text.translate(_LATIN))  # one character for one
+    new = new.replaced(_SIGNS.finditer(new.text), lambda m: "@" if m[1] else "." if m[2] else "+")
+    new = new.replaced(_bare_signs(new), lambda m: "@" if m[1] else ".")
+    found = set(new.spans())
+    for digit, runs in _SPELLED:
+        for run in runs:
+            found.update(new.replaced(run.finditer(new.text), lambda m: "".join(str(d.lastindex - 1) for d in digit.finditer(m[0]))).spans())
+    # of finds of one kind within each other, the longest counts
+    longest, reach = [], dict.fromkeys(KINDS, 0)
+    for a, b, kind in sorted(found, key=lambda s: (s[0], -s[1])):
+        if b > reach[kind]:
+            longest.append((a, b, kind))
+            reach[kind] = b
+    return longest
 
 
 def all_spans(text: str | None) -> list[dict]:
