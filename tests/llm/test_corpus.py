@@ -98,6 +98,13 @@ def test_near_duplicates(docs, unique, empty):
     assert near_duplicates.keep_one_of_each(unique).count() == len(set(root.values()))
 
 
+def test_one_of_each_group_stays_whatever_its_ids(spark):
+    a, b = " ".join(WORDS), " ".join(reversed(WORDS))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, ""), (3, ""), (1, "some other words"), (None, None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([(1, a), (None, b), (3, ""), (3, ""), (1, "some other words"), (None, None)])
+
+
 def test_index_keys_meet_for_all_alike_sets():
     rng = np.random.default_rng(3)
     classes = np.zeros(1 << 17, np.int64)

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -228,11 +228,12 @@ def _links(docs: DataFrame, members: DataFrame, k: int, percent: int) -> DataFra
 
 
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
-    """``_row, doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``_row, doc_id, n_shingles, component_id, first_row`` for every row of ``docs``.
 
     Documents are linked if their sets of ``k``-word shingles have a Jaccard index of
     ``percent`` or more; ``component_id`` is the smallest ``doc_id`` that links lead
-    to.  A NULL text, or one without words, is linked with nothing.
+    to.  A NULL text, or one without words, is linked with nothing.  ``first_row`` is the
+    ``_row`` that stands for the group: one with the smallest id, or NULL for a text without words.
     """
     docs = with_row(docs)
     shared_root(docs.sparkSession)
@@ -247,14 +248,21 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
     linked = components(_links(docs, members, k, percent)).select(F.col("node").alias("set_id"), "component")
 
     named = sets.join(linked, "set_id", "left").withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
-    least = named.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
-    return named.join(least, "component", "left").select("_row", "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    least = named.filter("n_shingles > 0").groupBy("component").agg(
+        F.min("doc_id").alias("least"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first_row"))
+    return named.join(least, "component", "left").select("_row", "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "first_row")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that with the smallest id."""
-    spare = near_duplicates(docs).filter("doc_id <> component_id").select("_row").distinct()
-    return with_row(docs).join(spare, "_row", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates, one with the smallest id.
+
+    Rows that repeat an id, or have none, are no exception.  Texts without words all stay.
+    """
+    found = near_duplicates(docs).groupBy("_row").agg(F.min("first_row").alias("_first_row"))
+    # rows alike in id and text share a _row
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    rows = with_row(docs).join(found, "_row").withColumn("_copy", copy)
+    return rows.filter("_first_row is null or _first_row = _row and _copy = 1").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
