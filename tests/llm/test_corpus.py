@@ -221,6 +221,13 @@ def test_sharding(spark, docs, empty):
     assert sharding.interleave(docs).count() == docs.count() and sharding.interleave(empty).count() == 0
 
 
+def test_sharding_places_each_row_once(docs):
+    rows = sharding.shard_documents(docs).collect()
+    size = lambda t: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode()))
+    assert collections.Counter((r.doc_id, r["size"], r.text_crc32) for r in rows) == collections.Counter((r.doc_id, *size(r.text)) for r in docs.collect())
+    assert len({(r.shard, r.slot) for r in rows}) == len(rows)
+
+
 def test_fingerprints(spark, docs, unique, empty):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(unique).collect()}
     given = [(i, t or "") for i, t, *_ in sorted(texts(), key=lambda r: -r[0])]

@@ -19,27 +19,30 @@ from tidemark.sources.files import read_table
 
 
 def interleave(docs: DataFrame, shards: int = 8, seed: int = 17, key: str = "doc_id", source: str = "source",
-               slice_rows: int = 1024) -> DataFrame:
-    """``key, source, shard, slot`` for every row of ``docs``.
+               slice_rows: int = 1024, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``key, source, shard, slot`` and the columns ``carried`` for every row of ``docs``.
 
     Shard sizes differ by one row at most, and slots count from 0 in each
     shard without gaps.  A NULL source counts with the empty one, a NULL key
     is a key like any other, and repeated rows each get a slot.  An empty
-    table gives no rows.  Columns other than ``key`` and ``source`` are not read.
+    table gives no rows.  Other columns are not read.
     """
     n = docs.count()
     slices = max(1, n // slice_rows)
-    rows = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(source), F.lit("")).alias("_source"))
+    rows = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(source), F.lit("")).alias("_source"),
+                       *[F.col(c).alias(f"_with_{c}") for c in carried])
+    ties = [f"_with_{c}" for c in carried]  # rows that repeat a key keep their places from run to run
     rows = rows.withColumn("_r", F.xxhash64(F.lit(seed), "_key")).withColumn("_slice", F.pmod(F.shiftright("_r", 20), F.lit(slices)))
-    ranked = _ranked(rows, ["_source"], "_slice", ["_r", "_key"], "_rank")
+    ranked = _ranked(rows, ["_source"], "_slice", ["_r", "_key", *ties], "_rank")
     sizes = rows.groupBy("_source").agg(F.count(F.lit(1)).alias("_size"))
     placed = ranked.join(sizes, "_source").withColumn("_at", (F.col("_rank") + 0.5) / F.col("_size"))
     placed = placed.withColumn("_slice", F.floor(F.col("_at") * slices))
-    order = _ranked(placed, [], "_slice", ["_at", "_source", "_r", "_key"], "_g")
+    order = _ranked(placed, [], "_slice", ["_at", "_source", "_r", "_key", *ties], "_g")
     shard = F.expr(f"_g * {shards} div {max(n, 1)}")
     return order.withColumn("_shard", shard).select(
         F.col("_key").alias(key), F.col("_source").alias(source), F.col("_shard").cast("int").alias("shard"),
-        (F.col("_g") - F.expr(f"(_shard * {n} + {shards - 1}) div {shards}")).alias("slot"))
+        (F.col("_g") - F.expr(f"(_shard * {n} + {shards - 1}) div {shards}")).alias("slot"),
+        *[F.col(f"_with_{c}").alias(c) for c in carried])
 
 
 def _ranked(rows: DataFrame, group: list[str], part: str, order: list[str], out: str) -> DataFrame:
@@ -58,10 +61,14 @@ def write_shards(docs: DataFrame, placed: DataFrame, path: str, key: str = "doc_
     rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def shard_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's shard of eight and its place there, with the size and checksum of its text."""
-    docs = read_table(spark, tables_dir, "documents")
+def shard_documents(docs: DataFrame) -> DataFrame:
+    """Every row's shard of eight and its place there, with the size and checksum of its text."""
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    facts = docs.select("doc_id", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return facts.join(interleave(docs), "doc_id").select(
+    facts = docs.select("doc_id", "source", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return interleave(facts, carried=("size", "text_crc32")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def shard_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of eight and its place there, with the size and checksum of its text."""
+    return shard_documents(read_table(spark, tables_dir, "documents"))
