@@ -88,7 +88,7 @@ def term_counts(docs: DataFrame, run_bytes: int = _RUN_BYTES) -> DataFrame:
 
     text = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
     found = docs.select(*text).mapInArrow(runs, "lang string, term string, source string, n long, docs long")
-    return found.groupBy(*_KEY).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return found.repartition("lang", "term").groupBy(*_KEY).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def share(n, total, terms):
@@ -173,7 +173,7 @@ def _pair_values(kept: DataFrame, sources: DataFrame, shard_rows: int) -> DataFr
     return found.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
-def audit_sources(docs: DataFrame, least_docs: int = 10, top_terms: int = 10, run_bytes: int = _RUN_BYTES, shard_rows: int = 2_000_000) -> DataFrame:
+def audit_sources(docs: DataFrame, least_docs: int = 10, top_terms: int = 10, run_bytes: int = _RUN_BYTES, shard_rows: int = 500_000) -> DataFrame:
     """``lang, source, part, item, value, rank`` for every language and source of ``docs``.
 
     A language keeps the terms that occur in at least ``least_docs`` of its documents.  A source's share of a term is smoothed, so it is never 0.
@@ -182,10 +182,12 @@ def audit_sources(docs: DataFrame, least_docs: int = 10, top_terms: int = 10, ru
     NULL texts, languages and sources count as empty.  A source without kept terms is compared all the same.
     """
     shared_root(docs.sparkSession)
-    counts = term_counts(docs, run_bytes).checkpoint()
-    wide = counts.filter("term <> ''").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("lang_docs")).filter(F.col("lang_docs") >= least_docs)
-    kept = counts.join(wide.drop("lang_docs"), ["lang", "term"]).checkpoint()
-    langs = wide.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
+    # all rows of a term are in one shard, so this takes no further shuffle
+    of_term = Window.partitionBy("lang", "term")
+    counts = term_counts(docs, run_bytes).withColumn("lang_docs", F.sum("docs").over(of_term)).withColumn("lang_n", F.sum("n").over(of_term)).withColumn(
+        "first", F.row_number().over(of_term.orderBy("source")) == 1).filter((F.col("lang_docs") >= least_docs) | (F.col("term") == "")).checkpoint()
+    kept = counts.filter("term <> ''")
+    langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_if("first").alias("terms"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = counts.filter("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0)
     sources = sources.withColumn("absent", F.when(F.col("terms") > 0, share("0", "total", "terms")).otherwise(1)).checkpoint()
