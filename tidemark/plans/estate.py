@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.system import not_system
 from tidemark.operators import assess as E
 from tidemark.operators import catalog as C
+from tidemark.operators import graph as G
 from tidemark.operators import partition as P
 from tidemark.operators import translate as X
 from tidemark.session import new_run_dir
@@ -142,6 +143,27 @@ def catalog_column_privs_job(spark, tables_dir):
     return C.column_privs(_snap(spark, tables_dir), privs.filter("column_name <> ''"))
 
 
+def regrant_order_job(spark, tables_dir):
+    """Table grants with the step at which each can be repeated on the target, NULL if its grantor would lack the right."""
+    return G.regrant_order(catalog_table_privs_job(spark, tables_dir))
+
+
+def _references(spark, tables_dir):
+    s = _snap(spark, tables_dir)
+    tables = C.tables(s)
+    return tables, G.references(tables, C.foreign_keys(s))
+
+
+def load_waves_job(spark, tables_dir):
+    """The wave in which to load each table, after all tables it refers to."""
+    return G.load_waves(*_references(spark, tables_dir))
+
+
+def needed_tables_job(spark, tables_dir):
+    """Tables of other schemas that a schema needs when it is migrated on its own."""
+    return G.needed_tables(*_references(spark, tables_dir))
+
+
 def snapshot_dictionary_job(spark, tables_dir, snapshot_dir: str | None = None):
     """Land every dictionary relation partitioned by source; rows landed per relation and source."""
     return land_snapshot(spark, tables_dir, snapshot_dir or new_run_dir(spark, "snapshot"))
