@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.instants import instant
-from tidemark.operators.scan import max_before, previous_in_key
+from tidemark.operators.scan import latest_in_key, max_before, previous_in_key
 
 OPS = ("I", "U", "D")
 
@@ -219,26 +219,27 @@ def replay_conflicts(base: DataFrame, log: DataFrame, keys: Sequence[str],
     ).select("kind", *[F.col("r")[c].alias(c) for c in ["op", *keys, "change_time", "change_seq"]])
 
 
-def capture_changes(events: DataFrame, key: str, before: str = "before", after: str = "after",
+def capture_changes(events: DataFrame, key: str | Sequence[str], before: str = "before", after: str = "after",
                     time_col: str = "event_time", seq_col: str = "event_seq") -> DataFrame:
-    """Turn before/after row events into a change log keyed by ``key``.
+    """Turn before/after row events into a change log keyed by ``key``, one column or several.
 
     Insert (no before) gives ``I`` with the after row; update with an
     unchanged key gives ``U`` with the after row; delete gives ``D`` with the
     old key only; an update that moves the key gives ``D`` (old key) and
     ``I`` (new row).  Events with neither image give nothing.  No shuffle.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     fields = events.schema[after].dataType.fieldNames()
     b, a = F.col(before), F.col(after)
 
     def change(op: str, image: Column, key_only: bool) -> Column:
         cols = [
-            (image[f] if (f == key or not key_only) else F.lit(None).cast(events.schema[after].dataType[f].dataType)).alias(f)
+            (image[f] if (f in keys or not key_only) else F.lit(None).cast(events.schema[after].dataType[f].dataType)).alias(f)
             for f in fields
         ]
         return F.struct(F.lit(op).alias("op"), *cols)
 
-    same_key = b[key].eqNullSafe(a[key])
+    same_key = F.struct(*[b[k] for k in keys]).eqNullSafe(F.struct(*[a[k] for k in keys]))
     first = (
         F.when(b.isNull() & a.isNotNull(), change("I", a, False))
         .when(b.isNotNull() & a.isNotNull() & same_key, change("U", a, False))
@@ -256,6 +257,48 @@ def capture_changes(events: DataFrame, key: str, before: str = "before", after:
     )
 
 
+def row_history(log: DataFrame, keys: Sequence[str], columns: Sequence[str], chunks: int = 200) -> DataFrame:
+    """Every version of every row that replaying ``log`` on an empty table goes through.
+
+    A version is the key, ``valid_from``, ``valid_to`` (NULL if it still holds) and the other ``columns``.  States
+    are taken after all changes of one ``change_time``, by the rules of ``replay_changes``; equal ones that follow each other are one
+    version, so versions of a key never overlap.  A key with many changes is scanned in chunks.
+    """
+    payload = [c for c in columns if c not in keys]
+    settled = settle_changes(log, [*keys, "change_time"], payload).select(*keys, "change_time", "_last_id", "_last_row")
+    states = latest_in_key(settled, keys, ["change_time"], ["_last_id", "_last_row"], chunks)
+    state = F.when(F.col("_last_id") == "I", F.struct(F.col("_last_row").alias("row")))  # NULL while the row is absent
+    states = previous_in_key(states.select(*keys, "change_time", state.alias("state")).withColumn("held", F.struct("state")), keys, ["change_time"], "held", "before", chunks)
+    turns = states.filter(~F.col("state").eqNullSafe(F.col("before.state"))).withColumn("back", F.expr("timestamp_ntz'1970-01-01' - change_time"))
+    versions = previous_in_key(turns, keys, ["back"], "change_time", "valid_to", chunks)
+    return versions.filter("state is not null").select(
+        *keys, F.col("change_time").alias("valid_from"), "valid_to", *[F.col("state.row")[c].alias(c) for c in payload])
+
+
+def capture_gaps(events: DataFrame, key: str, before: str = "before", after: str = "after",
+                 time_col: str = "event_time", seq_col: str = "event_seq", chunks: int = 200) -> DataFrame:
+    """Row events whose before image contradicts what earlier events left: changes were lost or misordered.
+
+    An event is compared with the latest earlier one that names its old key.  Several may tie, and one
+    that left exactly the before image is enough.  Kind ``absent``: they left no row; ``changed``: they left other rows.
+    The first event of a key has nothing to contradict.  Repeated events count once.
+    """
+    place = [key, time_col, seq_col]
+    events = events.select(time_col, seq_col, before, after).distinct().checkpoint()
+    b, a = F.col(before), F.col(after)
+    # what an event leaves under each key that it names
+    old = events.select(b[key].alias(key), time_col, seq_col, F.when(a[key] == b[key], a).alias("left"))
+    new = events.filter(~a[key].eqNullSafe(b[key])).select(a[key].alias(key), time_col, seq_col, a.alias("left"))
+    named = old.union(new).filter(F.col(key).isNotNull())
+    marks = named.groupBy(*place).agg(F.count("left").alias("rows")).withColumn("mark", F.struct(time_col, seq_col, "rows"))
+    marks = previous_in_key(marks, [key], [time_col, seq_col], "mark", "last", chunks).filter("last is not null")
+    checked = events.select(b[key].alias(key), time_col, seq_col, b.alias("held")).join(marks.select(*place, "last"), place)
+    left = named.filter("left is not null").select(F.col(key).alias("k"), F.col(time_col).alias("t"), F.col(seq_col).alias("s"), "left")
+    sound = (F.col(key) == F.col("k")) & (F.col(f"last.{time_col}") == F.col("t")) & (F.col(f"last.{seq_col}") == F.col("s")) & F.col("held").eqNullSafe(F.col("left"))
+    return checked.join(left, sound, "left_anti").select(
+        time_col, seq_col, key, F.when(F.col("last.rows") == 0, "absent").otherwise("changed").alias("kind"))
+
+
 def late_changes(log: DataFrame, key: str, chunks: int = 200) -> DataFrame:
     """Log rows stamped earlier than a change logged before them (by sequence).
 

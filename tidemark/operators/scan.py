@@ -64,6 +64,21 @@ def previous_in_key(
     )
 
 
+def latest_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], chunks: int) -> DataFrame:
+    """``df`` with each of ``values`` NULL replaced by the last one that is set in an earlier row of the same key.
+
+    ``order`` columns must not be NULL, and rows of a key must differ in them.
+    """
+    ranged = _chunked(df, [*keys, *order], chunks)
+    upto = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    tails = ranged.groupBy(*keys, _CHUNK).agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(f"_tail_{v}") for v in values])
+    carry = tails.select(*keys, _CHUNK, *[F.last(f"_tail_{v}", ignorenulls=True).over(earlier).alias(f"_carry_{v}") for v in values])
+    rows = ranged.select([c for c in df.columns if c not in values] + [_CHUNK] + [F.last(v, ignorenulls=True).over(upto).alias(v) for v in values])
+    return rows.join(carry, [*keys, _CHUNK], "left").select(*[F.coalesce(c, f"_carry_{c}").alias(c) if c in values else c for c in df.columns])
+
+
 def max_before(df: DataFrame, order: str, value: str, out: str, chunks: int) -> DataFrame:
     """Add ``out``: the greatest ``value`` over all rows whose integral
     ``order`` is strictly smaller (NULL if there is none).

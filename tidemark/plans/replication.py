@@ -321,3 +321,15 @@ def apply_captured_changes_job(spark: SparkSession, tables_dir: str) -> DataFram
     log = R.capture_changes(events, "payment_id")
     columns = events.schema["after"].dataType.fieldNames()
     return R.replay_changes(None, log, ["payment_id"], columns=columns)
+
+
+def payment_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every payment, keyed by booking and payment, with the time span in which it was valid."""
+    events, keys = read_table(spark, tables_dir, "payment_events"), ["booking_id", "payment_id"]
+    columns = [*keys, "amount", "currency", "state"]
+    return R.row_history(R.capture_changes(events, keys), keys, columns, shuffle_partitions(spark))
+
+
+def capture_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment events that contradict the events captured before them."""
+    return R.capture_gaps(read_table(spark, tables_dir, "payment_events"), "payment_id", chunks=shuffle_partitions(spark))
