@@ -9,6 +9,7 @@ from tidemark.functions.rewrite import rewrite
 from tidemark.functions.types import is_fallback, target_type
 from tidemark.operators import partition as P
 from tidemark.operators import translate as X
+from tidemark.plans.views import create_views
 
 
 def test_fold_and_cut(spark):
@@ -125,18 +126,35 @@ def test_routing_and_partitioned_write(spark, scratch_dir):
     assert {(r.id, r.partition_name) for r in written.collect()} == {(1, "old"), (2, "late"), (3, "new"), (4, "old")}
 
 
-def test_migrate_views_logs_untranslated_constructs_and_unknown_relations(spark):
-    tables = spark.createDataFrame([(1, "APP", "T1")], "source_id long, schema string, table_name string")
+def test_created_views_answer_queries_and_failures_are_logged(spark, scratch_dir):
+    spark.createDataFrame([(1, 7), (2, 8)], "id long, owner_id long").write.parquet(f"{scratch_dir}/t1")
+    tables = spark.createDataFrame([(1, "APP", "T1"), (1, "Ops", "Log"), (2, "APP", "T1")], "source_id long, schema string, table_name string")
+    columns = spark.createDataFrame(
+        [(1, "APP", "T1", "ID", 1, "NUMBER", 10, 0), (1, "APP", "T1", "OWNER_ID", 2, "NUMBER", 10, 0), (1, "Ops", "Log", "At", 1, "DATE", None, None),
+         (1, "Ops", "Log", "Share", 2, "NUMBER", 3, 5), (2, "APP", "T1", "OTHER", 1, "CLOB", None, None)],
+        "source_id long, schema string, table_name string, column_name string, position int, type_name string, precision int, scale int")
     views = spark.createDataFrame([
-        (1, "APP", "V_OK", 'SELECT a."ID", SYSDATE FROM T1 a JOIN "APP"."V_OTHER" b ON a.id = b.id\n'),
-        (1, "APP", "V_OTHER", "SELECT id FROM app.t1"),
-        (1, "APP", "V_BAD", "SELECT nvl(x, 0) FROM T2, T1 WHERE a.id = b.id(+)"),
+        (1, "APP", "V_LATER", "SELECT v.id + 1 AS next FROM V_OK v"),  # reads a view that is created after it
+        (1, "APP", "V_OK", 'SELECT a."ID", SYSDATE AS today FROM T1 a LEFT JOIN "Ops"."Log" b ON b."At" < SYSDATE\n'),
+        (1, "Ops", "V_OTHER", "SELECT count(*) AS n FROM app.t1"),
+        (2, "APP", "V_OK", "SELECT other FROM t1"),
+        (1, "APP", "V_BAD", "SELECT nothing FROM T1"), (1, "APP", "V_UNREAD", "SELECT a.id FROM T1 a WHERE a.id = 1(+)"), (1, "APP", "V_NULL", None),
     ], "source_id long, schema string, view_name string, definition string")
-    got = {r.view_name: r for r in X.migrate_views(views, tables).collect()}
-    assert not got["V_OK"].failed and got["V_OK"].rules_fired == ["fold_names", "sysdate"]
-    assert not got["V_OTHER"].failed
-    assert got["V_BAD"].failed
-    assert got["V_BAD"].error_message == "outer join operator (+); NVL; unknown relation T2"
+    found = lambda *t: f"{scratch_dir}/t1" if t == (1, "APP", "T1") else None
+    log = {(r.source_id, r.view_name): r for r in create_views(views, tables, columns, "views_test", found).collect()}
+    assert len(log) == 7 and {k for k, r in log.items() if r.failed} == {(1, "V_BAD"), (1, "V_UNREAD"), (1, "V_NULL")}
+    assert "UNRESOLVED_COLUMN" in log[1, "V_BAD"].error_message and "SYNTAX" in log[1, "V_UNREAD"].error_message
+    rows = lambda *key: sorted(tuple(r) for r in spark.table(log[key].created_as).collect())
+    assert [r[0] for r in rows(1, "V_OK")] == [1, 2] and rows(1, "V_LATER") == [(2,), (3,)] and rows(1, "V_OTHER") == [(2,)] and rows(2, "V_OK") == []
+    assert log[1, "V_OK"].rules_fired == ["fold_names", "sysdate"]
+
+
+def test_rewritten_sequence_calls_and_dates(spark):
+    cases = {'x := "S"."Q"."NextVal" + "a"."b"."nextval"': "x := nextval('\"s\".\"q\"') + nextval('\"a\".\"b\"')",
+             "d = TO_DATE( '01.02.2020' , 'DD.MM.YYYY', 'X=Y') or to_date('1','2','3')": "d = to_date('01.02.2020', 'DD.MM.YYYY') or to_date('1','2','3')",
+             "to_date('1,2', 'x', 'y')": "to_date('1,2', 'x', 'y')", "to_date(a, 'x')": "to_date(a, 'x')", "": ""}
+    df = spark.createDataFrame([(k, v) for k, v in cases.items()], "text string, want string")
+    assert all(r.got == r.want for r in df.withColumn("got", rewrite(F.col("text"))[0]).collect())
 
 
 def test_schemes_from_dictionary_bounds_route_like_the_source(spark):

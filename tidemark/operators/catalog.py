@@ -54,10 +54,11 @@ def system_owners(s: Snapshot) -> DataFrame:
 
 
 def schemas(s: Snapshot) -> DataFrame:
-    """(source_id, schema): every user schema that owns a table."""
-    return s.tables.filter(not_system(F.col("owner"))).select(
-        "source_id", F.col("owner").alias("schema")
-    ).distinct()
+    """(source_id, schema): every user schema that owns anything, tables or not."""
+    owners = s.tables.select("source_id", "owner")
+    for other, owner in ((s.source, "owner"), (s.segments, "owner"), (s.constraints, "owner"), (s.sequences, "sequence_owner"), (s.partitions, "table_owner")):
+        owners = owners.union(other.select("source_id", owner))
+    return owners.filter(not_system(F.col("owner"))).select("source_id", F.col("owner").alias("schema")).distinct()
 
 
 def _tables(s: Snapshot) -> DataFrame:

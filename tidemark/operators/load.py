@@ -7,6 +7,7 @@ need rounding) sets the whole row aside with the first failing column.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -54,15 +55,15 @@ def _number(text: Column, precision: int | None, scale: int | None) -> tuple[Col
     if precision is None:
         # NUMBER without precision: up to 28 integer and 10 fraction digits fit exactly.
         value = t.try_cast("decimal(38,10)")
-        return t.rlike(r"^[+-]?\d+(\.\d{0,10})?$") & value.isNotNull(), value
+        return t.rlike(r"^[+-]?\d+(\.\d{0,10})?\z") & value.isNotNull(), value
     s = scale or 0
-    pattern = r"^[+-]?\d+$" if s <= 0 else rf"^[+-]?\d+(\.\d{{0,{s}}})?$"
+    pattern = r"^[+-]?\d+\z" if s <= 0 else rf"^[+-]?\d+(\.\d{{0,{s}}})?\z"
     wide = t.try_cast(f"decimal(38,{max(s, 0)})")
     fits = t.rlike(pattern) & wide.isNotNull() & (F.abs(wide) < F.lit(Decimal(10) ** (precision - s)))
     return fits, wide
 
 
-def _date(text: Column) -> tuple[Column, Column]:
+def date_value(text: Column) -> tuple[Column, Column]:
     """(fits, value) for a DATE given as ``[-]YYYY-MM-DD HH24:MI:SS``."""
     def part(i: int) -> Column:
         return F.regexp_extract(text, _DATE_PATTERN, i).try_cast("int")
@@ -72,8 +73,81 @@ def _date(text: Column) -> tuple[Column, Column]:
     return fits, value
 
 
+_FLOAT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
+def _float(text: Column, spark_type: str, special: bool) -> tuple[Column, Column]:
+    """(fits, value) for a floating-point number; ``special`` admits ``Nan``, ``Inf`` and ``-Inf``."""
+    t = F.trim(text)
+    value = t.try_cast(spark_type)
+    fits = t.rlike(_FLOAT_PATTERN) & (F.abs(value) < F.lit("inf").cast(spark_type))
+    return (fits | t.rlike(r"(?i)^(nan|-?inf)\z") if special else fits), value
+
+
+def _timestamp(text: Column, digits: int, zone: bool) -> tuple[Column, Column]:
+    """(fits, value) for ``YYYY-MM-DD HH24:MI:SS`` with up to ``digits`` fraction digits, rounded to
+    microseconds, halves up.  With ``zone`` an offset follows, and the value is the instant."""
+    offset = r" ([+-])(\d{2}):(\d{2})" if zone else ""
+    pattern = rf"^(\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}})(?:\.(\d{{1,{digits}}}))?{offset}\z"
+    part = lambda i: F.regexp_extract(text, pattern, i)
+    fits, whole = date_value(part(1))
+    fits = text.rlike(pattern) & fits & (F.substring(text, 1, 4) != "0000")
+    nanos = F.rpad(part(2), 9, "0").try_cast("long")
+    micros = F.expr("interval 1 microsecond") * F.floor((nanos + 500) / 1000)
+    if not zone:
+        return fits, whole + micros
+    minutes = (part(4).try_cast("int") * 60 + part(5).try_cast("int")) * F.when(part(3) == "-", -1).otherwise(1)
+    # without the detour over text, the session's time zone would matter
+    utc = F.concat((whole + micros - F.expr("interval 1 minute") * minutes).cast("string"), F.lit("Z")).try_cast("timestamp")
+    return fits & (part(5).try_cast("int") < 60) & minutes.between(-12 * 60, 14 * 60), utc
+
+
+def _day_interval(text: Column, day_digits: int, digits: int) -> tuple[Column, Column]:
+    """(fits, value) for ``[+-]DD HH24:MI:SS`` with up to ``digits`` fraction digits."""
+    pattern = rf"^([+-]?)(\d{{1,{day_digits}}}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d(?:\.\d{{1,{digits}}})?)\z"
+    part = lambda i: F.regexp_extract(text, pattern, i)
+    value = F.make_dt_interval(
+        *[part(i).try_cast("int") for i in (2, 3, 4)], part(5).try_cast("decimal(18,6)"))
+    return text.rlike(pattern), F.when(part(1) == "-", -value).otherwise(value)
+
+
+def _month_interval(text: Column, year_digits: int) -> tuple[Column, Column]:
+    """(fits, value) for ``[+-]YY-MM``."""
+    pattern = rf"^([+-]?)(\d{{1,{year_digits}}})-(0\d|1[01])\z"
+    part = lambda i: F.regexp_extract(text, pattern, i)
+    value = F.make_ym_interval(part(2).try_cast("int"), part(3).try_cast("int"))
+    return text.rlike(pattern), F.when(part(1) == "-", -value).otherwise(value)
+
+
+def _measurement(c: SourceColumn, value: Column) -> tuple[Column, Column, str] | None:
+    """As ``convert`` for floating-point, raw, timestamp and interval types, else None."""
+    kind = re.sub(r"\s*\(\d+\)", "", c.type_name).upper()
+    sizes = [int(n) for n in re.findall(r"\((\d+)\)", c.type_name)]
+    size = lambda i, default: sizes[i] if i < len(sizes) else default
+    if kind in ("FLOAT", "BINARY_FLOAT", "BINARY_DOUBLE"):
+        short = kind == "BINARY_FLOAT" or kind == "FLOAT" and (c.precision or size(0, 126)) <= 24
+        spark_type = "float" if short else "double"
+        return *_float(value, spark_type, kind != "FLOAT"), spark_type
+    if kind == "RAW":
+        most = c.length or size(0, 2000)
+        # pairs of digits, counted apart: a long repetition would make the pattern slow
+        fits = value.rlike(r"^[0-9A-Fa-f]+\z") & (F.length(value) % 2 == 0) & (F.length(value) <= 2 * most)
+        return fits, F.unhex(F.when(fits, value)), "binary"
+    if kind == "TIMESTAMP":
+        return *_timestamp(value, size(0, 6), False), "timestamp_ntz"
+    if kind == "TIMESTAMP WITH TIME ZONE":
+        return *_timestamp(value, size(0, 6), True), "timestamp"
+    if kind == "INTERVAL DAY TO SECOND":
+        return *_day_interval(value, size(0, 2), size(1, 6)), "interval day to second"
+    if kind == "INTERVAL YEAR TO MONTH":
+        return *_month_interval(value, size(0, 2)), "interval year to month"
+    return None
+
+
 def convert(c: SourceColumn, value: Column) -> tuple[Column, Column, str]:
     """(fits, converted value, Spark type) of one source column."""
+    if measurement := _measurement(c, value):
+        return measurement
     t = base_type(c.type_name)
     if t in ("VARCHAR2", "CHAR", "VARCHAR"):
         text = as_text(value)
@@ -109,7 +183,7 @@ def convert(c: SourceColumn, value: Column) -> tuple[Column, Column, str]:
             spark_t = f"decimal({max(p, s)},{s})"
         return fits, wide.cast(spark_t), spark_t
     if t == "DATE":
-        fits, v = _date(value)
+        fits, v = date_value(value)
         return fits, v, "timestamp_ntz"
     raise ValueError(f"no conversion for source type {c.type_name}")
 
@@ -118,20 +192,21 @@ def _is_binary(df: DataFrame, column: str) -> bool:
     return df.schema[column].dataType.typeName() == "binary"
 
 
-def conform_types(df: DataFrame, rowid: str, columns: Sequence[SourceColumn]) -> DataFrame:
-    """One row per row: the row id, every column converted to its target type
+def conform_types(df: DataFrame, rowid: str | Sequence[str], columns: Sequence[SourceColumn]) -> DataFrame:
+    """One row per row: the row id (or several columns to carry along), every column converted to its target type
     (under its target name) and ``reject_reason``, the first source column in
     position order whose value does not fit, or NULL.  A rejected row has all
     converted values NULL.  Empty text counts as NULL."""
+    carried = [rowid] if isinstance(rowid, str) else list(rowid)
     converted = []
     for c in columns:
         raw = _empty_is_null(F.col(c.column), _is_binary(df, c.column))
         fits, value, spark_t = convert(c, raw)
         converted.append((c, raw.isNull() | F.coalesce(fits, F.lit(False)), F.when(raw.isNotNull(), value), spark_t))
     reason = F.coalesce(*[F.when(~ok, F.lit(c.name)) for c, ok, _, _ in converted], F.lit(None).cast("string"))
-    return df.select(F.col(rowid), *[F.when(ok, v).alias(c.target_name) for c, ok, v, _ in converted],
+    return df.select(*carried, *[F.when(ok, v).alias(c.target_name) for c, ok, v, _ in converted],
                      reason.alias("reject_reason")) \
-        .select(F.col(rowid),
+        .select(*carried,
                 *[F.when(F.col("reject_reason").isNull(), F.col(c.target_name)).cast(t).alias(c.target_name)
                   for c, _, _, t in converted],
                 "reject_reason")

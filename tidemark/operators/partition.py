@@ -52,20 +52,28 @@ def subpartition_columns(s: Snapshot) -> DataFrame:
              (F.col("pos") + 1).cast("int").alias("column_position"), "type", "position", "values")
 
 
+def keyed_partitions(cols: DataFrame, group: list[str]) -> DataFrame:
+    """``group``, ``type, position, values, key, columns``: each distinct partition with its key columns and their number."""
+    names = F.array_distinct(F.transform(F.array_sort(F.collect_set(F.struct("column_position", "column_name"))), lambda x: x["column_name"]))
+    return cols.groupBy(*group, "type", "position", "values").agg(names.alias("names")).select(
+        *group, "type", "position", "values", F.array_join("names", ", ").alias("key"), F.size("names").alias("columns"))
+
+
+def bounds_order(name: str) -> list:
+    """The order of an object's partitions, also of those listed at one position."""
+    return ["position", F.col("values").asc_nulls_first(), name]
+
+
 def _bounds(cols: DataFrame, group: list[str], scope: list[str]) -> DataFrame:
-    keyed = cols.groupBy(*group, "type", "position", "values").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("column_position", "column_name"))),
-                                 lambda x: x["column_name"]), ", ").alias("key"),
-        F.count("column_name").alias("_ncols"),
-    )
+    keyed = keyed_partitions(cols, group)
     t, v = F.col("type"), F.col("values")
     pieces = F.when(v == "", F.array().cast("array<string>")).otherwise(F.split(v, ",", -1))
-    lists = keyed.filter((t == "LIST") & (F.col("_ncols") == 1)).select(
+    lists = keyed.filter((t == "LIST") & (F.col("columns") == 1)).select(
         *group, "type", "key", F.coalesce(v == "DEFAULT", F.lit(False)).alias("is_default"),
         pieces.alias("values"))
     previous = F.lag("values", 1, "MINVALUE").over(
-        Window.partitionBy(*scope).orderBy("position", F.col("values").asc_nulls_first()))
-    ranges = keyed.filter((t == "RANGE") & (F.col("_ncols") == 1)).select(
+        Window.partitionBy(*scope).orderBy(*bounds_order(group[-1])))
+    ranges = keyed.filter((t == "RANGE") & (F.col("columns") == 1)).select(
         *group, "type", "key", F.lit(False).alias("is_default"), F.array(previous, v).alias("values"))
     hashes = keyed.filter(t == "HASH").select(
         *group, "type", "key", F.lit(False).alias("is_default"),

@@ -17,6 +17,7 @@ from tidemark.operators import catalog as C
 from tidemark.operators import graph as G
 from tidemark.operators import partition as P
 from tidemark.operators import translate as X
+from tidemark.plans.views import create_views
 from tidemark.session import new_run_dir
 from tidemark.sources.dictionary import Snapshot, land_snapshot
 from tidemark.sources.files import read_table
@@ -334,6 +335,6 @@ def sync_sequences_job(spark, tables_dir):
 
 
 def migrate_views_job(spark, tables_dir):
-    """Translate every user view and check that it can run over the migrated tables."""
+    """Create every user view that Spark can analyse; one log row per view, with Spark's message where it can't."""
     s = _snap(spark, tables_dir)
-    return X.migrate_views(C.views(s), C.tables(s))
+    return create_views(C.views(s), C.tables(s), C.columns(s))

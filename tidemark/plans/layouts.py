@@ -26,6 +26,16 @@ GUESTS = SourceTable(
 # CRM.BOOKINGS, exported already typed; loaded as it is.
 BOOKINGS = SourceTable(schema="CRM", name="BOOKINGS", export="bookings", rowid=None)
 
+# The columns that all exported partitioned tables share.
+MEASUREMENTS = (
+    SourceColumn("SHARE", "share", "FLOAT(24)"),
+    SourceColumn("READING", "reading", "BINARY_DOUBLE"),
+    SourceColumn("TOKEN", "token", "RAW(16)"),
+    SourceColumn("LOGGED_AT", "logged_at", "TIMESTAMP(9)"),
+    SourceColumn("SEEN_AT", "seen_at", "TIMESTAMP(6) WITH TIME ZONE"),
+    SourceColumn("TOOK", "took", "INTERVAL DAY(2) TO SECOND(6)"),
+)
+
 # Check constraints of CRM.BOOKINGS, translated to Spark SQL.
 BOOKINGS_CHECKS = {
     "bookings_amount_check": "amount >= 0",

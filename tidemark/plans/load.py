@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import load as L
-from tidemark.plans.layouts import BOOKINGS, GUESTS
-from tidemark.session import new_run_dir
+from tidemark.operators import partition as P
+from tidemark.operators.routing import route, routing_bounds
+from tidemark.plans.layouts import BOOKINGS, GUESTS, MEASUREMENTS
+from tidemark.session import new_run_dir, shuffle_partitions
+from tidemark.sources.dictionary import Snapshot
 from tidemark.sources.files import read_table
 from tidemark.sources.layout import SourceTable
 
@@ -101,3 +104,67 @@ def load_tables(spark: SparkSession, tables_dir: str, plan: Sequence[SourceTable
 def load_tables_job(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load CRM.GUESTS and CRM.BOOKINGS; the log row of each, failures included."""
     return load_tables(spark, tables_dir, [GUESTS, BOOKINGS], target_dir or new_run_dir(spark, "load"))
+
+
+# ---- partitioned tables -------------------------------------------------------------
+
+TABLE = ["source_id", "schema", "table_name"]
+#: Folders of a load: what became of a row, its table, its partition.
+FOLDERS = ["outcome", *TABLE, "partition_name", "subpartition_name"]
+
+
+def conform_measurements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of all exported partitioned tables as typed values, with the reason of each rejected row."""
+    return L.conform_types(read_table(spark, tables_dir, "partition_export"), "row_ref", MEASUREMENTS)
+
+
+def route_from_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The partition of every exported row, by the bounds in its source's dictionary."""
+    rows = read_table(spark, tables_dir, "partition_export").select(
+        "row_ref", "source_id", F.col("table_owner").alias("schema"), "table_name", "partition_values")
+    columns = P.partition_columns(Snapshot.read(spark, tables_dir))
+    routed = route(rows, columns, TABLE, "partition_name", "partition_values", shuffle_partitions(spark))
+    return routed.select("row_ref", "type", F.when(F.col("type") != "HASH", F.col("partition_name")).alias("partition_name"), "remainder")
+
+
+def load_partitioned_tables(rows: DataFrame, first: DataFrame, second: DataFrame, target_dir: str, chunks: int = 200) -> DataFrame:
+    """Write the rows of many tables under the one or two levels of partitions that the dictionary describes.
+
+    ``rows`` has ``source_id, schema, table_name, partition_values, subpartition_values`` and typed columns with ``reject_reason``;
+    ``first`` and ``second`` are the rows of ``partition_columns`` and ``subpartition_columns``.  A table whose first level can't be
+    used is written unpartitioned, and a second level only counts if every partition has a usable one.
+
+    One write leaves a folder for each table, partition and subpartition below ``outcome=loaded``.  Rows that did not convert
+    or fit no partition are kept beside them.  Returns each table's layout and its rows by outcome, counted in what was written.
+    """
+    spark = rows.sparkSession
+    schemes, _ = routing_bounds(first, TABLE, "partition_name")
+    within = [*TABLE, "partition_name"]
+    below, _ = routing_bounds(second, within, "subpartition_name")
+    below = first.select(*within).distinct().join(below, within, "left").groupBy(*TABLE).agg(
+        F.min("type").alias("below"), (F.every(F.col("type").isNotNull()) & (F.min("type") == F.max("type"))).alias("usable"))
+    layouts = schemes.select(*TABLE, "type").join(below.filter("usable").drop("usable"), TABLE, "left").checkpoint()
+
+    routed = route(rows.checkpoint(), first, TABLE, "partition_name", "partition_values", chunks).drop("type", "remainder").checkpoint()
+    second = second.join(layouts.filter("below is not null"), TABLE, "left_semi")
+    routed = route(routed, second, within, "subpartition_name", "subpartition_values", chunks).drop("type", "remainder")
+    routed = routed.join(layouts, TABLE, "left")
+    misfit = F.col("type").isNotNull() & F.col("partition_name").isNull() | F.col("below").isNotNull() & F.col("subpartition_name").isNull()
+    outcome = F.when(F.col("reject_reason").isNotNull(), "unconverted").when(misfit, "unplaced").otherwise("loaded")
+    routed = routed.withColumn("outcome", outcome).drop("type", "below")
+    routed.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS).parquet(target_dir)
+
+    written = spark.read.schema(routed.schema).parquet(target_dir)
+    count = lambda name: F.count_if(F.col("outcome") == name).alias(f"rows_{name}")
+    return written.groupBy(*TABLE).agg(F.count(F.lit(1)).alias("rows_read"), count("unconverted"), count("unplaced"), count("loaded")).join(
+        layouts, TABLE, "left").select(*TABLE, F.coalesce(F.when(F.col("type").isNotNull(), F.concat_ws("-", "type", "below")), F.lit("NONE")).alias("layout"),
+                                       "rows_read", "rows_unconverted", "rows_unplaced", "rows_loaded")
+
+
+def load_partitioned_tables_job(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load every exported partitioned table under its source's own layout; each table's layout and rows by outcome."""
+    s = Snapshot.read(spark, tables_dir)
+    export = read_table(spark, tables_dir, "partition_export").withColumnRenamed("table_owner", "schema")
+    rows = L.conform_types(export, ["row_ref", *TABLE, "partition_values", "subpartition_values"], MEASUREMENTS)
+    return load_partitioned_tables(rows, P.partition_columns(s), P.subpartition_columns(s), target_dir or new_run_dir(spark, "partitioned_tables"),
+                                   shuffle_partitions(spark))

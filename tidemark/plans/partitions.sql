@@ -2,7 +2,7 @@
 WITH cat AS (
     SELECT source_id, schema, table_name, partition_name, type, position, values, string_agg(column_name, ', ' ORDER BY column_position) AS key,
         count(column_name) AS ncols
-    FROM (SELECT source_id, table_owner AS schema, table_name, partition_name,
+    FROM (SELECT DISTINCT source_id, table_owner AS schema, table_name, partition_name,
     unnest(partition_key) AS column_name, CAST(generate_subscripts(partition_key, 1) AS INT) AS column_position,
     partitioning_type AS type, partition_position AS position, high_value AS values
 FROM dict_partitions
@@ -12,7 +12,7 @@ SELECT source_id, schema, table_name, partition_name, type, key, coalesce(values
     CASE WHEN values = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(values, ',') END AS values
 FROM cat WHERE type = 'LIST' AND ncols = 1
 UNION ALL
-SELECT source_id, schema, table_name, partition_name, type, key, false, [lag(values, 1, 'MINVALUE') OVER (PARTITION BY source_id, schema, table_name ORDER BY position, values NULLS FIRST), values]
+SELECT source_id, schema, table_name, partition_name, type, key, false, [lag(values, 1, 'MINVALUE') OVER (PARTITION BY source_id, schema, table_name ORDER BY position, values NULLS FIRST, partition_name), values]
 FROM cat WHERE type = 'RANGE' AND ncols = 1
 UNION ALL
 SELECT source_id, schema, table_name, partition_name, type, key, false, [CAST(position - 1 AS VARCHAR)] FROM cat WHERE type = 'HASH'
