@@ -205,10 +205,18 @@ def test_packing(spark, docs, empty):
     assert sum(map(len, whole.values())) == sum(r.length for r in rows) and packing.pack_documents(empty, path).count() == 0
 
 
-def test_packing_fills_sequences_however_many_are_open(spark):
-    n = 20_000  # long pieces, each of which leaves room for just one of as many short ones
-    pieces = spark.range(2 * n).selectExpr("id as doc_id", "0 as piece", f"if(id < {n}, 1100, 948) as length")
-    assert packing.pack(pieces).select("sequence_id").distinct().count() == n
+def test_packing_stays_full_with_few_open_sequences(spark):
+    rng = np.random.default_rng(6)
+    lengths = np.minimum(rng.lognormal(6, 1, 60_000).astype(int) + 1, 2048)
+    pieces = spark.createDataFrame([(i, 0, int(n)) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
+    packed = packing.pack(pieces, most_open=256).select("sequence_id", "offset", "length").toPandas()
+    assert packed.groupby("sequence_id").length.sum().max() <= 2048
+    assert packed.sequence_id.nunique() < 1.02 * lengths.sum() / 2048 + 256
+
+
+def test_the_fullest_sequence_closes_first():
+    bins = packing.OpenSequences(10, 2)
+    assert [bins.place(n) for n in (6, 7, 8, 2, 3, 4)] == [(0, 0), (1, 0), (2, 0), (2, 8), (0, 6), (3, 0)]
 
 
 def test_sharding(spark, docs, empty):
@@ -221,6 +229,12 @@ def test_sharding(spark, docs, empty):
     assert sharding.interleave(docs).count() == docs.count() and sharding.interleave(empty).count() == 0
 
 
+def test_small_sources_leave_the_mixture_alone(spark):
+    df = spark.range(6000).selectExpr("id as doc_id", "if(id < 3000, 'big', concat('s', id)) as source")
+    held = [r["count"] for r in sharding.interleave(df, shards=6).filter("source = 'big'").groupBy("shard").count().collect()]
+    assert len(held) == 6 and all(400 < n < 600 for n in held)
+
+
 def test_sharding_places_each_row_once(docs):
     rows = sharding.shard_documents(docs).collect()
     size = lambda t: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode()))

@@ -135,11 +135,18 @@ def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, perce
     return np.concatenate(owners), np.concatenate(keys), np.concatenate(early)
 
 
-def _postings(docs: DataFrame, k: int, percent: int, classes, recurring: HashFilter | None = None, wanted: HashFilter | None = None) -> DataFrame:
-    """``key, set_id, size_class, early`` of the index, or of those keys that pass the filter ``wanted``."""
+def _listed(batch: pa.RecordBatch, rows: HashFilter) -> pa.RecordBatch:
+    """The rows of ``batch`` whose first column, ``_row``, may be in the filter."""
+    return batch.filter(pa.array(rows.holds(batch.column(0).to_numpy().view(np.uint64))))
+
+
+def _postings(docs: DataFrame, one: HashFilter, k: int, percent: int, classes, recurring: HashFilter | None = None, wanted: HashFilter | None = None) -> DataFrame:
+    """``key, set_id, size_class, early`` of the index, or of those keys that pass the filter ``wanted``.
+
+    ``one`` has a row of each set, so that copies don't pass for sets that share their keys."""
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in words_of(batch.column(0), PRINTED, lower=True):
+            for w in words_of(_listed(batch, one).column(1), PRINTED, lower=True):
                 hashes, first = shingle_sets(w, k)
                 owner, key, early = index_keys(hashes, first, classes.value, percent, recurring)
                 if wanted:
@@ -148,7 +155,7 @@ def _postings(docs: DataFrame, k: int, percent: int, classes, recurring: HashFil
                 columns = key.view(np.int64), _set_ids(hashes, first)[owner], size_classes(np.diff(first), percent)[owner], early
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "set_id", "size_class", "early"])
 
-    return docs.select("text").mapInArrow(postings, "key long, set_id long, size_class int, early boolean")
+    return docs.select("_row", "text").mapInArrow(postings, "key long, set_id long, size_class int, early boolean")
 
 
 def _by_class(sets: DataFrame) -> DataFrame:
@@ -157,14 +164,15 @@ def _by_class(sets: DataFrame) -> DataFrame:
     return both.withColumn("native", F.expr("size_class = layer")).withColumn("node", F.xxhash64("set_id", "layer"))
 
 
-def _candidates(docs: DataFrame, k: int, percent: int) -> DataFrame:
+def _candidates(docs: DataFrame, one: HashFilter, k: int, percent: int) -> DataFrame:
     """``node, group``: sets that may be alike share a group in the size class of the larger one."""
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(_token_classes(docs, k))
-    recurring = HashFilter.of(_postings(docs, k, percent, classes).groupBy("key").count().filter("count > 1"), "key")
-    shared = _postings(docs, k, percent, classes, recurring).groupBy("key").agg(
-        F.min("set_id").alias("least"), F.max("set_id").alias("most"), F.bool_or("early").alias("early")).filter("early and least <> most")
-    postings = _by_class(_postings(docs, k, percent, classes, recurring, HashFilter.of(shared, "key")).checkpoint())
+    recurring = HashFilter.of(_postings(docs, one, k, percent, classes).groupBy("key").count().filter("count > 1"), "key")
+    # only counts are shuffled for each key, not the sets that have it
+    shared = _postings(docs, one, k, percent, classes, recurring).groupBy("key").agg(
+        F.count(F.lit(1)).alias("sets"), F.bool_or("early").alias("early")).filter("early and sets > 1")
+    postings = _by_class(_postings(docs, one, k, percent, classes, recurring, HashFilter.of(shared, "key")).checkpoint())
     hubs = postings.groupBy("key", "layer").agg(F.min(F.when(F.col("early"), F.col("node"))).alias("hub"), F.bool_or("native").alias("any_native"))
     met = postings.join(hubs.filter("any_native and hub is not null"), ["key", "layer"]).filter("node <> hub")
     return components(met, "node", "hub").withColumnRenamed("component", "group")
@@ -200,7 +208,7 @@ def _links(docs: DataFrame, members: DataFrame, k: int, percent: int) -> DataFra
 
     def of_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(listed.holds(batch.column(0).to_numpy().view(np.uint64))))
+            yield _listed(batch, listed)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,8 +247,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
     shared_root(docs.sparkSession)
     sets = _sets(docs, k, percent).checkpoint()
     one = sets.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min("_row").alias("_row"), F.first("n_shingles").alias("n_shingles"), F.first("size_class").alias("size_class"))
-    members = _by_class(one).join(_candidates(docs, k, percent), "node")
+        F.min("_row").alias("_row"), F.first("n_shingles").alias("n_shingles"), F.first("size_class").alias("size_class")).checkpoint()
+    members = _by_class(one).join(_candidates(docs, HashFilter.of(one, "_row"), k, percent), "node")
     parts = members.groupBy("group").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / _TILE_SETS), F.ceil(F.sum("n_shingles") / _TILE_TOKENS)).cast("long").alias("parts"))
     members = members.join(parts, "group").select(

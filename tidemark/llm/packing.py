@@ -1,11 +1,9 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Documents become pieces of at most one sequence.  Each task takes its pieces
-longest first and puts every piece where it leaves the least room.
-A bitset holds a bit for each amount of free space that some open sequence has,
-so the best fit is the lowest set bit at or above the piece's length.  A sequence
-stays open until it is full, as the short pieces that fill it come last.  That
-takes a number in memory for each part-filled sequence, at most one a document.
+Documents become pieces of at most one sequence, which arrive in the order of a hash.  Each
+goes to the open sequence that it leaves the least room in.  A bitset holds a bit for each amount of free space that some open
+sequence has, so the best fit is the lowest set bit at or above the piece's length.  A task keeps a fixed number
+of sequences open, and the fullest closes first, so memory doesn't grow with the table.
 
 Only lengths are shuffled for packing; token ids travel with the pieces if asked for.
 """
@@ -16,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +26,12 @@ from pyspark.sql import types as T
 from tidemark.llm.words import PRINTED, blocks, word_bounds
 from tidemark.sources.files import read_table
 
-#: Words whose tokens a worker remembers, about 200 MB at most.
-REMEMBERED = 1_000_000
-_TEXT_BYTES = 4 << 20
+#: Words whose tokens a worker remembers; with at most 64 bytes each, they take up to about 20 MB.
+REMEMBERED = 100_000
+_REMEMBERED_BYTES = 64
+_TEXT_BYTES = 1 << 20
+#: Sequences that a task keeps open.
+OPEN = 16_384
 
 
 @lru_cache(1)
@@ -59,10 +61,9 @@ def token_ids(column: pa.Array, path: str) -> Iterator[np.ndarray]:
             part = fresh[i : i + 10_000]
             codes = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
             new.update((w, np.array(c.ids, np.uint32).tobytes()) for w, c in zip(part, codes))
-        if len(known) + len(new) <= REMEMBERED:
-            known.update(new)
-            new = known
         ids = [known[w] if w in known else new[w] for w in distinct]
+        short = ((w, ids) for w, ids in new.items() if len(w) + len(ids) <= _REMEMBERED_BYTES)
+        known.update(islice(short, REMEMBERED - len(known)))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first = np.cumsum(sizes) - sizes
         index = coded.indices.to_numpy()
@@ -103,8 +104,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 class OpenSequences:
     """The sequences that still take pieces."""
 
-    def __init__(self, capacity: int):
-        self.capacity, self.begun = capacity, 0
+    def __init__(self, capacity: int, most: int = OPEN):
+        self.capacity, self.most, self.begun, self.open = capacity, most, 0, 0
         self.by_space: list[list[int]] = [[] for _ in range(capacity + 1)]
         self.spaces = 0  # bit n: some open sequence has room for n tokens
 
@@ -112,6 +113,7 @@ class OpenSequences:
         sequence = self.by_space[space].pop()
         if not self.by_space[space]:
             self.spaces ^= 1 << space
+        self.open -= 1
         return sequence
 
     def place(self, length: int) -> tuple[int, int]:
@@ -125,19 +127,22 @@ class OpenSequences:
             self.begun += 1
         left = space - length
         if left:
+            if self.open == self.most:
+                self._take((self.spaces & -self.spaces).bit_length() - 1)  # the fullest closes
+            self.open += 1
             self.by_space[left].append(sequence)
             self.spaces |= 1 << left
         return sequence, self.capacity - space
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, tasks: int = 1) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, tasks: int = 1, most_open: int = OPEN) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` that best fit gives them.
 
     ``pieces`` has ``length``, from 1 to ``capacity``.  Each of ``tasks`` packs
-    its share, longest pieces first, and leaves a few sequences part-filled at its end.
+    its share with up to ``most_open`` open sequences, which stay part-filled at its end.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins, base = OpenSequences(capacity), TaskContext.get().partitionId() << 40
+        bins, base = OpenSequences(capacity, most_open), TaskContext.get().partitionId() << 40
         for batch in batches:
             spots = [bins.place(n) for n in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -146,7 +151,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, tasks: int = 1) -> DataFrame:
 
     pieces = pieces.drop("sequence_id", "offset")
     at = pieces.columns.index("length")
-    order = [F.col("length").desc(), "doc_id", "piece"]
+    order = [F.xxhash64(F.lit(1), "doc_id", "piece"), "doc_id", "piece", "length"]
     schema = T.StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     return pieces.repartition(tasks, F.xxhash64("doc_id", "piece")).sortWithinPartitions(*order).mapInArrow(packed, schema)
 

@@ -1,8 +1,8 @@
 """Cut a corpus into shards that all hold the same mixture of sources.
 
 Rows of each source are shuffled by a seeded hash and ranked.  A row's rank as
-a fraction of its source's size places it between 0 and 1, so sorting all rows
-by that fraction interleaves the sources in proportion.  Equal cuts of this
+a fraction of its source's size places it between 0 and 1.  Each source starts at an offset of its own within
+its first step, so that many small sources don't all meet in the middle.  Sorting all rows by that fraction interleaves the sources in proportion.  Equal cuts of this
 order give shards with the mixture of the whole.
 
 No window spans a whole source.  Rows are ranked within narrow slices, and
@@ -12,6 +12,8 @@ is ranked by many tasks.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tidemark.sources.files import read_table
 
 
 def interleave(docs: DataFrame, shards: int = 8, seed: int = 17, key: str = "doc_id", source: str = "source",
-               slice_rows: int = 1024, carried: tuple[str, ...] = ()) -> DataFrame:
+               slice_rows: int | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
     """``key, source, shard, slot`` and the columns ``carried`` for every row of ``docs``.
 
     Shard sizes differ by one row at most, and slots count from 0 in each
@@ -28,14 +30,15 @@ def interleave(docs: DataFrame, shards: int = 8, seed: int = 17, key: str = "doc
     table gives no rows.  Other columns are not read.
     """
     n = docs.count()
-    slices = max(1, n // slice_rows)
+    slices = max(1, n // (slice_rows or max(1024, isqrt(n))))  # neither a slice nor their number outgrows a task
     rows = docs.select(F.col(key).alias("_key"), F.coalesce(F.col(source), F.lit("")).alias("_source"),
                        *[F.col(c).alias(f"_with_{c}") for c in carried])
     ties = [f"_with_{c}" for c in carried]  # rows that repeat a key keep their places from run to run
     rows = rows.withColumn("_r", F.xxhash64(F.lit(seed), "_key")).withColumn("_slice", F.pmod(F.shiftright("_r", 20), F.lit(slices)))
     ranked = _ranked(rows, ["_source"], "_slice", ["_r", "_key", *ties], "_rank")
     sizes = rows.groupBy("_source").agg(F.count(F.lit(1)).alias("_size"))
-    placed = ranked.join(sizes, "_source").withColumn("_at", (F.col("_rank") + 0.5) / F.col("_size"))
+    offset = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(1 << 20)) / float(1 << 20)
+    placed = ranked.join(sizes, "_source").withColumn("_at", (F.col("_rank") + offset) / F.col("_size"))
     placed = placed.withColumn("_slice", F.floor(F.col("_at") * slices))
     order = _ranked(placed, [], "_slice", ["_at", "_source", "_r", "_key", *ties], "_g")
     shard = F.expr(f"_g * {shards} div {max(n, 1)}")
