@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -142,6 +143,18 @@ def test_line_quality_learns_and_takes_odd_rows(spark, docs, empty):
     assert len(odd) == docs.count() and all(0 <= r.score <= 1 for r in odd) and quality.score(empty, field).count() == 0
 
 
+def test_without_labels_all_documents_stay(docs):
+    none = docs.selectExpr("doc_id", "1 as quality").limit(0)
+    assert quality.keep_good(docs, none).count() == docs.count()
+    assert {r.score for r in quality.score(docs, quality.train(docs, none)).collect()} == {0.5}
+
+
+def test_long_runs_of_spaces_are_read_once():
+    text = "jo [at] host [dot] org" + " " * 300_000 + "(dot"  # quadratic time would take minutes
+    started = time.monotonic()
+    assert identifiers._redacted(text) == "<email>" + text[22:] and time.monotonic() - started < 20
+
+
 def test_toxicity_learns_and_takes_odd_rows(spark, docs, empty):
     rng = random.Random(4)
     bad = ["grubble", "snarkle", "vexish"]  # made-up insults

@@ -58,7 +58,8 @@ def _spelled(words: list[str]) -> tuple[re.Pattern, list[re.Pattern]]:
 
 
 _SPELLED = [_spelled(words) for words in _DIGITS]
-_SIGNS = re.compile(r"(?i)\s*[\[({<]\s*(?:(at)|(dot)|plus)\s*[\])}>]\s*")
+#: White space before the bracket counts from where it begins, so a long run of it is read once.
+_SIGNS = re.compile(r"(?i)(?:(?<!\s)\s++)?[\[({<]\s*(?:(at)|(dot)|plus)\s*[\])}>]\s*")
 #: "first dot last at host dot name".  A match without ``host`` is no address.
 _BARE = re.compile(r"(?i)[a-z0-9._%+-]++(?: dot [a-z0-9._%+-]++)*+(?P<host>(?: at |@)[a-z0-9-]+(?:(?: dot |\.)[a-z0-9-]+)*(?: dot |\.)[a-z]{2,}\b)?+")
 _BARE_SIGN = re.compile(r"(?i) (?:(at)|dot) ")

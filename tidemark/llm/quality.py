@@ -113,8 +113,9 @@ def fit(doc: np.ndarray, x: np.ndarray, good: np.ndarray, rounds: int = 300, rat
     return LineField(weights[:-4], weights[-4:].reshape(2, 2))
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> LineField:
-    """Fit the field on up to ``most`` of the documents in ``labels`` (``doc_id, quality``), picked by a hash of the id."""
+def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> LineField | None:
+    """Fit the field on up to ``most`` of the documents in ``labels`` (``doc_id, quality``), picked by a hash of the id.
+    None if no labelled document has words."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words_of(batch.column(2), PRINTED):
@@ -126,12 +127,18 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> LineField:
     picked = labels.select(F.col("doc_id"), F.col("quality").cast("int").alias("good")).dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.xxhash64("doc_id").alias("doc"), "good", "text")
     found = texts.mapInArrow(lines, "doc long, good int, x array<double>").toPandas()
+    if found.empty:
+        return None
     found = found.iloc[np.argsort(found["doc"].to_numpy(), kind="stable")]
     return fit(found["doc"].to_numpy(), np.array(found["x"].tolist()).reshape(len(found), -1), found["good"].to_numpy())
 
 
-def score(docs: DataFrame, field: LineField) -> DataFrame:
-    """``docs`` with ``score``, from 0 for bad to 1 for good; a text without words, or a NULL one, scores 0."""
+def score(docs: DataFrame, field: LineField | None) -> DataFrame:
+    """``docs`` with ``score``, from 0 for bad to 1 for good; a text without words, or a NULL one, scores 0.
+    Without a field nothing is known, and all score 0.5."""
+    if field is None:
+        return docs.withColumn("score", F.lit(0.5))
+
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = np.zeros(len(batch))
@@ -153,8 +160,10 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
-    """``docs`` without those of which the field trained on ``labels`` says less than ``least``."""
-    return score(docs, train(docs, labels)).filter(F.col("score") >= least).select(*docs.columns)
+    """``docs`` without those of which the field trained on ``labels`` says less than ``least``, such as texts without words.
+    Without any labels all stay."""
+    field = train(docs, labels)
+    return docs if field is None else score(docs, field).filter(F.col("score") >= least).select(*docs.columns)
 
 
 def score_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
