@@ -135,9 +135,10 @@ def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, perce
     return np.concatenate(owners), np.concatenate(keys), np.concatenate(early)
 
 
-def _listed(batch: pa.RecordBatch, rows: HashFilter) -> pa.RecordBatch:
-    """The rows of ``batch`` whose first column, ``_row``, may be in the filter."""
-    return batch.filter(pa.array(rows.holds(batch.column(0).to_numpy().view(np.uint64))))
+def _listed(batch: pa.RecordBatch, rows: HashFilter) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` whose first column, ``_row``, may be in the filter, copied a thousand at a time."""
+    for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
+        yield part.filter(pa.array(rows.holds(part.column(0).to_numpy().view(np.uint64))))
 
 
 def _postings(docs: DataFrame, one: HashFilter, k: int, percent: int, classes, recurring: HashFilter | None = None, wanted: HashFilter | None = None) -> DataFrame:
@@ -145,8 +146,8 @@ def _postings(docs: DataFrame, one: HashFilter, k: int, percent: int, classes, r
 
     ``one`` has a row of each set, so that copies don't pass for sets that share their keys."""
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for w in words_of(_listed(batch, one).column(1), PRINTED, lower=True):
+        for part in (part for batch in batches for part in _listed(batch, one)):
+            for w in words_of(part.column(1), PRINTED, lower=True):
                 hashes, first = shingle_sets(w, k)
                 owner, key, early = index_keys(hashes, first, classes.value, percent, recurring)
                 if wanted:
@@ -208,7 +209,7 @@ def _links(docs: DataFrame, members: DataFrame, k: int, percent: int) -> DataFra
 
     def of_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _listed(batch, listed)
+            yield from _listed(batch, listed)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,8 +2,8 @@
 
 Spark hands a task its rows as Arrow batches.  The helpers here find the words
 of a block of texts and hash words and word runs without a Python object per
-word.  A block holds about a megabyte, or one longer text, so memory stays
-bounded by the longest text.
+word.  A block holds about a quarter of a megabyte, or one longer text, so memory
+stays bounded by the longest text.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -49,15 +49,16 @@ _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse modulo 2**64."""
     global _powers
-    if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        tables = []
-        for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
-            steps = np.full(size, factor, np.uint64)
-            steps[0] = 1
-            tables.append(np.cumprod(steps))
+    if n <= len(_powers[0]):
+        return _powers[0][:n], _powers[1][:n]
+    tables = []
+    for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(max(n, BLOCK_BYTES + 1), factor, np.uint64)
+        steps[0] = 1
+        tables.append(np.cumprod(steps))
+    if n <= BLOCK_BYTES + 1:  # those of a longer text aren't kept
         _powers = tables[0], tables[1]
-    return _powers[0][:n], _powers[1][:n]
+    return tables[0][:n], tables[1][:n]
 
 
 def _sums(values: np.ndarray) -> np.ndarray:
