@@ -106,6 +106,15 @@ def test_one_of_each_group_stays_whatever_its_ids(spark):
     assert collections.Counter(map(tuple, kept)) == collections.Counter([(1, a), (None, b), (3, ""), (3, ""), (1, "some other words"), (None, None)])
 
 
+def test_columns_named_like_internal_ones_stay(spark, docs):
+    clashing = docs.selectExpr("*", "doc_id + 1 as _ROW", "doc_id + 2 as spans", "'b' as Branching", "doc_id + 3 as _copy")
+    bench = spark.createDataFrame([(1, "not there at all")], "item_id long, text string")
+    for result in (decontaminate.decontaminate(clashing, bench), near_duplicates.keep_one_of_each(clashing), repeats.remove_repeats(clashing)):
+        assert set(result.columns) - {"n_words", "n_removed"} == set(clashing.columns)
+        rows = result.filter("doc_id is not null").select("doc_id", "_ROW", "spans", "Branching", "_copy").collect()
+        assert rows and all(r == (r[0], r[0] + 1, r[0] + 2, "b", r[0] + 3) for r in rows)
+
+
 def test_index_keys_meet_for_all_alike_sets():
     rng = np.random.default_rng(3)
     classes = np.zeros(1 << 17, np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.filters import HashFilter
-from tidemark.llm.rows import with_row
+from tidemark.llm.rows import set_aside, with_row
 from tidemark.llm.words import ALNUM, words_of
 from tidemark.sources.files import read_table
 
@@ -132,8 +132,9 @@ def covered(spans: F.Column) -> F.Column:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that contain a window of any benchmark item."""
+    docs, back = set_aside(docs, "_row")
     hit = find_benchmark(docs, benchmark).filter("n_hit > 0").select("_row").distinct()
-    return with_row(docs).join(hit, "_row", "left_anti").select(*docs.columns)
+    return with_row(docs).join(hit, "_row", "left_anti").select(*docs.columns).withColumnsRenamed(back)
 
 
 def find_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:

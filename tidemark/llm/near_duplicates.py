@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.filters import HashFilter
-from tidemark.llm.rows import with_row
+from tidemark.llm.rows import set_aside, with_row
 from tidemark.llm.words import PRINTED, Words, words_of
 from tidemark.session import shared_root
 from tidemark.sources.files import read_table
@@ -267,11 +267,12 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows that repeat an id, or have none, are no exception.  Texts without words all stay.
     """
+    docs, back = set_aside(docs, "_row", "_first_row", "_copy")
     found = near_duplicates(docs).groupBy("_row").agg(F.min("first_row").alias("_first_row"))
     # rows alike in id and text share a _row
     copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
     rows = with_row(docs).join(found, "_row").withColumn("_copy", copy)
-    return rows.filter("_first_row is null or _first_row = _row and _copy = 1").select(*docs.columns)
+    return rows.filter("_first_row is null or _first_row = _row and _copy = 1").select(*docs.columns).withColumnsRenamed(back)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

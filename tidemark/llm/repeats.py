@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.filters import HashFilter
-from tidemark.llm.rows import with_row
+from tidemark.llm.rows import set_aside, with_row
 from tidemark.llm.words import PRINTED, Words, words_of
 from tidemark.sources.files import read_table
 
@@ -136,7 +136,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     window keeps all its words, a NULL one becomes empty, and rows that repeat a
     text lose it all if it has a window.
     """
-    docs = with_row(docs.drop("n_words", "n_removed"))
+    docs, back = set_aside(docs.drop("n_words", "n_removed"), "_row", "branching", "spans")
+    docs = with_row(docs)
     repeated = _edges(docs, window).groupBy("edge").agg(F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("branches"))
     repeated = repeated.filter("n > 1").select("edge", "branches").checkpoint()
     met = _edges(docs, window, HashFilter.of(repeated, "edge")).join(repeated, "edge").select("_row", "edge", "a", "b", "branches").checkpoint()
@@ -146,7 +147,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     several = windows.groupBy("edge", "hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("edge", "hash")
     verified = windows.join(several, ["edge", "hash"]).select("_row", "a", (F.col("a") + 1).alias("b"))
     spans = met.filter("not branches").select("_row", "a", "b").union(verified).groupBy("_row").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
-    return _kept(docs.join(spans, "_row", "left"), window)
+    return _kept(docs.join(spans, "_row", "left"), window).withColumnsRenamed(back)
 
 
 def remove_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
