@@ -19,6 +19,7 @@ from tidemark.functions.instants import instant
 from tidemark.operators import replicate as R
 from tidemark.operators.scan import count_at_or_before
 from tidemark.operators.translate import sync_sequences
+from tidemark.operators.verify import compare_tables
 from tidemark.operators.watermark import safe_watermark, watermarks
 from tidemark.plans.store import BUCKETS, CONFLICTS, PART_SEP, Manifest, ReplicaStore
 from tidemark.session import new_run_dir, shuffle_partitions
@@ -30,6 +31,8 @@ FIRST_START = datetime(2000, 1, 1)
 DEFAULT_NOW = datetime(2026, 3, 15, 12, 0, 0)
 DEFAULT_WINDOW = (datetime(2026, 3, 7), datetime(2026, 3, 15))
 DEFAULT_REPLAY_END = datetime(2026, 3, 15)
+# The source's state that a migrated table is verified against.
+DEFAULT_SOURCE_END = datetime(2026, 3, 16)
 
 BOOKING_KEYS = ("booking_id",)
 # Key-hash buckets of the published bookings table.
@@ -210,6 +213,14 @@ def replay_outcomes_job(spark: SparkSession, tables_dir: str,
     return R.replay_outcomes(t.base, t.log, t.keys, from_ts, to_ts)
 
 
+def verify_target_job(spark: SparkSession, tables_dir: str, source_ts: datetime = DEFAULT_SOURCE_END,
+                      target_ts: datetime = DEFAULT_REPLAY_END) -> DataFrame:
+    """Bookings that are missing, surplus or different in the target, replayed up to
+    ``target_ts``, as against the source's state at ``source_ts``."""
+    source, target = (replay_changes_job(spark, tables_dir, to_ts=end) for end in (source_ts, target_ts))
+    return compare_tables(source, target, BOOKING_KEYS)
+
+
 def payment_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the change log captured from payment events that a strict replay
     onto an empty payments table would abort on, one row per occurrence and kind."""
