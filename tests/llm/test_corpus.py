@@ -132,6 +132,16 @@ def test_index_keys_meet_for_all_alike_sets():
         assert set(key[(owner == 0) & early]) & set(key[owner == 1]) or not lost
 
 
+def test_a_few_common_tokens_rarely_make_sets_meet():
+    rng = np.random.default_rng(4)
+    sets = rng.integers(0, 1 << 63, (200, 300)).astype(np.uint64)
+    sets[1:, :4] = sets[:-1, 4:8]  # each set shares four tokens with the next
+    sets.sort(axis=1)
+    owner, key, _ = near_duplicates.index_keys(sets.ravel(), np.arange(0, sets.size + 1, 300), np.zeros(1 << 17, np.int64), 75)
+    keys = [set(key[owner == i]) for i in range(len(sets))]
+    assert sum(bool(a & b) for a, b in zip(keys, keys[1:])) < 30
+
+
 def test_alike_sets_are_of_neighbouring_size_classes():
     sizes = np.arange(1, 5000)
     found = near_duplicates.size_classes(sizes, 75)

@@ -1,11 +1,10 @@
 """Group documents whose sets of word shingles are nearly equal.
 
-Two sets with a Jaccard index of 75% share a token (shingle) within their first
-quarter, if all sets are sorted by one order.  Rare tokens come first, so few sets
-meet: counts by token class show the commonest tokens, and a first pass over the index
-itself finds tokens that recur at all.  In short sets a common passage can fill even that part.  There, frequent
-tokens count only in pairs: the part is extended by one token, and the index gets
-each pair of its frequent tokens instead of the tokens.
+Two sets with a Jaccard index of 75% share many tokens (shingles) within the first
+part of each, if all sets are sorted by one order, the commonest tokens last.  Tokens fall into fewer
+classes than that, so two shared ones are of one class.  The index holds
+the pairs of tokens of one class, as single tokens recur by chance in a large corpus and
+would chain unlike sets.  It is shuffled once, in ten bytes a pair.
 
 Copies are one set.  Sets that meet form candidate groups through connected
 components, never as listed pairs.  Two filters keep unlike sets from chaining into
@@ -33,8 +32,9 @@ from tidemark.session import shared_root
 from tidemark.sources.files import read_table
 
 _CLASS_BITS = 17
-#: Sets up to this size index pairs of frequent tokens.
-_SHORT = 64
+#: About as many index entries are compared at a time.
+_BUCKET_ENTRIES = 1_500_000
+_ENTRY = np.dtype([("key", "V5"), ("node", "<u4"), ("size_class", "u1")])  # the highest bit of the class says early
 _TILE_SETS, _TILE_TOKENS = 4096, 1 << 21
 
 
@@ -100,39 +100,45 @@ def _token_classes(docs: DataFrame, k: int) -> np.ndarray:
     return total
 
 
-def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, percent: int, recurring: HashFilter | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pair_classes(sizes: np.ndarray) -> np.ndarray:
+    """How many classes the tokens of a set fall into: the power of two from an eighth to a quarter of its size."""
+    return np.int64(1) << np.maximum(np.frexp(sizes / 4)[1] - 1, 0).astype(np.int64)
+
+
+def index_keys(hashes: np.ndarray, first: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The set and hash of every index key, and whether it is early in its set.
 
-    Two sets as alike as ``percent`` share a key that is early in the smaller one.
-    Tokens in ``recurring`` come last in the order."""
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    Two sets as alike as ``percent`` (50 or more) share a key that is early in the smaller one, unless
+    they are equal.  The hashes of each set are sorted."""
+    size = np.diff(first)
+    owner = np.repeat(np.arange(len(size)), size)
     count = classes[(hashes >> np.uint64(64 - _CLASS_BITS)).astype(np.int64)]
-    late = recurring.holds(hashes) if recurring else np.zeros(len(hashes), bool)
     often = count > 2 * classes.mean() + 50
-    rank = (often.astype(np.uint64) << np.uint64(63)) | (late.astype(np.uint64) << np.uint64(62))
-    rank |= np.minimum(count, (1 << 20) - 1).astype(np.uint64) << np.uint64(42) | hashes & np.uint64((1 << 42) - 1)
-    order = np.arange(len(hashes))
+    rank = often.astype(np.uint64) << np.uint64(63) | np.minimum(count, (1 << 20) - 1).astype(np.uint64) << np.uint64(42) | hashes & np.uint64((1 << 42) - 1)
+    place = np.zeros(len(hashes), np.int64)
     for i, j in zip(first[:-1], first[1:]):
-        if j - i > 1:
-            order[i:j] = i + np.argsort(rank[i:j])
-    tokens, frequent = hashes[order], often[order]
-    size = np.diff(first)
-    slack = size - -(-size * percent // 100)  # tokens that a partner may lack
+        place[i + np.argsort(rank[i:j])] = np.arange(j - i)
+    least = -(-size * percent // 100)  # the size of the smallest partner, and what it shares
+    slack = size - least
     lead = size - -(-2 * size * percent // (100 + percent))  # tokens that a partner of the same size or more may lack
-    place = np.arange(len(tokens)) - first[owner]
-    # a set of one token only matches its copies
-    single = (place <= slack[owner]) & (size[owner] > 1) & ((size[owner] > _SHORT) | ~frequent)
-    owners, keys, early = [owner[single]], [tokens[single]], [(place <= lead[owner])[single]]
-    for i in np.flatnonzero((size > 1) & (size * percent <= 100 * _SHORT)):
-        part = slice(first[i], first[i + 1])
-        rare = int((~frequent[part]).sum())
-        pairable = tokens[part][frequent[part]][: max(0, slack[i] + 2 - rare)]
-        if len(pairable) > 1:
-            a, b = np.triu_indices(len(pairable), 1)
-            keys.append((pairable[a] * np.uint64(3) + pairable[b]) * np.uint64(0x9E3779B97F4A7C15))
-            owners.append(np.full(len(a), i))
-            early.append(np.ones(len(a), bool))
-    return np.concatenate(owners), np.concatenate(keys), np.concatenate(early)
+    own, below = _pair_classes(size), _pair_classes(least)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))]
+    # a pair of sets goes by the classes of the smaller one, and shares one token more than there are classes
+    for n, used in (own, size > 1), (below, (size > 1) & (below != own)):
+        at = np.flatnonzero(used[owner] & (place <= (slack + n)[owner]))
+        group = owner[at] << 32 | (hashes[at] & (n - 1).astype(np.uint64)[owner[at]]).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        at, group = at[order], group[order]
+        early = place[at] <= (lead + n)[owner[at]]
+        for step in range(1, len(at)):
+            pairs = np.flatnonzero(group[step:] == group[:-step])
+            if not len(pairs):
+                break
+            a, b = at[pairs], at[pairs + step]
+            key = (hashes[a] * np.uint64(3) + hashes[b] + n[owner[a]].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            found.append((owner[a], key ^ key >> np.uint64(32), early[pairs] & early[pairs + step]))
+    owners, keys, early = (np.concatenate(c) for c in zip(*found))
+    return owners, keys, early
 
 
 def _listed(batch: pa.RecordBatch, rows: HashFilter) -> Iterator[pa.RecordBatch]:
@@ -141,41 +147,85 @@ def _listed(batch: pa.RecordBatch, rows: HashFilter) -> Iterator[pa.RecordBatch]
         yield part.filter(pa.array(rows.holds(part.column(0).to_numpy().view(np.uint64))))
 
 
-def _postings(docs: DataFrame, one: HashFilter, k: int, percent: int, classes, recurring: HashFilter | None = None, wanted: HashFilter | None = None) -> DataFrame:
-    """``key, set_id, size_class, early`` of the index, or of those keys that pass the filter ``wanted``.
+def _postings(docs: DataFrame, one: HashFilter, k: int, percent: int, classes, buckets: int) -> DataFrame:
+    """``bucket, entries``: the index in packed entries, those of one key in one bucket.
 
     ``one`` has a row of each set, so that copies don't pass for sets that share their keys."""
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        bucket, entries = (np.concatenate(c) for c in zip(*parts))
+        order = np.argsort(bucket, kind="stable")
+        used, start = np.unique(bucket[order], return_index=True)
+        offsets = (np.append(start, len(order)) * _ENTRY.itemsize).astype(np.int32)
+        blobs = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(offsets), pa.py_buffer(entries[order].tobytes())])
+        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), blobs], names=["bucket", "entries"])
+
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for part in (part for batch in batches for part in _listed(batch, one)):
             for w in words_of(part.column(1), PRINTED, lower=True):
                 hashes, first = shingle_sets(w, k)
-                owner, key, early = index_keys(hashes, first, classes.value, percent, recurring)
-                if wanted:
-                    kept = wanted.holds(key)
-                    owner, key, early = owner[kept], key[kept], early[kept]
-                columns = key.view(np.int64), _set_ids(hashes, first)[owner], size_classes(np.diff(first), percent)[owner], early
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "set_id", "size_class", "early"])
-
-    return docs.select("_row", "text").mapInArrow(postings, "key long, set_id long, size_class int, early boolean")
+                owner, key, early = index_keys(hashes, first, classes.value, percent)
+                entries = np.empty(len(key), _ENTRY)
+                entries["key"] = np.ascontiguousarray(key.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).view("V5").ravel()
+                entries["node"] = (_set_ids(hashes, first).view(np.uint64) & np.uint64(0xFFFFFFFF))[owner]
+                entries["size_class"] = size_classes(np.diff(first), percent)[owner] | early.astype(np.int32) << 7
+                parts.append(((key >> np.uint64(40)).astype(np.int64) % buckets, entries))
+                held += len(key)
+                if held > 1 << 19:
+                    yield packed(parts)
+                    parts, held = [], 0
+        if held:
+            yield packed(parts)
+
+    return docs.select("_row", "text").mapInArrow(postings, "bucket int, entries binary")
+
+
+def met_nodes(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes that share a key, each with the hub of its key; see ``_by_class``."""
+    key = np.zeros((len(entries), 8), np.uint8)
+    key[:, :5] = np.ascontiguousarray(entries["key"]).view(np.uint8).reshape(-1, 5)
+    key = key.view("<u8").ravel()
+    order = np.argsort(key)
+    key, entries = key[order], entries[order]
+    same = key[1:] == key[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    key, node, early = key[shared], entries["node"][shared].astype(np.int64), entries["size_class"][shared] > 127
+    native = entries["size_class"][shared].astype(np.int64) & 127
+    # a set is native in its own class and a guest in the next
+    key, node, early = np.tile(key, 2), np.concatenate([native, native + 1]) << 32 | np.tile(node, 2), np.tile(early, 2)
+    guest = np.repeat([False, True], len(native))
+    order = np.lexsort((node, ~early, node >> 32, key))
+    key, node, early, guest = key[order], node[order], early[order], guest[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (node[1:] >> 32 != node[:-1] >> 32)
+    start = np.flatnonzero(new)
+    if not len(start):
+        return node, node
+    group = np.cumsum(new) - 1
+    useful = early[start] & np.logical_or.reduceat(~guest, start)
+    hub = node[start][group]
+    met = np.unique(np.stack([node, hub])[:, useful[group] & (node != hub)], axis=1)
+    return met[0], met[1]
 
 
 def _by_class(sets: DataFrame) -> DataFrame:
-    """Each set once as ``native`` of its size class and once as a guest of the next, as ``node``."""
+    """Each set once as ``native`` of its size class and once as a guest of the next, as ``node``.
+
+    A node has the class in its upper half and half of the set's id in its lower one.  Sets that share it are compared too."""
     both = sets.select("*", F.explode(F.array("size_class", F.col("size_class") + 1)).alias("layer"))
-    return both.withColumn("native", F.expr("size_class = layer")).withColumn("node", F.xxhash64("set_id", "layer"))
+    return both.withColumn("native", F.expr("size_class = layer")).withColumn("node", F.expr("shiftleft(bigint(layer), 32) | (set_id & 4294967295)"))
 
 
 def _candidates(docs: DataFrame, one: HashFilter, k: int, percent: int) -> DataFrame:
     """``node, group``: sets that may be alike share a group in the size class of the larger one."""
-    spark = docs.sparkSession
-    classes = spark.sparkContext.broadcast(_token_classes(docs, k))
-    recurring = HashFilter.of(_postings(docs, one, k, percent, classes).groupBy("key").count().filter("count > 1"), "key")
-    # only counts are shuffled for each key, not the sets that have it
-    shared = _postings(docs, one, k, percent, classes, recurring).groupBy("key").agg(
-        F.count(F.lit(1)).alias("sets"), F.bool_or("early").alias("early")).filter("early and sets > 1")
-    postings = _by_class(_postings(docs, one, k, percent, classes, recurring, HashFilter.of(shared, "key")).checkpoint())
-    hubs = postings.groupBy("key", "layer").agg(F.min(F.when(F.col("early"), F.col("node"))).alias("hub"), F.bool_or("native").alias("any_native"))
-    met = postings.join(hubs.filter("any_native and hub is not null"), ["key", "layer"]).filter("node <> hub")
+    def meet(bucket: pa.Table) -> pa.Table:
+        a, b = met_nodes(np.frombuffer(b"".join(bucket["entries"].to_pylist()), _ENTRY))
+        return pa.table({"node": a, "hub": b})
+
+    counts = _token_classes(docs, k)
+    buckets = 1 + int(counts.sum()) // _BUCKET_ENTRIES
+    postings = _postings(docs, one, k, percent, docs.sparkSession.sparkContext.broadcast(counts), buckets)
+    met = postings.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(meet, "node long, hub long")
     return components(met, "node", "hub").withColumnRenamed("component", "group")
 
 
