@@ -22,7 +22,7 @@ from tidemark.operators.routing import route, routing_bounds
 from tidemark.plans.layouts import BOOKINGS, GUESTS, MEASUREMENTS
 from tidemark.session import new_run_dir, shuffle_partitions
 from tidemark.sources.dictionary import Snapshot
-from tidemark.sources.files import read_table
+from tidemark.sources.files import TASKS_MOVE_FILES, read_table, spread
 from tidemark.sources.layout import SourceTable
 
 LOG = logging.getLogger(__name__)
@@ -135,9 +135,8 @@ def load_partitioned_tables(rows: DataFrame, first: DataFrame, second: DataFrame
     used is written unpartitioned, and a second level only counts if every partition has a usable one.
 
     One write leaves a folder for each table, partition and subpartition below ``outcome=loaded``.  Rows that did not convert
-    or fit no partition are kept beside them.  Returns each table's layout and its rows by outcome, counted in what was written.
+    or fit no partition are kept beside them.  Returns each table's layout and its rows by outcome.
     """
-    spark = rows.sparkSession
     schemes, _ = routing_bounds(first, TABLE, "partition_name")
     within = [*TABLE, "partition_name"]
     below, _ = routing_bounds(second, within, "subpartition_name")
@@ -151,10 +150,10 @@ def load_partitioned_tables(rows: DataFrame, first: DataFrame, second: DataFrame
     routed = routed.join(layouts, TABLE, "left")
     misfit = F.col("type").isNotNull() & F.col("partition_name").isNull() | F.col("below").isNotNull() & F.col("subpartition_name").isNull()
     outcome = F.when(F.col("reject_reason").isNotNull(), "unconverted").when(misfit, "unplaced").otherwise("loaded")
-    routed = routed.withColumn("outcome", outcome).drop("type", "below")
-    routed.hint("rebalance", *FOLDERS).write.partitionBy(*FOLDERS).parquet(target_dir)
-
-    written = spark.read.schema(routed.schema).parquet(target_dir)
+    # written and counted from one copy: the folders may hold millions of small files
+    written = routed.withColumn("outcome", outcome).drop("type", "below").checkpoint()
+    spread(written.withColumn("_row", F.xxhash64(*written.columns)), *FOLDERS, "_row").drop("_row").write.options(
+        **TASKS_MOVE_FILES).partitionBy(*FOLDERS).parquet(target_dir)
     count = lambda name: F.count_if(F.col("outcome") == name).alias(f"rows_{name}")
     return written.groupBy(*TABLE).agg(F.count(F.lit(1)).alias("rows_read"), count("unconverted"), count("unplaced"), count("loaded")).join(
         layouts, TABLE, "left").select(*TABLE, F.coalesce(F.when(F.col("type").isNotNull(), F.concat_ws("-", "type", "below")), F.lit("NONE")).alias("layout"),

@@ -284,7 +284,8 @@ def cut_over(spark: SparkSession, store: ReplicaStore, table: ReplicatedTable,
         last = r["round"]
         if r["changes"] == 0:
             break
-    return rounds.filter(F.col("round") <= last)
+    # counting the rounds takes the whole log, so the counts aren't taken again
+    return spark.createDataFrame([r for r in plan if r["round"] <= last], rounds.schema)
 
 
 def cut_over_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
