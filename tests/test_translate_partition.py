@@ -149,6 +149,17 @@ def test_created_views_answer_queries_and_failures_are_logged(spark, scratch_dir
     assert log[1, "V_OK"].rules_fired == ["fold_names", "sysdate"]
 
 
+def test_a_hopeless_view_is_not_tried_again_for_others(spark, monkeypatch):
+    none = spark.createDataFrame([], "source_id long, schema string, table_name string, column_name string, position int, type_name string, precision int, scale int")
+    views = spark.createDataFrame([(1, "APP", "V_LOST", "SELECT * FROM nowhere")] + [(1, "APP", f"V{i}", f"SELECT {i} AS n") for i in range(5)],
+                                  "source_id long, schema string, view_name string, definition string")
+    tried, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **b: (tried.append(text), sql(self, text, *a, **b))[1])
+    log = create_views(views, none.select("source_id", "schema", "table_name"), none, "views_once").collect()
+    assert {r.view_name for r in log if r.failed} == {"V_LOST"} and len(log) == 6
+    assert sum("v_lost" in text for text in tried) == 1
+
+
 def test_rewritten_sequence_calls_and_dates(spark):
     cases = {'x := "S"."Q"."NextVal" + "a"."b"."nextval"': "x := nextval('\"s\".\"q\"') + nextval('\"a\".\"b\"')",
              "d = TO_DATE( '01.02.2020' , 'DD.MM.YYYY', 'X=Y') or to_date('1','2','3')": "d = to_date('01.02.2020', 'DD.MM.YYYY') or to_date('1','2','3')",
