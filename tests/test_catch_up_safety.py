@@ -7,9 +7,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from conftest import data_dir
 from tidemark.functions.names import fold_name
 from tidemark.operators.watermark import safe_watermark
-from tidemark.plans.replication import ReplicatedTable, catch_up
+from tidemark.plans.replication import ReplicatedTable, catch_up, cut_over_job
 from tidemark.plans.store import CONFLICTS, ReplicaStore
 from tidemark.streaming.catch_up import CatchUpBatch
 
@@ -100,3 +101,8 @@ def test_case_maps_one_character_to_one(spark):
     names = ["ΣΟΦΟΣ", "İSTANBUL", "STRAßE", "Mixed", None]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     assert [r[0] for r in df.select(fold_name(df.n)).collect()] == ["σοφοσ", "istanbul", "straße", "Mixed", None]
+
+
+def test_the_rounds_of_a_cut_over_are_not_counted_again(spark):
+    rounds = cut_over_job(spark, data_dir("sf0.001"))
+    assert rounds.count() and not rounds.inputFiles()
