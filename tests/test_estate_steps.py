@@ -1,5 +1,6 @@
 """Steps of the estate jobs: snapshot landing per source, plan overrides, null-name guard."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -70,3 +71,12 @@ def test_audit_run_filters_schemas_by_folded_name_and_totals_null_when_clean(spa
     again = audit_tables(spark, tables, [GUESTS], datetime(2026, 3, 21), None, f"{scratch_dir}/b")
     history = {r.log_time: r.errcount for r in again.history.collect()}
     assert history == {DEFAULT_RUN_TS: found.total, datetime(2026, 3, 21): found.total}
+
+
+def test_all_cores_land_a_small_relation_in_few_files(spark, scratch_dir):
+    rows = spark.range(2000, numPartitions=1).selectExpr("id % 500 as source_id", "'APP' as owner", "concat('T', id) as table_name")
+    land_relation(rows, "dict_tables", scratch_dir)
+    files = [name for _, _, names in os.walk(f"{scratch_dir}/dict_tables") for name in names if name.startswith("part-")]
+    tasks = {name.split("-")[1] for name in files}
+    assert len(tasks) >= spark.sparkContext.defaultParallelism
+    assert len(files) < 500 + len(tasks)
