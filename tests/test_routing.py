@@ -3,9 +3,11 @@
 import collections
 import datetime
 import math
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidemark.operators import load as L
@@ -222,3 +224,17 @@ def test_exported_tables(spark, folder, scratch_dir):
             assert (r.rows_unconverted, r.rows_unplaced, r.rows_loaded) == tuple(want[t][o] for o in ("unconverted", "unplaced", "loaded"))
     kept = spark.read.parquet(f"{scratch_dir}/loaded").filter("outcome = 'unconverted'")
     assert kept.filter("reject_reason is null").count() == 0
+
+
+def test_all_cores_write_the_folders_of_a_small_load(spark, scratch_dir):
+    rows = spark.range(1200, numPartitions=1).selectExpr(
+        "id as row_ref", "1L as source_id", "'S' as schema", "concat('T', id % 300) as table_name", "array('1') as partition_values",
+        "array('1') as subpartition_values", "string(null) as reject_reason")
+    first = spark.createDataFrame([], COLUMNS)
+    second = first.withColumn("subpartition_name", F.lit("")).select("subpartition_name", *first.columns)
+    got = load.load_partitioned_tables(rows, first, second, f"{scratch_dir}/small", chunks=3).collect()
+    assert len(got) == 300 and all((r.layout, r.rows_read, r.rows_loaded) == ("NONE", 4, 4) for r in got)
+    files = [name for _, _, names in os.walk(f"{scratch_dir}/small") for name in names if name.startswith("part-")]
+    tasks = {name.split("-")[1] for name in files}
+    assert len(tasks) >= spark.sparkContext.defaultParallelism
+    assert len(files) < 300 + len(tasks)

@@ -22,7 +22,7 @@ from tidemark.operators.routing import route, routing_bounds
 from tidemark.plans.layouts import BOOKINGS, GUESTS, MEASUREMENTS
 from tidemark.session import new_run_dir, shuffle_partitions
 from tidemark.sources.dictionary import Snapshot
-from tidemark.sources.files import TASKS_MOVE_FILES, read_table, spread
+from tidemark.sources.files import read_table, spread
 from tidemark.sources.layout import SourceTable
 
 LOG = logging.getLogger(__name__)
@@ -152,8 +152,7 @@ def load_partitioned_tables(rows: DataFrame, first: DataFrame, second: DataFrame
     outcome = F.when(F.col("reject_reason").isNotNull(), "unconverted").when(misfit, "unplaced").otherwise("loaded")
     # written and counted from one copy: the folders may hold millions of small files
     written = routed.withColumn("outcome", outcome).drop("type", "below").checkpoint()
-    spread(written.withColumn("_row", F.xxhash64(*written.columns)), *FOLDERS, "_row").drop("_row").write.options(
-        **TASKS_MOVE_FILES).partitionBy(*FOLDERS).parquet(target_dir)
+    spread(written.withColumn("_row", F.xxhash64(*written.columns)), *FOLDERS, "_row").drop("_row").write.partitionBy(*FOLDERS).parquet(target_dir)
     count = lambda name: F.count_if(F.col("outcome") == name).alias(f"rows_{name}")
     return written.groupBy(*TABLE).agg(F.count(F.lit(1)).alias("rows_read"), count("unconverted"), count("unplaced"), count("loaded")).join(
         layouts, TABLE, "left").select(*TABLE, F.coalesce(F.when(F.col("type").isNotNull(), F.concat_ws("-", "type", "below")), F.lit("NONE")).alias("layout"),
