@@ -106,6 +106,22 @@ def test_one_of_each_group_stays_whatever_its_ids(spark):
     assert collections.Counter(map(tuple, kept)) == collections.Counter([(1, a), (None, b), (3, ""), (3, ""), (1, "some other words"), (None, None)])
 
 
+def test_sets_that_share_many_keys_are_linked_few_times(spark, monkeypatch):
+    rng, linked = random.Random(8), []
+    long = [f"w{rng.random()}" for _ in range(1500)]
+    rows = [(i, " ".join([*long[: 200 * i], "changed", *long[200 * i :]])) for i in range(6)]
+
+    def counted(edges, a="a", b="b"):
+        if a == "node":
+            linked.append(edges.count())
+        return components.components(edges, a, b)
+
+    monkeypatch.setattr(near_duplicates, "components", counted)
+    monkeypatch.setattr(near_duplicates, "_BUCKET_ENTRIES", 150)  # 60 buckets, each of which holds keys of all texts
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and linked[-1] <= 4 * len(rows)
+
+
 def test_columns_named_like_internal_ones_stay(spark, docs):
     clashing = docs.selectExpr("*", "doc_id + 1 as _ROW", "doc_id + 2 as spans", "'b' as Branching", "doc_id + 3 as _copy")
     bench = spark.createDataFrame([(1, "not there at all")], "item_id long, text string")

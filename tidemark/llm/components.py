@@ -22,9 +22,9 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     Each round is checkpointed in the cluster's shared folder.
     """
     shared_root(edges.sparkSession)
-    ends = _checked(edges.select(F.col(a).alias("x"), F.col(b).alias("y")).dropna())  # read twice below
-    alone = ends.filter("x = y").select("x", "y")
-    links = _checked(ends.filter("x <> y").select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).distinct())
+    ends = edges.select(F.col(a).alias("x"), F.col(b).alias("y")).dropna()
+    ends = _checked(ends.select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).distinct())  # read twice below
+    alone, links = ends.filter("x = y"), ends.filter("x <> y")
     state = _state(links)
     while state[0]:
         links = _checked(_hang_small(_hang_large(links)))

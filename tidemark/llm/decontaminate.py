@@ -133,8 +133,10 @@ def covered(spans: F.Column) -> F.Column:
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that contain a window of any benchmark item."""
     docs, back = set_aside(docs, "_row")
-    hit = find_benchmark(docs, benchmark).filter("n_hit > 0").select("_row").distinct()
-    return with_row(docs).join(hit, "_row", "left_anti").select(*docs.columns).withColumnsRenamed(back)
+    hit = find_benchmark(docs, benchmark).filter("n_hit > 0").select("_row").distinct().checkpoint()
+    clean, others = HashFilter.of(hit, "_row").split(with_row(docs), "_row")
+    others = others.join(hit, "_row", "left_anti")
+    return clean.select(*docs.columns).union(others.select(*docs.columns)).withColumnsRenamed(back)
 
 
 def find_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,13 @@ class HashFilter:
         """Flags of the hashes that may be in the filter."""
         bit = hashes >> np.uint64(64 - _BITS)
         return (self.words.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose hash in ``column`` isn't in the filter, and those that must be looked up.
+
+        Few rows are looked up as a rule, so the others needn't be shuffled for it."""
+        @F.pandas_udf("boolean")
+        def held(hashes: pd.Series) -> pd.Series:
+            return pd.Series(self.holds(hashes.to_numpy().view(np.uint64)))
+
+        return rows.filter(~held(column)), rows.filter(held(column))

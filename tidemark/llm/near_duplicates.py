@@ -6,6 +6,9 @@ classes than that, so two shared ones are of one class.  The index holds
 the pairs of tokens of one class, as single tokens recur by chance in a large corpus and
 would chain unlike sets.  It is shuffled once, in ten bytes a pair.
 
+Sets that are much alike share hundreds of keys.  Small indexes of a few keys from each set find most of
+them first, and the whole index then only adds links between sets that aren't linked yet.
+
 Copies are one set.  Sets that meet form candidate groups through connected
 components, never as listed pairs.  Two filters keep unlike sets from chaining into
 large groups: the smaller of two alike sets has their first common token especially
@@ -36,6 +39,10 @@ _CLASS_BITS = 17
 _BUCKET_ENTRIES = 1_500_000
 _ENTRY = np.dtype([("key", "V5"), ("node", "<u4"), ("size_class", "u1")])  # the highest bit of the class says early
 _TILE_SETS, _TILE_TOKENS = 4096, 1 << 21
+#: The small indexes have about as many keys of each set, in at least as many buckets.
+_FEW_KEYS, _FEW_BUCKETS = (12, 96), 32
+#: Tasks are told the groups of as many sets, in twelve bytes each; links of further ones only repeat.
+_KNOWN_SETS = 1 << 21
 
 
 def shingle_sets(w: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +154,14 @@ def _listed(batch: pa.RecordBatch, rows: HashFilter) -> Iterator[pa.RecordBatch]
         yield part.filter(pa.array(rows.holds(part.column(0).to_numpy().view(np.uint64))))
 
 
-def _postings(docs: DataFrame, one: HashFilter, k: int, percent: int, classes, buckets: int) -> DataFrame:
-    """``bucket, entries``: the index in packed entries, those of one key in one bucket.
+def few_keys(owner: np.ndarray, key: np.ndarray, few: int) -> np.ndarray:
+    """Flags of about ``few`` keys of each set, chosen by their hash so that alike sets choose alike."""
+    count = np.bincount(owner)[owner].astype(np.uint64)
+    return (key * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)) * count < np.uint64(few << 24)
+
+
+def _postings(docs: DataFrame, one: HashFilter, k: int, percent: int, classes, buckets: int, few: int | None = None) -> DataFrame:
+    """``bucket, entries``: the index in packed entries, those of one key in one bucket; with ``few``, of only so many keys a set.
 
     ``one`` has a row of each set, so that copies don't pass for sets that share their keys."""
     def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -165,6 +178,9 @@ def _postings(docs: DataFrame, one: HashFilter, k: int, percent: int, classes, b
             for w in words_of(part.column(1), PRINTED, lower=True):
                 hashes, first = shingle_sets(w, k)
                 owner, key, early = index_keys(hashes, first, classes.value, percent)
+                if few:
+                    chosen = few_keys(owner, key, few)
+                    owner, key, early = owner[chosen], key[chosen], early[chosen]
                 entries = np.empty(len(key), _ENTRY)
                 entries["key"] = np.ascontiguousarray(key.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).view("V5").ravel()
                 entries["node"] = (_set_ids(hashes, first).view(np.uint64) & np.uint64(0xFFFFFFFF))[owner]
@@ -180,8 +196,10 @@ def _postings(docs: DataFrame, one: HashFilter, k: int, percent: int, classes, b
     return docs.select("_row", "text").mapInArrow(postings, "bucket int, entries binary")
 
 
-def met_nodes(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes that share a key, each with the hub of its key; see ``_by_class``."""
+def met_nodes(entries: np.ndarray, known: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes that share a key, each with the hub of its key; see ``_by_class``.
+
+    ``known`` has nodes in order and the lower half of the node that stands for each; only links between such groups are new."""
     key = np.zeros((len(entries), 8), np.uint8)
     key[:, :5] = np.ascontiguousarray(entries["key"]).view(np.uint8).reshape(-1, 5)
     key = key.view("<u8").ravel()
@@ -203,6 +221,9 @@ def met_nodes(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return node, node
     group = np.cumsum(new) - 1
     useful = early[start] & np.logical_or.reduceat(~guest, start)
+    if known and len(known[0]):
+        at = np.minimum(np.searchsorted(known[0], node), len(known[0]) - 1)
+        node = np.where(known[0][at] == node, node >> 32 << 32 | known[1][at], node)
     hub = node[start][group]
     met = np.unique(np.stack([node, hub])[:, useful[group] & (node != hub)], axis=1)
     return met[0], met[1]
@@ -218,15 +239,25 @@ def _by_class(sets: DataFrame) -> DataFrame:
 
 def _candidates(docs: DataFrame, one: HashFilter, k: int, percent: int) -> DataFrame:
     """``node, group``: sets that may be alike share a group in the size class of the larger one."""
-    def meet(bucket: pa.Table) -> pa.Table:
-        a, b = met_nodes(np.frombuffer(b"".join(bucket["entries"].to_pylist()), _ENTRY))
-        return pa.table({"node": a, "hub": b})
+    context, counts = docs.sparkSession.sparkContext, _token_classes(docs, k)
+    classes = context.broadcast(counts)
+
+    def met(buckets: int, few: int | None, known) -> DataFrame:
+        def meet(bucket: pa.Table) -> pa.Table:
+            a, b = met_nodes(np.frombuffer(b"".join(bucket["entries"].to_pylist()), _ENTRY), known and known.value)
+            return pa.table({"node": a, "hub": b})
+
+        postings = _postings(docs, one, k, percent, classes, buckets, few)
+        return postings.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(meet, "node long, hub long")
 
-    counts = _token_classes(docs, k)
-    buckets = 1 + int(counts.sum()) // _BUCKET_ENTRIES
-    postings = _postings(docs, one, k, percent, docs.sparkSession.sparkContext.broadcast(counts), buckets)
-    met = postings.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(meet, "node long, hub long")
-    return components(met, "node", "hub").withColumnRenamed("component", "group")
+    buckets, found, known = 1 + int(counts.sum()) // _BUCKET_ENTRIES, None, None
+    for few in (*_FEW_KEYS, None):
+        links = met(_FEW_BUCKETS + buckets // 8 if few else buckets, few, known)
+        found = components(links.union(found) if found else links, "node", "hub").checkpoint()
+        if few:
+            told = found.limit(_KNOWN_SETS).toPandas().sort_values("node")
+            known = context.broadcast((told["node"].to_numpy(np.int64), (told["component"].to_numpy(np.int64) & 0xFFFFFFFF).astype(np.uint32)))
+    return found.withColumnRenamed("component", "group")
 
 
 def _connected(a: np.ndarray, tokens: np.ndarray, first: np.ndarray, native: np.ndarray, side: np.ndarray | None, percent: int) -> Iterator[tuple[int, int]]:
@@ -318,11 +349,13 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows that repeat an id, or have none, are no exception.  Texts without words all stay.
     """
     docs, back = set_aside(docs, "_row", "_first_row", "_copy")
-    found = near_duplicates(docs).groupBy("_row").agg(F.min("first_row").alias("_first_row"))
+    found = near_duplicates(docs).groupBy("_row").agg(F.min("first_row").alias("_first_row"), F.count(F.lit(1)).alias("n"))
+    found = found.filter("_first_row <> _row or n > 1").drop("n").checkpoint()
+    alone, others = HashFilter.of(found, "_row").split(with_row(docs), "_row")
     # rows alike in id and text share a _row
     copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    rows = with_row(docs).join(found, "_row").withColumn("_copy", copy)
-    return rows.filter("_first_row is null or _first_row = _row and _copy = 1").select(*docs.columns).withColumnsRenamed(back)
+    rows = others.join(found, "_row", "left").withColumn("_copy", copy).filter("_first_row is null or _first_row = _row and _copy = 1")
+    return alone.select(*docs.columns).union(rows.select(*docs.columns)).withColumnsRenamed(back)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
