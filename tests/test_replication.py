@@ -196,6 +196,17 @@ def test_pending_changes_are_counted_without_pairing_rows_and_windows(spark):
     assert rows and all(r.pending == sum(r.watermark < x <= r.now for x in times) for r in rows)
 
 
+def test_both_ends_of_windows_are_counted_in_one_pass(spark, monkeypatch):
+    from tidemark.plans import replication as RP
+
+    passes, count = [], RP.count_at_or_before
+    monkeypatch.setattr(RP, "count_at_or_before", lambda *args: passes.append(args) or count(*args))
+    times = spark.createDataFrame([(t(s),) for s in (0, 1, 1, 5, 9)], "change_time timestamp_ntz")
+    windows = spark.createDataFrame([(1, t(0), t(1)), (2, t(1), t(9)), (3, t(9), t(4))], "round int, a timestamp_ntz, b timestamp_ntz")
+    counted = RP.pending_changes(times, windows, ["round"], "a", "b", "n", 2).collect()
+    assert {r.round: r.n for r in counted} == {1: 2, 2: 2, 3: 0} and len(passes) == 1
+
+
 def test_settled_changes_are_applied(spark):
     base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], BASE_SCHEMA)
     log = spark.createDataFrame([

@@ -298,12 +298,12 @@ def pending_changes(log_times: DataFrame, windows: DataFrame, keys, lo: str, hi:
                     chunks: int) -> DataFrame:
     """``windows`` with ``out`` = log rows with ``lo < change_time <= hi``.
 
-    Counted from running totals, which never pair rows with windows.
+    Counted from one running total, which never pairs rows with windows: the log is sorted once for both ends.
     """
-    upper = count_at_or_before(log_times, "change_time", windows, keys, hi, "_upto_hi", chunks)
-    both = count_at_or_before(log_times, "change_time", upper, keys, lo, "_upto_lo", chunks)
-    return both.withColumn(out, F.greatest(F.col("_upto_hi") - F.col("_upto_lo"), F.lit(0))) \
-        .drop("_upto_hi", "_upto_lo")
+    ends = windows.select(*keys, F.posexplode(F.array(lo, hi)).alias("_end", "_at"))
+    upto = count_at_or_before(log_times, "change_time", ends, [*keys, "_end"], "_at", "_upto", chunks)
+    within = upto.groupBy(*keys).agg(F.sum(F.when(F.col("_end") == 1, F.col("_upto")).otherwise(-F.col("_upto"))).alias(out))
+    return windows.join(within, list(keys)).withColumn(out, F.greatest(F.col(out), F.lit(0)))
 
 
 def replication_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
