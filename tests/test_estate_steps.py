@@ -80,3 +80,11 @@ def test_all_cores_land_a_small_relation_in_few_files(spark, scratch_dir):
     tasks = {name.split("-")[1] for name in files}
     assert len(tasks) >= spark.sparkContext.defaultParallelism
     assert len(files) < 500 + len(tasks)
+
+
+def test_a_landed_relation_is_read_when_it_is_used(spark, scratch_dir):
+    from tidemark.sources.dictionary import Snapshot, land_relation
+
+    land_relation(spark.createDataFrame([(7, "APP", "A"), (8, "APP", "B")], "source_id long, owner string, table_name string"), "dict_tables", scratch_dir)
+    landed = Snapshot.landed(spark, scratch_dir)  # the other relations aren't there
+    assert {tuple(r) for r in landed.tables.select("source_id", "table_name").collect()} == {(7, "A"), (8, "B")}
