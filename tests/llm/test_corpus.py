@@ -8,6 +8,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import (
@@ -253,6 +254,35 @@ def test_packing(spark, docs, empty):
     assert sum(map(len, whole.values())) == sum(r.length for r in rows) and packing.pack_documents(empty, path).count() == 0
 
 
+def test_a_word_is_tokenised_once_whatever_surrounds_it():
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(packing.default_tokenizer())
+    asked = []
+
+    class Recorded:
+        normalizer, pre_tokenizer = plain.normalizer, plain.pre_tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    texts = ["Maple, maple; MAPLE. (maple) maple's école! École? h\u0331. H\u0331! İ, 3×4, maple\u0301.", None, "maple7 maple\nécole: don't DON'T"]
+    known = packing.WordTokens(Recorded())
+    for _ in range(2):
+        got = [ids.tolist() for ids in packing.encoded(pa.array(texts), known)]
+        assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert asked.count("maple") == 1 and len(asked) == len(set(asked)) and not {"maple,", "MAPLE", "maple."} & set(asked)
+
+
+def test_the_most_used_words_are_remembered(monkeypatch):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(packing, "REMEMBERED", 20)
+    known = packing.WordTokens(Tokenizer.from_file(packing.default_tokenizer()))
+    for i in range(5):
+        list(packing.encoded(pa.array(["often " * 3 + " ".join(f"{chr(97 + i)}{chr(97 + k)}" for k in range(15))]), known))
+        assert len(known.words) <= 20 and b"often" in known.words.to_pylist()
+
+
 def test_packing_stays_full_with_few_open_sequences(spark):
     rng = np.random.default_rng(6)
     lengths = np.minimum(rng.lognormal(6, 1, 60_000).astype(int) + 1, 2048)

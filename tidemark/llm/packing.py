@@ -14,63 +14,127 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.words import PRINTED, blocks, word_bounds
+from tidemark.llm.words import PRINTED, blocks, byte_class, word_bounds
 from tidemark.sources.files import read_table
 
 #: Words whose tokens a worker remembers; with at most 64 bytes each, they take up to about 20 MB.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 _REMEMBERED_BYTES = 64
 _TEXT_BYTES = 1 << 20
 #: Sequences that a task keeps open.
 OPEN = 16_384
 
 
+_LETTER = byte_class((0x41, 0x5A), (0x61, 0x7A))
+
+
+def _pick(tokens: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the words ``index``, and where each word's begin and the last ones end."""
+    first, counts = np.cumsum(sizes) - sizes, sizes[index]
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    return tokens[np.repeat(first[index] - ends[:-1], counts) + np.arange(ends[-1])], ends
+
+
+class WordTokens:
+    """A tokenizer, with the tokens of the words that it has met most often."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.words = pa.array([], pa.large_binary())
+        self.sizes, self.used, self.tokens = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.lowers = all(self.normal(c) == c.lower() for c in (ascii_uppercase, *ascii_uppercase))
+        self.parted = byte_class(*[(b, b) for b in range(0x21, 0x7F) if not _LETTER[b] and self._parts(chr(b))])
+
+    def _parts(self, sign: str) -> bool:
+        """Whether the tokenizer always takes a letter and the sign behind it apart."""
+        split = self.tokenizer.pre_tokenizer
+        return split is not None and all(
+            split.pre_tokenize_str(self.normal(letter + sign + after))[0][1] == (0, len(self.normal(letter)))
+            for letter in "aZéÖ" for after in ("", "a", sign))
+
+    def folded(self, data: np.ndarray) -> np.ndarray:
+        """``data`` in lower case where the tokenizer sees no difference; a letter before an accent of its own stays."""
+        upper = (data >= 0x41) & (data <= 0x5A)
+        upper[:-1] &= data[1:] < 0x80
+        return data + (upper * np.uint8(0x20)) if self.lowers else data
+
+    def starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where words start in ``data``, and the signs behind their letters that the tokenizer takes apart."""
+        begins = np.zeros(len(data), bool)
+        begins[word_bounds(data, bounds, PRINTED)[0]] = True
+        letter = _LETTER[data]
+        letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] & 0xDF) != 0x97)  # those from À to ÿ; × and ÷ are signs
+        begins[1:] |= letter[:-1] & self.parted[data[1:]]
+        return np.flatnonzero(begins)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of ``words``, one word after the other, and where each word's begin and the last ones end."""
+        coded = words.dictionary_encode()
+        distinct, index = coded.dictionary, coded.indices.to_numpy()
+        place = pc.index_in(distinct, value_set=self.words)
+        fresh = distinct.filter(place.is_null())
+        sizes, tokens = [self.sizes], [self.tokens]
+        for i in range(0, len(fresh), 2_000):
+            part = fresh[i : i + 2_000].cast(pa.large_string()).to_pylist()
+            ids = [c.ids for c in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            tokens.append(np.fromiter(chain.from_iterable(ids), np.uint32, sizes[-1].sum()))
+        sizes, tokens = np.concatenate(sizes), np.concatenate(tokens)
+        at = place.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = np.arange(len(self.words), len(sizes))
+        used = np.concatenate([self.used, np.zeros(len(fresh), np.int64)])
+        used[at] += np.bincount(index, minlength=len(at))
+        self._remember(pa.concat_arrays([self.words, fresh]), sizes, tokens, used)
+        return _pick(tokens, sizes, at[index])
+
+    def _remember(self, words: pa.Array, sizes: np.ndarray, tokens: np.ndarray, used: np.ndarray) -> None:
+        keep = np.flatnonzero(pc.binary_length(words).to_numpy() + 4 * sizes <= _REMEMBERED_BYTES)
+        if len(keep) > REMEMBERED:  # the less used half makes room
+            keep = np.sort(keep[np.argsort(-used[keep], kind="stable")[: REMEMBERED // 2]])
+        self.words, self.used, self.sizes = words.take(pa.array(keep)), used[keep], sizes[keep]
+        self.tokens, _ = _pick(tokens, sizes, keep)
+
+
 @lru_cache(1)
-def _tokenizer(path: str):
-    """The tokenizer of a worker, with the tokens of words it has met."""
+def _tokenizer(path: str) -> WordTokens:
+    """The tokenizer of a worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     found = Tokenizer.from_file(path if os.path.exists(path) else SparkFiles.get(os.path.basename(path)))
     found.encode_special_tokens = True  # their names in a text are ordinary text
-    return found, {}
+    return WordTokens(found)
 
 
 def token_ids(column: pa.Array, path: str) -> Iterator[np.ndarray]:
-    """The token ids of every text, for a tokenizer that drops white space and so never joins words."""
-    tokenizer, known = _tokenizer(path)
+    """The token ids of every text, for a tokenizer that drops white space and so never joins words.
+
+    Its normalizer has to treat characters alike in all words.
+    """
+    return encoded(column, _tokenizer(path))
+
+
+def encoded(column: pa.Array, known: WordTokens) -> Iterator[np.ndarray]:
+    """The token ids of every text."""
     for _, data, bounds in blocks(column, _TEXT_BYTES):
-        start, _ = word_bounds(data, bounds, PRINTED)
-        # each word with the white space behind it: the values of an Arrow array over the same bytes
-        offsets = np.append(start, len(data)).astype(np.int64)
-        words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        fresh = [w for w in distinct if w not in known]
-        new = {}
-        for i in range(0, len(fresh), 10_000):
-            part = fresh[i : i + 10_000]
-            codes = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            new.update((w, np.array(c.ids, np.uint32).tobytes()) for w, c in zip(part, codes))
-        ids = [known[w] if w in known else new[w] for w in distinct]
-        short = ((w, ids) for w, ids in new.items() if len(w) + len(ids) <= _REMEMBERED_BYTES)
-        known.update(islice(short, REMEMBERED - len(known)))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        first = np.cumsum(sizes) - sizes
-        index = coded.indices.to_numpy()
-        counts = sizes[index]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        spread = np.repeat(first[index] - ends[:-1], counts) + np.arange(ends[-1])
-        tokens = np.frombuffer(b"".join(ids), np.uint32)[spread]
+        data = known.folded(data)
+        start, printed = known.starts(data, bounds), PRINTED[data]
+        # the words without white space: the values of an Arrow array over the bytes that are left
+        offsets = np.append((np.cumsum(printed) - printed)[start], printed.sum()).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[printed])])
+        tokens, ends = known.encode(words)
         cuts = ends[np.searchsorted(start, bounds)]
         yield from (tokens[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
 
