@@ -1,7 +1,11 @@
 """Name folding, type rules, expression rewrites, partition bounds and routing."""
 
+import logging
 from datetime import datetime
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import cut_name, fold_name
@@ -160,6 +164,24 @@ def test_a_hopeless_view_is_not_tried_again_for_others(spark, monkeypatch):
     assert sum("v_lost" in text for text in tried) == 1
 
 
+def test_rejected_views_are_returned_and_not_logged_by_pyspark_too(spark):
+    none = spark.createDataFrame([], "source_id long, schema string, table_name string, column_name string, position int, type_name string, precision int, scale int")
+    views = spark.createDataFrame([(1, "APP", f"V{i}", f"SELECT * FROM nowhere{i}") for i in range(3)],
+                                  "source_id long, schema string, view_name string, definition string")
+    seen, logger = [], PySparkLogger.getLogger("SQLQueryContextLogger")
+    handler = logging.Handler()
+    handler.emit = seen.append
+    logger.addHandler(handler)
+    try:
+        log = create_views(views, none.select("source_id", "schema", "table_name"), none, "views_quiet").collect()
+        assert len(log) == 3 and all(r.failed and "TABLE_OR_VIEW_NOT_FOUND" in r.error_message for r in log) and not seen
+        with pytest.raises(AnalysisException):
+            spark.sql("SELECT * FROM nowhere")
+        assert len(seen) == 1
+    finally:
+        logger.removeHandler(handler)
+
+
 def test_rewritten_sequence_calls_and_dates(spark):
     cases = {'x := "S"."Q"."NextVal" + "a"."b"."nextval"': "x := nextval('\"s\".\"q\"') + nextval('\"a\".\"b\"')",
              "d = TO_DATE( '01.02.2020' , 'DD.MM.YYYY', 'X=Y') or to_date('1','2','3')": "d = to_date('01.02.2020', 'DD.MM.YYYY') or to_date('1','2','3')",
