@@ -52,6 +52,26 @@ def test_components(spark):
     assert got == want
 
 
+def test_rounds_over_few_links_take_few_tasks(spark, monkeypatch):
+    own = {"spark.sql.shuffle.partitions": "97", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before, tasks, checked = {k: spark.conf.get(k) for k in own}, [], components._checked
+
+    def counted(links):
+        tasks.append((links := checked(links)).rdd.getNumPartitions())
+        return links
+
+    monkeypatch.setattr(components, "_checked", counted)
+    try:
+        for k, v in own.items():
+            spark.conf.set(k, v)
+        found = components.components(spark.range(60).selectExpr("id as a", "id + 1 as b")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.component for r in found} == {0} and len(found) == 61
+    assert len(tasks) > 2 and max(tasks[1:]) <= spark.sparkContext.defaultParallelism < 97
+
+
 def test_benchmark_windows(spark, docs, unique, empty):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower().decode())
     items = [(1, texts()[6][1].upper().replace("ÖL", "öl")), (12, "One!"), (2, None), (3, ""), (4, "fig gum"), (5, "not there at all")]
